@@ -64,4 +64,59 @@ def calendar_columns(products: DataFrame) -> DataFrame:
         (((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)).alias("leap"))
 
 
+def scan_product_headers(listing: DataFrame) -> DataFrame:
+    """One row per FITS product and header unit: shape, header map (last card wins), unit count.
+
+    Only the header column is read; data starts at unit 1 when a product has
+    several units, else at 0.
+    """
+    fits = listing.where(F.col("hdus").isNotNull()).select("path", "hdus", F.size("hdus").alias("n_hdus"))
+    dedup = ("filter(h.cards, (c, i) -> c.key IS NOT NULL AND "
+             "NOT exists(slice(h.cards, i + 2, size(h.cards)), d -> d.key = c.key))")
+    header = F.expr(f"transform(hdus, h -> struct(h.hdu AS hdu, h.dims AS dims, "
+                    f"map_from_entries(transform({dedup}, c -> struct(c.key, c.value))) AS header))")
+    return fits.select("path", "n_hdus", F.inline(header)).select(
+        "path", "hdu", "dims", "header", F.col("n_hdus").cast("int").alias("n_hdus"),
+        F.when(F.col("n_hdus") > 1, 1).otherwise(0).alias("data_hdu"))
+
+
+# Top-level JSON section names, in rising priority: the last present wins.
+JSON_SECTIONS = ["header", "Header", "HEADER", "metadata", "Metadata", "METADATA"]
+
+
+def scan_json_metadata(listing: DataFrame) -> DataFrame:
+    """Metadata section of every JSON product, as compact JSON text with its section name."""
+    js = listing.where(F.col("json_text").isNotNull()).select("path", "json_text")
+    section, meta = F.lit(None).cast("string"), F.lit(None).cast("string")
+    for key in JSON_SECTIONS:
+        val = F.get_json_object("json_text", f"$['{key}']")
+        section = F.when(val.isNotNull(), F.lit(key)).otherwise(section)
+        meta = F.when(val.isNotNull(), val).otherwise(meta)
+    return js.select("path", section.alias("section"), meta.alias("meta"))
+
+
+# Detector geometries by (rows, cols); quadrant data products have any number of rows and 2048 columns.
+GEOMETRIES = [
+    ("QPhys", 2066, 2119), ("QPhys_", 2086, 2119), ("CcdData", 4132, 4096), ("CcdData_", 4136, 4096),
+    ("CcdPhys", 4132, 4238), ("CcdPhys_", 4172, 4238),
+]
+QDATA_COLS = 2048
+
+
+def geometry(rows: Column, cols: Column) -> Column:
+    """Geometry name of an image shape; ``Unknown`` when none fits."""
+    g = F.when(cols == QDATA_COLS, F.lit("QData"))
+    for name, r, c in GEOMETRIES:
+        g = F.when((rows == r) & (cols == c), F.lit(name)).otherwise(g)
+    return F.coalesce(g, F.lit("Unknown"))
+
+
+def classify_images(listing: DataFrame) -> DataFrame:
+    """Geometry of every two-dimensional image extension (unit 1 and later)."""
+    units = listing.where(F.col("hdus").isNotNull()).select("path", F.inline("hdus"))
+    two = units.where((F.col("hdu") >= 1) & (F.size("dims") == 2))
+    cols, rows = F.col("dims")[0], F.col("dims")[1]
+    return two.select("path", "hdu", rows.alias("rows"), cols.alias("cols"), geometry(rows, cols).alias("geometry"))
+
+
 __all__ = ["product_catalog", "calendar_columns", "exposure_span", "last_card", "primary_cards", "extension"]
