@@ -339,6 +339,12 @@ def _result(df: DataFrame, item: Column, value: Column, status: Column, lag: Col
         (text if text is not None else F.lit(None)).cast("string").alias("text"), status.alias("status"))
 
 
+def with_request_flags(windows: DataFrame) -> DataFrame:
+    """Add ``n_unknown``: how many of the request's parameters are not catalogued."""
+    flags = windows.groupBy(*WINDOW_KEY).agg((F.count(F.lit(1)) - F.count("pid")).alias("n_unknown"))
+    return windows.join(flags, list(WINDOW_KEY))
+
+
 def enrich(windows: DataFrame, samples: DataFrame, bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFrame:
     """Evaluate every request of every product window; one row per result item.
 
@@ -346,22 +352,25 @@ def enrich(windows: DataFrame, samples: DataFrame, bin_seconds: int = DEFAULT_BI
     ``no_data`` for a window without numeric values (counts are then 0),
     ``length_mismatch`` for pair modes whose series differ in length, and
     ``unknown_parameter`` when a requested name is not catalogued.
+
+    The interval join runs once and its rows are checkpointed; every mode
+    family then reads them, selecting its requests by the ``mode`` and
+    ``n_params`` columns the rows carry, so no further joins are needed to
+    split the work.
     """
-    windows = materialize(windows)
-    ws = materialize(window_samples(windows, samples, bin_seconds, carry=("mode", "arg", "n_params", "ordinal")))
-    pct = percentile_args(windows)
-    req = windows.groupBy(*WINDOW_KEY).agg(
-        F.first("ordinal").alias("ordinal"), F.first("mode").alias("mode"), F.max("n_params").alias("n_params"),
-        (F.count(F.lit(1)) - F.count("pid")).alias("n_unknown"))
-    unknown = req.where(F.col("n_unknown") > 0)
-    known = req.where(F.col("n_unknown") == 0)
-    parts = [_result(unknown, F.lit(None), F.lit(None), F.lit("unknown_parameter"))]
-
-    single_modes = F.col("mode").isin(*SINGLE_MODES) | ((F.col("mode") == "linear") & (F.col("n_params") == 1))
-    sw = windows.where(single_modes)
-    st = single_stats(sw, ws.join(sw.select(*WINDOW_KEY).distinct(), list(WINDOW_KEY), "left_semi"), pct)
-    st = st.join(known.select(*WINDOW_KEY), list(WINDOW_KEY), "left_semi")
-    m = F.col("mode")
+    windows = materialize(with_request_flags(windows))
+    known_w = windows.where(F.col("n_unknown") == 0)
+    ws = materialize(window_samples(known_w, samples, bin_seconds, carry=("mode", "arg", "n_params", "ordinal")))
+    pct = percentile_args(known_w)
+    m, n_par = F.col("mode"), F.col("n_params")
+    single_c = (m.isin(*SINGLE_MODES) | (m == "linear")) & (n_par == 1)
+    pair_c = (m.isin(*PAIR_MODES) | (m == "linear")) & (n_par == 2)
+    sample_c = m.isin(*SAMPLE_MODES)
+
+    req = windows.where(F.col("slot") == 1).select(*WINDOW_KEY, "ordinal", "mode", "n_params", "n_unknown")
+    parts = [_result(req.where(F.col("n_unknown") > 0), F.lit(None), F.lit(None), F.lit("unknown_parameter"))]
+
+    st = single_stats(known_w.where(single_c), ws.where(single_c), pct)
     n = F.col("n").cast("double")
     items = (
         F.when(m == "summary", _items(("cnt", n), ("sum", F.col("sum")), ("avg", F.col("avg")),
@@ -386,37 +395,33 @@ def enrich(windows: DataFrame, samples: DataFrame, bin_seconds: int = DEFAULT_BI
     parts.append(_result(exploded, F.col("item"), F.col("value"),
                          F.when(F.col("n") == 0, "no_data").otherwise("ok")))
 
-    pw = windows.where(F.col("mode").isin(*PAIR_MODES) | ((F.col("mode") == "linear") & (F.col("n_params") == 2)))
-    pw = pw.where(F.col("n_params") == 2)
-    pws = ws.join(pw.select(*WINDOW_KEY).distinct(), list(WINDOW_KEY), "left_semi")
-    ps = pair_stats(pw, pws).join(known.select(*WINDOW_KEY), list(WINDOW_KEY), "left_semi")
+    pw = known_w.where(pair_c)
+    ps = pair_stats(pw, ws.where(pair_c & (m != "corr")))
     lin = ps.where(F.col("mode") == "linear")
     lin_items = lin.select(*WINDOW_KEY, "ordinal", "mode", regression_status(lin).alias("st"),
                            F.inline(_items(("slope", F.col("slope")), ("intercept", F.col("intercept")),
                                            ("r2", F.col("r2")))))
     parts.append(_result(lin_items, F.col("item"), F.col("value"), F.col("st")))
     scalar = ps.where(F.col("mode").isin("dist", "absdist", "sumprod"))
-    sval = F.when(F.col("mode") == "dist", F.col("dist")).when(F.col("mode") == "absdist", F.col("absdist")).otherwise(
-        F.col("sumprod"))
+    sval = (F.when(F.col("mode") == "dist", F.col("dist")).when(F.col("mode") == "absdist", F.col("absdist"))
+            .otherwise(F.col("sumprod")))
     parts.append(_result(scalar, F.lit("value"), sval, F.col("status")))
-    cw = pw.where(F.col("mode") == "corr")
-    cc = cross_correlation(cw, pws.join(cw.select(*WINDOW_KEY).distinct(), list(WINDOW_KEY), "left_semi"))
-    cc = cc.join(known.select(*WINDOW_KEY, "ordinal", "mode"), list(WINDOW_KEY))
+    cw = pw.where(m == "corr")
+    cc = cross_correlation(cw, ws.where(pair_c & (m == "corr")))
+    cc = cc.join(req.select(*WINDOW_KEY, "ordinal", "mode"), list(WINDOW_KEY))
     parts.append(_result(cc, F.lit("corr"), F.col("value"), F.col("status"), lag=F.col("lag")))
 
-    smp_w = known.where(F.col("mode").isin(*SAMPLE_MODES))
-    sws = ws.join(smp_w.select(*WINDOW_KEY), list(WINDOW_KEY), "left_semi")
-    comp = change_points(sws.where(F.col("mode") == "compressed"))
-    table = sws.where(F.col("mode") == "table").select(*WINDOW_KEY, "ts", "value", "text")
-    kept = comp.unionByName(table).join(smp_w.select(*WINDOW_KEY, "ordinal", "mode"), list(WINDOW_KEY))
+    sws = ws.where(sample_c)
+    comp = change_points(sws.where(m == "compressed")).join(
+        req.select(*WINDOW_KEY, "ordinal", "mode"), list(WINDOW_KEY))
+    table = sws.where(m == "table").select(*WINDOW_KEY, "ordinal", "mode", "ts", "value", "text")
+    kept = comp.select(*WINDOW_KEY, "ordinal", "mode", "ts", "value", "text").unionByName(table)
     parts.append(_result(kept, F.lit("sample"), F.col("value"), F.lit("ok"), ts=F.col("ts"), text=F.col("text")))
-    no_smp = smp_w.join(sws.select(*WINDOW_KEY).distinct(), list(WINDOW_KEY), "left_anti")
+    smp_req = req.where(sample_c & (F.col("n_unknown") == 0))
+    no_smp = smp_req.join(sws.select(*WINDOW_KEY).distinct(), list(WINDOW_KEY), "left_anti")
     parts.append(_result(no_smp, F.lit(None), F.lit(None), F.lit("no_data")))
 
-    other = known.where(~F.col("mode").isin(*SINGLE_MODES, *PAIR_MODES, *SAMPLE_MODES, "linear")
-                        | (F.col("mode").isin(*PAIR_MODES) & (F.col("n_params") != 2))
-                        | ((F.col("mode") == "linear") & ~F.col("n_params").isin(1, 2))
-                        | (F.col("mode").isin(*SINGLE_MODES) & (F.col("n_params") != 1)))
+    other = req.where((F.col("n_unknown") == 0) & ~single_c & ~pair_c & ~sample_c)
     parts.append(_result(other, F.lit(None), F.lit(None), F.lit("unsupported_request")))
     out = parts[0]
     for p in parts[1:]:
