@@ -140,3 +140,34 @@ def ordered_series(samples: DataFrame) -> DataFrame:
     return cur.join(offs, ["pid", "_day"]).select(
         "pid", "ts", (F.row_number().over(w) + F.col("_off")).alias("position"),
         "v_long", "v_double", "v_string")
+
+
+def sample_latency(samples: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Per pid and UTC day of generation: how long stored rows took to reach the store.
+
+    Delays are ``storage_ts - ts`` in seconds over every stored row. The
+    median comes from a mergeable quantile sketch (rank error at most
+    ``n / accuracy``), so a parameter-day of any size is summarised partially
+    before the shuffle.
+    """
+    delay = (F.unix_micros("storage_ts") - F.unix_micros("ts")) / F.lit(1e6)
+    d = samples.select("pid", F.to_date("ts").alias("day"), delay.alias("delay_s"))
+    return d.groupBy("pid", "day").agg(
+        F.count(F.lit(1)).alias("rows"), F.min("delay_s").alias("min_delay_s"),
+        F.percentile_approx("delay_s", 0.5, accuracy).alias("median_delay_s"), F.max("delay_s").alias("max_delay_s"),
+        F.count_if(F.col("delay_s") > 86400).alias("late_rows"))
+
+
+def sample_corrections(samples: DataFrame) -> DataFrame:
+    """Per pid and UTC day: keys stored, keys stored more than once, and keys whose stored values differ.
+
+    Two aggregates: one per ``(pid, ts)`` key, then one per parameter-day over
+    those key summaries.
+    """
+    value = F.struct("v_long", F.when(~F.isnan("v_double"), F.col("v_double")).alias("v_double"),
+                     F.isnan("v_double").alias("nan"), "v_string")
+    per_key = samples.groupBy("pid", "ts").agg(F.count(F.lit(1)).alias("n"),
+                                               F.count_distinct(F.to_json(value)).alias("values"))
+    return per_key.groupBy("pid", F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("keys"), F.count_if(F.col("n") > 1).alias("repeated_keys"),
+        F.count_if(F.col("values") > 1).alias("changed_keys"))

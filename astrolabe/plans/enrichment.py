@@ -158,3 +158,15 @@ def enrich_products(spark: SparkSession, root: str) -> DataFrame:
 def header_cards(spark: SparkSession, root: str) -> DataFrame:
     from astrolabe.operators.cards import header_cards as cards
     return cards(enrich_products(spark, root))
+
+
+def annotate_products(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Annotated copies of every FITS product under ``out_dir`` (default: under the checkpoint folder)."""
+    import uuid
+
+    from astrolabe.operators.annotate import annotate_products as annotate
+    from astrolabe.plans.products import product_observation_items
+    from astrolabe.session import checkpoint_root
+    out = out_dir or f"{checkpoint_root(spark)}/annotated/{uuid.uuid4().hex}"
+    products = product_catalog(read_table(spark, root, "product_files"), keep=("hdus",))
+    return annotate(products, header_cards(spark, root), product_observation_items(spark, root), out)

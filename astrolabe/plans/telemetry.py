@@ -131,3 +131,21 @@ has AS (SELECT DISTINCT pid FROM tm_samples
 SELECT name, CASE WHEN count(k.pid) = 0 THEN 'unknown' ELSE 'no_data' END AS reason
 FROM known k LEFT JOIN has h ON k.pid = h.pid
 GROUP BY name HAVING count(k.pid) = 0 OR count(h.pid) = 0"""
+
+
+def sample_latency(spark: SparkSession, root: str) -> DataFrame:
+    return T.sample_latency(read_table(spark, root, "tm_samples"))
+
+
+def sample_corrections(spark: SparkSession, root: str) -> DataFrame:
+    return T.sample_corrections(read_table(spark, root, "tm_samples"))
+
+
+SAMPLE_CORRECTIONS_SQL = """WITH k AS (SELECT pid, ts, count(*) AS n,
+    count(DISTINCT coalesce(CAST(v_long AS VARCHAR), '~') || '|' ||
+                   coalesce(CASE WHEN isnan(v_double) THEN 'NaN' ELSE CAST(v_double AS VARCHAR) END, '~') || '|' ||
+                   coalesce(v_string, '~')) AS vals
+  FROM tm_samples GROUP BY pid, ts)
+SELECT pid, CAST(ts AS DATE) AS day, count(*) AS keys, count(*) FILTER (WHERE n > 1) AS repeated_keys,
+       count(*) FILTER (WHERE vals > 1) AS changed_keys
+FROM k GROUP BY pid, CAST(ts AS DATE)"""

@@ -10,6 +10,39 @@ from pyspark.sql import SparkSession
 UTC = "UTC"
 
 
+_SHIPPED: set[str] = set()
+PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Jobs with Arrow-batched Python steps run package code on executors, so the
+    package is zipped on the driver and distributed with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import zipfile
+    folder = tempfile.mkdtemp(prefix="astrolabe-pkg-")
+    archive = os.path.join(folder, "astrolabe.zip")
+    pkg = os.path.join(PACKAGE_ROOT, "astrolabe")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, PACKAGE_ROOT))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
+def prepare(spark: SparkSession) -> None:
+    """Session settings every job relies on: UTC times and the package on the workers."""
+    ensure_utc(spark)
+    ship_package(spark)
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "astrolabe",
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session configured for the jobs in this package.
@@ -36,7 +69,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    ensure_utc(spark)
+    prepare(spark)
     return spark
 
 

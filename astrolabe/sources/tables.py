@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from astrolabe.session import ensure_utc
+from astrolabe.session import prepare
 
 TABLES = (
     "param_defs", "tm_samples", "import_lines", "product_files", "survey_plan", "raw_files",
@@ -22,5 +22,5 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table of a data folder."""
-    ensure_utc(spark)
+    prepare(spark)
     return spark.read.parquet(table_path(root, name))
