@@ -126,32 +126,34 @@ def percentile_args(windows: DataFrame) -> list[float]:
 
 
 def series_stats(ws: DataFrame, pct_args: Sequence[float] = ()) -> DataFrame:
-    """Every single-series statistic of each window slot, in one grouped aggregate.
+    """Every single-series statistic of each window slot.
 
-    Expects window samples carrying ``mode`` and ``arg``. Exact medians and
-    percentiles are only fed the values of requests that ask for them.
+    Moments, extremes, first/last and the line fit share one hash aggregate.
+    Exact medians and percentiles need per-group value buffers, so they run
+    in a second aggregate over only the rows of requests that ask for them,
+    and are joined back by window slot.
     """
     v = F.col("value")
     x = (F.unix_micros("ts") - F.unix_micros("lo")) / F.lit(float(MICROS))
     ts_if_value = F.when(v.isNotNull(), F.col("ts"))
     mode = F.col("mode")
-    aggs = [
+    key = [*WINDOW_KEY, "slot"]
+    out = ws.groupBy(*key).agg(
         F.count(v).alias("n"), F.sum(v).alias("sum"), F.avg(v).alias("avg"),
         F.stddev_pop(v).alias("std"), F.var_pop(v).alias("var"), F.min(v).alias("min"), F.max(v).alias("max"),
-        F.median(F.when(mode.isin("median", "summary"), v)).alias("median"),
         F.min_by(v, ts_if_value).alias("first"), F.max_by(v, ts_if_value).alias("last"),
         F.regr_slope(v, x).alias("slope"), F.regr_intercept(v, x).alias("intercept"),
-        F.regr_r2(v, x).alias("_r2"),
-    ]
+        F.regr_r2(v, x).alias("_r2"))
+    q_aggs = [F.median(F.when(mode.isin("median", "summary"), v)).alias("median")]
     for i, p in enumerate(pct_args):
         sel = F.when((mode == "percentile") & (F.col("arg") == F.lit(p)), v)
-        aggs.append(F.percentile(sel, F.lit(p / 100.0)).alias(f"_p{i}"))
-    out = ws.groupBy(*WINDOW_KEY, "slot").agg(*aggs)
+        q_aggs.append(F.percentile(sel, F.lit(p / 100.0)).alias(f"_p{i}"))
+    quant = ws.where(mode.isin("median", "summary", "percentile") & v.isNotNull()).groupBy(*key).agg(*q_aggs)
+    out = out.join(quant, key, "left")
     r2 = F.when((F.col("n") >= 2) & (F.col("var") > 0), F.col("_r2"))
     fit = F.col("n") >= 2
-    out = out.withColumn("r2", r2).withColumn("slope", F.when(fit, F.col("slope"))).withColumn(
+    return out.withColumn("r2", r2).withColumn("slope", F.when(fit, F.col("slope"))).withColumn(
         "intercept", F.when(fit, F.col("intercept"))).drop("_r2")
-    return out
 
 
 def _pct_value(pct_args: Sequence[float]) -> Column:
