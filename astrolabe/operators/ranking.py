@@ -24,7 +24,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
     offsets = counts.select("_part", F.coalesce(F.sum("count").over(w_off), F.lit(0)).alias("_off"))
     w_in = Window.partitionBy("_part").orderBy(*order)
     ranked = sorted_df.join(F.broadcast(offsets), "_part").withColumn(
-        name, (F.row_number().over(w_in) + F.col("_off")).cast("int"))
+        name, (F.row_number().over(w_in) + F.col("_off")).cast("long"))
     return ranked.drop("_part", "_off")
 
 
@@ -35,4 +35,4 @@ def select_sources(sources: DataFrame, min_flux: float = 10.0, top_k: int | None
     ranked = global_rank(kept, [F.col("flux_h").desc_nulls_last(), F.col("source_id").asc()])
     if top_k is not None:
         ranked = ranked.where(F.col("rank") <= top_k)
-    return ranked.select("source_id", "ra", "dec", "flux_vis", "flux_h", "rank")
+    return ranked.select("source_id", "ra", "dec", "flux_vis", "flux_h", F.col("rank").cast("int").alias("rank"))

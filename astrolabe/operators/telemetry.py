@@ -123,23 +123,22 @@ def label_samples(samples: DataFrame, catalog: DataFrame) -> DataFrame:
 def ordered_series(samples: DataFrame) -> DataFrame:
     """Current samples numbered from 1 in time order within each pid.
 
-    The numbering needs each pid's series in one ordered pass. To keep a hot
-    pid from landing in one task, positions are computed in two steps: counts
-    per ``(pid, day)`` give each day's offset, and a window over ``(pid, day)``
-    numbers rows inside the day.
+    A window per pid would put a hot parameter's whole series into one task.
+    Instead all current samples are ranked in ``(pid, ts)`` order with range
+    partitioning, which splits a long series across many partitions, and each
+    row's position is its global rank minus the number of samples of all
+    smaller pids (a table of one row per pid).
     """
-    cur = current_samples(samples, ("v_long", "v_double", "v_string"))
-    cur = cur.withColumn("_day", F.to_date("ts"))
     from pyspark.sql import Window
-    per_day = cur.groupBy("pid", "_day").count()
-    offs = per_day.withColumn(
-        "_off", F.coalesce(F.sum("count").over(
-            Window.partitionBy("pid").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select("pid", "_day", "_off")
-    w = Window.partitionBy("pid", "_day").orderBy("ts")
-    return cur.join(offs, ["pid", "_day"]).select(
-        "pid", "ts", (F.row_number().over(w) + F.col("_off")).alias("position"),
-        "v_long", "v_double", "v_string")
+
+    from astrolabe.operators.ranking import global_rank
+    cur = current_samples(samples, ("v_long", "v_double", "v_string"))
+    ranked = global_rank(cur, [F.col("pid").asc(), F.col("ts").asc()], name="_g")
+    per_pid = cur.groupBy("pid").count()
+    offs = per_pid.select("pid", F.coalesce(F.sum("count").over(
+        Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    return ranked.join(F.broadcast(offs), "pid").select(
+        "pid", "ts", (F.col("_g") - F.col("_off")).cast("long").alias("position"), "v_long", "v_double", "v_string")
 
 
 def sample_latency(samples: DataFrame, accuracy: int = 1000) -> DataFrame:
