@@ -170,3 +170,141 @@ def annotate_products(spark: SparkSession, root: str, out_dir: str | None = None
     out = out_dir or f"{checkpoint_root(spark)}/annotated/{uuid.uuid4().hex}"
     products = product_catalog(read_table(spark, root, "product_files"), keep=("hdus",))
     return annotate(products, header_cards(spark, root), product_observation_items(spark, root), out)
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect) over the raw tables.
+# ---------------------------------------------------------------------------
+
+WINDOWS_SQL = r"""prod AS (
+  SELECT path AS product_id, regexp_extract(path, '([^/]*)$', 1) AS name, hdus FROM product_files),
+named AS (
+  SELECT product_id, hdus,
+    regexp_extract(name, '^([A-Z]{3})_([A-Z0-9]{3})_([^_]+)_([0-9]+T[.0-9]+Z)_*([0-9]*\.*[0-9]*)', 1) AS mission,
+    regexp_extract(name, '^([A-Z]{3})_([A-Z0-9]{3})_([^_]+)_([0-9]+T[.0-9]+Z)_*([0-9]*\.*[0-9]*)', 2) AS proc_func,
+    string_split(regexp_extract(name, '^([A-Z]{3})_([A-Z0-9]{3})_([^_]+)_([0-9]+T[.0-9]+Z)_*([0-9]*\.*[0-9]*)', 3),
+                 '-') AS tokens
+  FROM prod),
+hdr AS (
+  SELECT product_id,
+    coalesce(list_filter(tokens, lambda t: length(t) > 1 AND t IN ('NIR', 'SIR', 'VIS'))[-1], proc_func) AS creator,
+    list_filter(hdus, lambda h: h.hdu = 0)[1].cards AS cards
+  FROM named WHERE mission <> ''),
+span AS (
+  SELECT product_id, creator,
+    epoch_us(try_strptime(trim(list_filter(cards, lambda c: c.key = 'DATE_OBS')[-1].value),
+                          ['%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M:%S'])) AS start_us,
+    TRY_CAST(trim(list_filter(cards, lambda c: c.key = 'EXPTIME')[-1].value) AS DOUBLE) AS secs
+  FROM hdr),
+obs AS (
+  SELECT product_id, creator, start_us, start_us + CAST(round(secs * 1000000) AS BIGINT) AS end_us FROM span
+  WHERE start_us IS NOT NULL AND secs IS NOT NULL AND NOT isnan(secs) AND abs(secs) < 1e12),
+req AS (SELECT DISTINCT ON (creator, request) * FROM enh_requests),
+slots AS (SELECT *, unnest(generate_series(1, len(params))) AS slot, len(params) AS n_params FROM req),
+win AS (
+  SELECT o.product_id, o.creator, s.request, s.ordinal, s.mode, s.arg, CAST(s.slot AS INTEGER) AS slot,
+    s.params[s.slot] AS param, s.n_params,
+    CASE s.span_type WHEN 'observation' THEN o.start_us WHEN 'modified' THEN o.start_us + s.begin_s * 1000000
+                     WHEN 'user' THEN s.begin_s * 1000000 END AS lo_us,
+    CASE s.span_type WHEN 'observation' THEN o.end_us WHEN 'modified' THEN o.end_us + s.end_s * 1000000
+                     WHEN 'user' THEN s.end_s * 1000000 END AS hi_us
+  FROM obs o JOIN slots s ON s.creator = o.creator),
+rwin AS (
+  SELECT w.*, d.pid, count(d.pid) OVER (PARTITION BY w.product_id, w.request) AS n_known
+  FROM win w LEFT JOIN (SELECT DISTINCT ON (name) name, pid FROM param_defs WHERE sys_elem = 'TM') d
+    ON d.name = w.param),
+cur AS (SELECT * FROM tm_samples QUALIFY row_number() OVER (PARTITION BY pid, ts ORDER BY storage_ts DESC) = 1),
+ws AS (
+  SELECT w.product_id, w.request, w.slot, w.param, w.pid, c.ts, w.mode, w.arg, w.lo_us,
+    coalesce(CASE WHEN isnan(c.v_double) THEN NULL ELSE c.v_double END, CAST(c.v_long AS DOUBLE)) AS value,
+    c.v_string AS text, c.validity
+  FROM rwin w JOIN cur c ON c.pid = w.pid AND epoch_us(c.ts) >= w.lo_us AND epoch_us(c.ts) < w.hi_us),
+single AS (
+  SELECT w.product_id, w.request, w.mode, w.arg, count(s.value) AS n, sum(s.value) AS s_sum, avg(s.value) AS s_avg,
+    stddev_pop(s.value) AS s_std, var_pop(s.value) AS s_var, min(s.value) AS s_min, max(s.value) AS s_max,
+    quantile_cont(s.value, 0.5) AS s_median, arg_min(s.value, s.ts) FILTER (WHERE s.value IS NOT NULL) AS s_first,
+    arg_max(s.value, s.ts) FILTER (WHERE s.value IS NOT NULL) AS s_last,
+    list_sort(list(s.value) FILTER (WHERE s.value IS NOT NULL)) AS s_sorted,
+    regr_slope(s.value, (epoch_us(s.ts) - w.lo_us) / 1e6) AS s_slope,
+    regr_intercept(s.value, (epoch_us(s.ts) - w.lo_us) / 1e6) AS s_intercept,
+    regr_r2(s.value, (epoch_us(s.ts) - w.lo_us) / 1e6) AS s_r2
+  FROM rwin w LEFT JOIN ws s ON s.product_id = w.product_id AND s.request = w.request AND s.slot = w.slot
+  WHERE w.n_params = 1 AND w.n_known = 1
+  GROUP BY w.product_id, w.request, w.mode, w.arg)"""
+
+PRODUCT_WINDOWS_SQL = f"""WITH {WINDOWS_SQL}
+SELECT product_id, creator, request, ordinal, mode, arg, slot, param, make_timestamptz(lo_us) AS lo,
+       make_timestamptz(hi_us) AS hi FROM win"""
+
+WINDOW_SAMPLES_SQL = f"""WITH {WINDOWS_SQL}
+SELECT product_id, request, slot, param, pid, ts, value, text, validity FROM ws"""
+
+WINDOW_SUMMARY_SQL = f"""WITH {WINDOWS_SQL}
+SELECT product_id, request, n AS cnt, s_sum AS sum, s_avg AS avg, s_std AS std, s_var AS var, s_min AS min,
+       s_max AS max, s_median AS median FROM single WHERE mode = 'summary'"""
+
+WINDOW_COUNT_SUM_SQL = f"""WITH {WINDOWS_SQL}
+SELECT product_id, request, mode, CASE WHEN mode = 'count' THEN CAST(n AS DOUBLE) ELSE s_sum END AS value
+FROM single WHERE mode IN ('count', 'sum')"""
+
+WINDOW_AVG_SQL = f"""WITH {WINDOWS_SQL}
+SELECT product_id, request, s_avg AS value FROM single WHERE mode = 'avg'"""
+
+WINDOW_SPREAD_SQL = f"""WITH {WINDOWS_SQL}
+SELECT product_id, request, mode, CASE WHEN mode = 'stdev' THEN s_std ELSE s_var END AS value
+FROM single WHERE mode IN ('stdev', 'var')"""
+
+WINDOW_EXTREMES_SQL = f"""WITH {WINDOWS_SQL}
+SELECT product_id, request, mode, CASE WHEN mode = 'min' THEN s_min ELSE s_max END AS value
+FROM single WHERE mode IN ('min', 'max')"""
+
+WINDOW_MEDIAN_SQL = f"""WITH {WINDOWS_SQL}
+SELECT product_id, request, s_median AS value FROM single WHERE mode = 'median'"""
+
+WINDOW_PERCENTILE_SQL = f"""WITH {WINDOWS_SQL},
+p AS (SELECT product_id, request, arg, s_sorted, arg / 100.0 * (n - 1) AS r, n FROM single WHERE mode = 'percentile')
+SELECT product_id, request, arg AS p,
+  CASE WHEN n > 0 THEN s_sorted[CAST(floor(r) AS BIGINT) + 1]
+       + (r - floor(r)) * (s_sorted[CAST(ceil(r) AS BIGINT) + 1] - s_sorted[CAST(floor(r) AS BIGINT) + 1]) END AS value
+FROM p"""
+
+WINDOW_FIRST_LAST_SQL = f"""WITH {WINDOWS_SQL},
+items AS (SELECT product_id, request, 'first' AS item, s_first AS value FROM single WHERE mode IN ('first', 'first_last')
+          UNION ALL
+          SELECT product_id, request, 'last', s_last FROM single WHERE mode IN ('last', 'first_last'))
+SELECT * FROM items"""
+
+WINDOW_TREND_SQL = f"""WITH {WINDOWS_SQL}
+SELECT product_id, request, n, CASE WHEN n >= 2 THEN s_slope END AS slope,
+       CASE WHEN n >= 2 THEN s_intercept END AS intercept,
+       CASE WHEN n >= 2 AND s_var > 0 THEN s_r2 END AS r2
+FROM single WHERE mode = 'linear'"""
+
+_PAIRS_SQL = """num AS (
+  SELECT product_id, request, slot, ts, value, row_number() OVER (PARTITION BY product_id, request, slot ORDER BY ts)
+    AS position FROM ws WHERE value IS NOT NULL),
+pairs AS (
+  SELECT coalesce(x.product_id, y.product_id) AS product_id, coalesce(x.request, y.request) AS request,
+    coalesce(x.position, y.position) AS position, x.ts AS x_ts, x.value AS x, y.ts AS y_ts, y.value AS y
+  FROM (SELECT * FROM num WHERE slot = 1) x FULL OUTER JOIN (SELECT * FROM num WHERE slot = 2) y
+    ON x.product_id = y.product_id AND x.request = y.request AND x.position = y.position),
+base AS (SELECT DISTINCT product_id, request, mode FROM rwin WHERE n_params = 2 AND n_known = 2),
+agg AS (SELECT b.product_id, b.request, b.mode, count(p.x) AS nx, count(p.y) AS ny, sum(p.x * p.y) AS sp,
+          sqrt(sum((p.x - p.y) * (p.x - p.y))) AS dist, sum(abs(p.x - p.y)) AS absd
+        FROM base b LEFT JOIN pairs p ON p.product_id = b.product_id AND p.request = b.request
+        GROUP BY b.product_id, b.request, b.mode),
+st AS (SELECT *, CASE WHEN nx <> ny THEN 'length_mismatch' WHEN nx = 0 THEN 'no_data' ELSE 'ok' END AS status
+       FROM agg)"""
+
+ALIGN_SERIES_SQL = f"""WITH {WINDOWS_SQL}, {_PAIRS_SQL}
+SELECT p.product_id, p.request, p.position, p.x_ts, p.x, p.y_ts, p.y FROM pairs p
+JOIN base b ON b.product_id = p.product_id AND b.request = p.request"""
+
+PAIR_DISTANCE_SQL = f"""WITH {WINDOWS_SQL}, {_PAIRS_SQL}
+SELECT product_id, request, CASE WHEN status = 'ok' THEN dist END AS value, status FROM st WHERE mode = 'dist'"""
+
+PAIR_ABS_DISTANCE_SQL = f"""WITH {WINDOWS_SQL}, {_PAIRS_SQL}
+SELECT product_id, request, CASE WHEN status = 'ok' THEN absd END AS value, status FROM st WHERE mode = 'absdist'"""
+
+PAIR_SUM_PRODUCT_SQL = f"""WITH {WINDOWS_SQL}, {_PAIRS_SQL}
+SELECT product_id, request, CASE WHEN status = 'ok' THEN sp END AS value, status FROM st WHERE mode = 'sumprod'"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from astrolabe.plans import analysis, detector, ingest, products, telemetry
+from astrolabe.plans import analysis, detector, enrichment, ingest, products, telemetry
 from helpers import assert_same
 
 CASES = [
@@ -27,6 +27,22 @@ CASES = [
     ("classify_files", products.classify_files, products.CLASSIFY_FILES_SQL),
     ("render_times", ingest.render_times, ingest.RENDER_TIMES_SQL),
     ("pixel_histogram", detector.pixel_histogram, detector.PIXEL_HISTOGRAM_SQL),
+    ("sample_corrections", telemetry.sample_corrections, telemetry.SAMPLE_CORRECTIONS_SQL),
+    ("product_windows", enrichment.product_windows, enrichment.PRODUCT_WINDOWS_SQL),
+    ("window_samples", enrichment.window_samples, enrichment.WINDOW_SAMPLES_SQL),
+    ("window_summary", enrichment.window_summary, enrichment.WINDOW_SUMMARY_SQL),
+    ("window_count_sum", enrichment.window_count_sum, enrichment.WINDOW_COUNT_SUM_SQL),
+    ("window_avg", enrichment.window_avg, enrichment.WINDOW_AVG_SQL),
+    ("window_spread", enrichment.window_spread, enrichment.WINDOW_SPREAD_SQL),
+    ("window_extremes", enrichment.window_extremes, enrichment.WINDOW_EXTREMES_SQL),
+    ("window_median", enrichment.window_median, enrichment.WINDOW_MEDIAN_SQL),
+    ("window_percentile", enrichment.window_percentile, enrichment.WINDOW_PERCENTILE_SQL),
+    ("window_first_last", enrichment.window_first_last, enrichment.WINDOW_FIRST_LAST_SQL),
+    ("window_trend", enrichment.window_trend, enrichment.WINDOW_TREND_SQL),
+    ("align_series", enrichment.align_series, enrichment.ALIGN_SERIES_SQL),
+    ("pair_distance", enrichment.pair_distance, enrichment.PAIR_DISTANCE_SQL),
+    ("pair_abs_distance", enrichment.pair_abs_distance, enrichment.PAIR_ABS_DISTANCE_SQL),
+    ("pair_sum_product", enrichment.pair_sum_product, enrichment.PAIR_SUM_PRODUCT_SQL),
 ]
 
 
