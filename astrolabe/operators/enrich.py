@@ -55,20 +55,44 @@ def _plus_seconds(ts: Column, secs: Column) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + secs * F.lit(MICROS))
 
 
-def product_windows(products: DataFrame, requests: DataFrame) -> DataFrame:
+def request_slots(requests: DataFrame, catalog: DataFrame | None = None, sys_elem: str = "TM") -> DataFrame:
+    """One row per request and parameter slot, with the slot's pid when a catalog is given.
+
+    ``n_unknown`` counts the request's parameters missing from the catalog
+    (exact name within one element). Requests and catalog are configuration
+    of fixed size, so this is a small table that later joins broadcast.
+    """
+    reqs = requests.dropDuplicates(["creator", "request"])
+    slots = reqs.select("creator", "request", "ordinal", "mode", "arg", "span_type", "begin_s", "end_s",
+                        F.size("params").alias("n_params"), F.posexplode("params").alias("_pos", "param"))
+    slots = slots.withColumn("slot", (F.col("_pos") + 1).cast("int")).drop("_pos")
+    if catalog is None:
+        return slots.withColumn("pid", F.lit(None).cast("long")).withColumn("n_unknown", F.lit(None).cast("long"))
+    names = catalog.where(F.col("sys_elem") == sys_elem).select(
+        F.col("name").alias("param"), F.col("pid")).dropDuplicates(["param"])
+    j = slots.join(F.broadcast(names), "param", "left")
+    flags = j.groupBy("creator", "request").agg((F.count(F.lit(1)) - F.count("pid")).alias("n_unknown"))
+    return j.join(flags, ["creator", "request"])
+
+
+def product_windows(products: DataFrame, requests: DataFrame, catalog: DataFrame | None = None,
+                    sys_elem: str = "TM") -> DataFrame:
     """Windows of every product for every request of its instrument.
 
     ``products`` needs ``product_id``, ``creator`` and ``hdus``. The request
-    table is configuration of fixed size, so it is broadcast. Observation spans
-    run from the exposure start to its end; ``modified`` spans add signed
-    offsets to start and end; ``user`` spans are absolute epoch seconds.
-    Inverted or empty windows are kept; they simply select no samples.
+    slots are configuration of fixed size, so they are broadcast and the
+    windows are produced map-side, without a shuffle. Observation spans run
+    from the exposure start to its end; ``modified`` spans add signed offsets
+    to start and end; ``user`` spans are absolute epoch seconds. Inverted or
+    empty windows are kept; they simply select no samples. With a catalog,
+    each window carries its parameter's pid (null when unknown) and the
+    request's count of unknown parameters.
     """
     start, end = exposure_span("hdus")
     prods = products.select("product_id", "creator", start.alias("_start"), end.alias("_end")).where(
         F.col("_start").isNotNull() & F.col("_end").isNotNull())
-    reqs = requests.dropDuplicates(["creator", "request"])
-    j = prods.join(F.broadcast(reqs), "creator")
+    slots = request_slots(requests, catalog, sys_elem)
+    j = prods.join(F.broadcast(slots), "creator")
     span = F.col("span_type")
     lo = (F.when(span == "observation", F.col("_start"))
           .when(span == "modified", _plus_seconds(F.col("_start"), F.col("begin_s")))
@@ -76,18 +100,8 @@ def product_windows(products: DataFrame, requests: DataFrame) -> DataFrame:
     hi = (F.when(span == "observation", F.col("_end"))
           .when(span == "modified", _plus_seconds(F.col("_end"), F.col("end_s")))
           .when(span == "user", F.timestamp_seconds(F.col("end_s"))))
-    return j.select(
-        "product_id", "creator", "request", "ordinal", "mode", "arg", F.size("params").alias("n_params"),
-        F.posexplode("params").alias("_pos", "param"), lo.alias("lo"), hi.alias("hi"),
-    ).select("product_id", "creator", "request", "ordinal", "mode", "arg",
-             (F.col("_pos") + 1).cast("int").alias("slot"), "param", "lo", "hi", "n_params")
-
-
-def resolve_windows(windows: DataFrame, catalog: DataFrame, sys_elem: str = "TM") -> DataFrame:
-    """Add the pid of each window's parameter (exact name within one element); null when unknown."""
-    names = catalog.where(F.col("sys_elem") == sys_elem).select(
-        F.col("name").alias("param"), F.col("pid")).dropDuplicates(["param"])
-    return windows.join(F.broadcast(names), "param", "left")
+    return j.select("product_id", "creator", "request", "ordinal", "mode", "arg", "slot", "param",
+                    lo.alias("lo"), hi.alias("hi"), "n_params", "pid", "n_unknown")
 
 
 def window_samples(windows: DataFrame, samples: DataFrame, bin_seconds: int = DEFAULT_BIN_SECONDS,
@@ -120,7 +134,7 @@ def window_samples(windows: DataFrame, samples: DataFrame, bin_seconds: int = DE
 
 
 def percentile_args(windows: DataFrame) -> list[float]:
-    """Distinct percentile arguments of the request table (configuration sized)."""
+    """Distinct percentile arguments of the requests present (configuration sized)."""
     return sorted({float(r.arg) for r in windows.where((F.col("mode") == "percentile") & F.col("arg").isNotNull())
                    .select("arg").distinct().collect()})
 
@@ -341,16 +355,10 @@ def _result(df: DataFrame, item: Column, value: Column, status: Column, lag: Col
         (text if text is not None else F.lit(None)).cast("string").alias("text"), status.alias("status"))
 
 
-def with_request_flags(windows: DataFrame) -> DataFrame:
-    """Add ``n_unknown``: how many of the request's parameters are not catalogued."""
-    flags = windows.groupBy(*WINDOW_KEY).agg((F.count(F.lit(1)) - F.count("pid")).alias("n_unknown"))
-    return windows.join(flags, list(WINDOW_KEY))
-
-
 def enrich(windows: DataFrame, samples: DataFrame, bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFrame:
     """Evaluate every request of every product window; one row per result item.
 
-    ``windows`` are resolved windows (``resolve_windows``). Status is ``ok``,
+    ``windows`` come from ``product_windows`` with a catalog. Status is ``ok``,
     ``no_data`` for a window without numeric values (counts are then 0),
     ``length_mismatch`` for pair modes whose series differ in length, and
     ``unknown_parameter`` when a requested name is not catalogued.
@@ -360,10 +368,9 @@ def enrich(windows: DataFrame, samples: DataFrame, bin_seconds: int = DEFAULT_BI
     ``n_params`` columns the rows carry, so no further joins are needed to
     split the work.
     """
-    windows = materialize(with_request_flags(windows))
     known_w = windows.where(F.col("n_unknown") == 0)
     ws = materialize(window_samples(known_w, samples, bin_seconds, carry=("mode", "arg", "n_params", "ordinal")))
-    pct = percentile_args(known_w)
+    pct = percentile_args(ws)
     m, n_par = F.col("mode"), F.col("n_params")
     single_c = (m.isin(*SINGLE_MODES) | (m == "linear")) & (n_par == 1)
     pair_c = (m.isin(*PAIR_MODES) | (m == "linear")) & (n_par == 2)

@@ -21,8 +21,7 @@ KEY = list(E.WINDOW_KEY)
 def resolved_windows(spark: SparkSession, root: str) -> DataFrame:
     """Windows of all products and requests, with the pid of each parameter (null if unknown)."""
     products = product_catalog(read_table(spark, root, "product_files"), keep=("hdus",))
-    windows = E.product_windows(products, read_table(spark, root, "enh_requests"))
-    return E.resolve_windows(windows, read_table(spark, root, "param_defs"))
+    return E.product_windows(products, read_table(spark, root, "enh_requests"), read_table(spark, root, "param_defs"))
 
 
 def _samples(spark: SparkSession, root: str) -> DataFrame:
@@ -31,8 +30,7 @@ def _samples(spark: SparkSession, root: str) -> DataFrame:
 
 def _known(windows: DataFrame) -> DataFrame:
     """Windows of requests whose parameters are all catalogued."""
-    bad = windows.where(F.col("pid").isNull()).select(*KEY).distinct()
-    return windows.join(bad, KEY, "left_anti")
+    return windows.where(F.col("n_unknown") == 0)
 
 
 def _mode_windows(spark, root, modes, n_params=None) -> tuple[DataFrame, DataFrame]:

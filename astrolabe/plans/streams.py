@@ -82,7 +82,7 @@ def stream_enrich(spark: SparkSession, root: str, out_root: str | None = None) -
 
     def enrich_batch(listing: DataFrame) -> DataFrame:
         products = product_catalog(listing, keep=("hdus",))
-        windows = E.resolve_windows(E.product_windows(products, requests), catalog)
+        windows = E.product_windows(products, requests, catalog)
         return E.enrich(windows, samples).select(*E.RESULT_SCHEMA)
 
     S.stream_enrich(S.table_stream(spark, root, "product_files"), enrich_batch, f"{out}/enriched",

@@ -35,9 +35,9 @@ def windows(spark, reqs):
     for request, ordinal, mode, arg, pids, lo, hi in reqs:
         for slot, pid in enumerate(pids, 1):
             rows.append(("P1", "VIS", request, ordinal, mode, arg, slot, f"p{pid}", ts(lo), ts(hi), len(pids),
-                         pid))
+                         pid, sum(p is None for p in pids)))
     schema = ("product_id string, creator string, request string, ordinal int, mode string, arg double, slot int, "
-              "param string, lo timestamp, hi timestamp, n_params int, pid bigint")
+              "param string, lo timestamp, hi timestamp, n_params int, pid bigint, n_unknown long")
     return spark.createDataFrame(rows, schema)
 
 
