@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from astrolabe.operators import images as IM
 from astrolabe.operators import packets as PK
@@ -52,8 +53,26 @@ def assemble_frames(spark: SparkSession, root: str) -> DataFrame:
     return PK.assemble_frames(science_packets_typed(spark, root))
 
 
-def raw_to_frames(spark: SparkSession, root: str) -> DataFrame:
-    return PK.frames_to_readout(assemble_frames(spark, root))
+def raw_to_frames(spark: SparkSession, root: str, out_dir: str | None = None, layout: str = "le1") -> DataFrame:
+    """Raw packet files to readout quadrants; writes the FITS files, compressed-packet flags and framing errors.
+
+    Frames are checkpointed once and feed both the returned quadrant lines and
+    the file writer.
+    """
+    import uuid
+
+    from astrolabe.operators import export as X
+    from astrolabe.session import checkpoint_root, materialize
+    out = out_dir or f"{checkpoint_root(spark)}/raw_to_frames/{uuid.uuid4().hex}"
+    raw, pk, ctx = _context(spark, root)
+    sci = materialize(PK.science_packets(pk, ctx))
+    frames = materialize(PK.assemble_frames(sci))
+    ext, rows, cols = X.frame_extensions(frames, layout)
+    X.export_frames(ext, f"{out}/files", rows, cols).write.mode("overwrite").parquet(f"{out}/written")
+    sci.where(F.col("compressed")).select("file_name", "offset", "ccd", "col", "row", "length").write.mode(
+        "overwrite").parquet(f"{out}/not_decoded")
+    PK.packet_accounting(raw, pk, ctx).write.mode("overwrite").parquet(f"{out}/framing")
+    return PK.frames_to_readout(frames)
 
 
 def _rows(spark, root):

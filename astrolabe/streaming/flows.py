@@ -94,6 +94,7 @@ def run_flow_controller(listing: DataFrame, routes: DataFrame, out_root: str, ch
             deliveries = route(batch, static_routes)
             (deliveries.write.mode("overwrite").partitionBy("target", "flow")
              .parquet(_batch_path(f"{out_root}/deliveries", batch_id)))
+            copy_files(deliveries, f"{out_root}/files")
         finally:
             batch.unpersist()
 
@@ -101,6 +102,28 @@ def run_flow_controller(listing: DataFrame, routes: DataFrame, out_root: str, ch
     run_available(arrived.writeStream.foreachBatch(handle), checkpoint)
 
 
+def copy_files(deliveries: DataFrame, files_root: str) -> int:
+    """Write each delivery's content under ``files_root`` at its delivered path (executors write, atomically)."""
+    import pandas as pd
+
+    from astrolabe.sources.fits import AtomicFile
+
+    def run(batches):
+        n = 0
+        for pdf in batches:
+            for path, content in zip(pdf["delivered_path"], pdf["content"]):
+                if content is None:
+                    continue
+                af = AtomicFile(f"{files_root}/{path.lstrip('/')}")
+                af.fh.write(bytes(content))
+                af.commit()
+                n += 1
+        yield pd.DataFrame({"n": [n]})
+
+    rows = deliveries.where(F.col("content").isNotNull()).select("delivered_path", "content")
+    return sum(r.n for r in rows.mapInPandas(run, "n long").collect())
+
+
 def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
     """Union of all batch folders written under ``root`` (without the batch id column)."""
     reader = spark.read

@@ -63,3 +63,34 @@ def test_stream_ingest_equals_batch(spark, data_dir):
     assert batch["samples"].select(*cols).exceptAll(streamed.select(*cols)).count() == 0
     again = streams.stream_ingest(spark, data_dir, out_root=out)
     assert again.count() == streamed.count()
+
+
+def test_exported_tables_read_back(spark, data_dir):
+    from astrolabe.plans import export
+    out = tempfile.mkdtemp(prefix="export-test-")
+    written = export.export_by_pid_block(spark, data_dir, out_dir=out).collect()
+    assert written
+    by_file = {}
+    for r in written:
+        by_file.setdefault(r.file, []).append(r)
+    for path, tables in by_file.items():
+        units = fits.scan_hdus(path)
+        assert len(units) == len(tables) + 1
+        for t in tables:
+            assert units[t.hdu]["dims"][1] == t.rows
+        assert [t.pid for t in sorted(tables, key=lambda t: t.hdu)] == sorted(t.pid for t in tables)
+
+
+def test_frame_layouts(spark, data_dir):
+    from astrolabe.plans import export
+    shapes = {}
+    for layout in ("le1", "quad", "fpa"):
+        out = tempfile.mkdtemp(prefix=f"frames-{layout}-")
+        rows = export.export_frames(spark, data_dir, out_dir=out, layout=layout).collect()
+        files = [os.path.join(out, f) for f in os.listdir(out) if f.endswith(".fits")]
+        assert len(files) == len({(r.file_name, r.exposure) for r in rows})
+        dims = {tuple(u["dims"]) for f in files for u in fits.scan_hdus(f)[1:]}
+        shapes[layout] = (dims, sum(r.pixel_sum for r in rows))
+    assert shapes["le1"][0] == shapes["quad"][0] == {(2128, 2086)}
+    assert shapes["fpa"][0] == {(4256, 4172)}
+    assert shapes["le1"][1] == shapes["quad"][1] == shapes["fpa"][1]
