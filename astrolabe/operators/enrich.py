@@ -23,7 +23,6 @@ The job has four stages, all plain DataFrame operations:
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
 
 import pandas as pd
@@ -35,8 +34,6 @@ from astrolabe.operators.products import exposure_span
 from astrolabe.operators.telemetry import current_samples
 from astrolabe.session import materialize
 
-log = logging.getLogger(__name__)
-
 MICROS = 1_000_000
 DEFAULT_BIN_SECONDS = 3600
 
@@ -45,9 +42,6 @@ SINGLE_MODES = ("summary", "count", "sum", "avg", "stdev", "var", "min", "max",
 PAIR_MODES = ("corr", "dist", "absdist", "sumprod")
 SAMPLE_MODES = ("compressed", "table")
 
-# Result items of each single-series mode, in output order.
-SUMMARY_ITEMS = ("cnt", "sum", "avg", "std", "var", "min", "max", "median")
-
 WINDOW_KEY = ("product_id", "request")
 
 

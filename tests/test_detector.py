@@ -34,6 +34,7 @@ def raw_df(spark, files):
 
 
 def test_framing_and_typing(spark):
+    # Made-up packet files for the test: one ends in a stray word, the other is cut short inside a packet.
     good = header_bytes("current", 0x0000) + science_bytes(0x0D0A0005, [1, 2, 65535]) + b"\x12\x34\x56\x78"
     cut = header_bytes("old", 0x6010) + science_bytes(1, [5, 6])[:-3]
     raw = raw_df(spark, [("a.raw", "current", bytearray(good)), ("b.raw", "old", bytearray(cut))])

@@ -16,7 +16,7 @@ def ts(sec: float) -> dt.datetime:
 
 
 def sample_rows():
-    # x: 1, 2, 4, 9 at 0..3 s plus 100 at 4 s (outside the window); y: 2, 2, 1, 5 at 0.5..3.5 s.
+    # Made-up samples: x is 1, 2, 4, 9 at 0..3 s plus 100 at 4 s (outside the window); y is 2, 2, 1, 5 at 0.5..3.5 s.
     rows = [(1, ts(t), 0, 11, None, float(v), None, ts(t + 10), "f") for t, v in zip([0, 1, 2, 3, 4], [1, 2, 4, 9, 100])]
     rows += [(2, ts(t), 0, 11, None, float(v), None, ts(t + 10), "f") for t, v in zip([0.5, 1.5, 2.5, 3.5], [2, 2, 1, 5])]
     rows += [(3, ts(t), 0, 11, None, float(v), None, ts(t + 10), "f") for t, v in zip([0.2, 1.2, 2.2], [2, 2, 1])]

@@ -18,7 +18,7 @@ def test_flatten_example(spark):
 
 
 def test_scan_observations_keeps_literal_text(spark):
-    bad = "<Observation id='8'><Field>x</Fie"
+    bad = "<Observation id='8'><Field>x</Fie"  # made-up truncated document for the test
     df = spark.createDataFrame([(7, "plan", DOC), (8, "plan", bad)], "obs_id long, plan_file string, xml string")
     rows = {r.obs_id: r for r in SV.scan_observations(df).collect()}
     assert rows[7].field == "deep north" and rows[7].n_pointing == 2 and list(rows[7].ra) == ["1.50", "2"]
