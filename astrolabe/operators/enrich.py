@@ -232,7 +232,9 @@ def cross_correlation(windows: DataFrame, ws: DataFrame) -> DataFrame:
     With series lengths n and m, the shorter series slides along the longer one
     over ``|n - m| + 1`` lags. Each short-side value is exploded over the lags
     and meets its long-side partner in an equi-join on position, so the work is
-    spread across tasks. Equal lengths give the single lag 0.
+    spread across tasks. This produces exactly the ``min(n, m) * (|n - m| + 1)``
+    products the definition sums, never all ``n * m`` pairs; equal lengths give
+    the single lag 0 and one product per position.
     """
     base = windows.where((F.col("n_params") == 2) & (F.col("slot") == 1)).select(*WINDOW_KEY)
     vals = ws.where(F.col("value").isNotNull())

@@ -38,9 +38,13 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def prepare(spark: SparkSession) -> None:
-    """Session settings every job relies on: UTC times and the package on the workers."""
+    """Session settings every job relies on: UTC times, and in local mode the package on the workers.
+
+    On a cluster the package is shipped with the application (``--py-files``).
+    """
     ensure_utc(spark)
-    ship_package(spark)
+    if spark.sparkContext.master.startswith("local"):
+        ship_package(spark)
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "astrolabe",
