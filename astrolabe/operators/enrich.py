@@ -359,11 +359,13 @@ def enrich(windows: DataFrame, samples: DataFrame, bin_seconds: int = DEFAULT_BI
     ``length_mismatch`` for pair modes whose series differ in length, and
     ``unknown_parameter`` when a requested name is not catalogued.
 
-    The interval join runs once and its rows are checkpointed; every mode
-    family then reads them, selecting its requests by the ``mode`` and
+    The windows and the interval join run once and their rows are
+    checkpointed (parsing product headers and names is not repeated per mode
+    family); every mode family then reads them, selecting its requests by the ``mode`` and
     ``n_params`` columns the rows carry, so no further joins are needed to
     split the work.
     """
+    windows = materialize(windows)
     known_w = windows.where(F.col("n_unknown") == 0)
     ws = materialize(window_samples(known_w, samples, bin_seconds, carry=("mode", "arg", "n_params", "ordinal")))
     pct = percentile_args(ws)
