@@ -120,3 +120,30 @@ def test_interval_join_is_exact_for_any_bin_width(spark):
         counts.append(sorted(map(tuple, ws.select("request", F.unix_micros("ts")).collect())))
     assert counts[0] == counts[1] == counts[2]
     assert len(counts[0]) == 4 + 3
+
+
+def test_pair_modes_against_numpy_on_random_series(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=3, deadline=None)
+    @given(xs=st.lists(st.integers(-5, 5), min_size=1, max_size=7), ys=st.lists(st.integers(-5, 5), min_size=1,
+                                                                              max_size=7))
+    def check(xs, ys):
+        rows = [(1, ts(i), 0, 11, None, float(v), None, ts(i + 10), "f") for i, v in enumerate(xs)]
+        rows += [(2, ts(i + 0.5), 0, 11, None, float(v), None, ts(i + 10), "f") for i, v in enumerate(ys)]
+        samples = spark.createDataFrame(rows, SAMPLE_SCHEMA)
+        w = windows(spark, [("c", 1, "corr", None, [1, 2], 0, 100), ("d", 2, "sumprod", None, [1, 2], 0, 100)])
+        out = E.enrich(w, samples, bin_seconds=3).toPandas()
+        corr = out[out.request == "c"].sort_values("lag")
+        big, small = (xs, ys) if len(xs) >= len(ys) else (ys, xs)
+        expected = list(np.correlate(big, small, "valid")) if len(xs) >= len(ys) else list(
+            np.correlate(big, small, "valid"))[::-1]
+        assert [round(v) for v in corr.value] == [round(float(e)) for e in expected]
+        dot = out[out.request == "d"].iloc[0]
+        if len(xs) == len(ys):
+            assert dot.value == pytest.approx(float(np.dot(xs, ys))) and dot.status == "ok"
+        else:
+            assert dot.status == "length_mismatch"
+
+    check()
