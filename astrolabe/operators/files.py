@@ -13,7 +13,7 @@ CONTROL_NAMES = ("actions.json",)
 CONTROL_PREFIXES = ("log.", "err.")
 
 # Flow folders: /flows/<source folder>/in/<flow>/<rest>; '_' in a source id became '/'.
-FLOW_PATH = r"^/flows/(.+)/in/([^/]+)/(.+)$"
+FLOW_PATH = r"^/flows/(.+?)/in/([^/]+)/(.+)$"
 
 
 def is_control_file(name: Column) -> Column:

@@ -59,3 +59,28 @@ def test_job_matches_sql_on_odd_rows(spark, name, job, sql):
     if not os.path.isdir(odd):
         pytest.skip("no odd-rows folder")
     assert_same(job(spark, odd), sql, odd)
+
+
+def test_approximate_quantiles_within_rank_error(spark, data_dir):
+    """Each reported quantile is a value of its group whose rank lies within 0.01 n + 1 of q n."""
+    import numpy as np
+
+    from helpers import duck
+    got = analysis.approx_bucket_quantiles(spark, data_dir).toPandas()
+    exact = duck(data_dir).execute("""
+        WITH cur AS (SELECT * FROM tm_samples
+                     QUALIFY row_number() OVER (PARTITION BY pid, ts ORDER BY storage_ts DESC) = 1),
+        v AS (SELECT pid, date_trunc('hour', ts) AS h,
+                     coalesce(CASE WHEN isnan(v_double) THEN NULL ELSE v_double END, CAST(v_long AS DOUBLE)) AS x
+              FROM cur WHERE validity = 0)
+        SELECT pid, epoch_us(h) AS h, list_sort(list(x)) AS xs FROM v WHERE x IS NOT NULL GROUP BY pid, h""").df()
+    groups = {(r.pid, r.h): np.asarray(r.xs) for r in exact.itertuples()}
+    assert len(got) == len(groups)
+    for r in got.itertuples():
+        xs = groups[(r.pid, r.interval_start.value // 1000 if hasattr(r.interval_start, "value") else r.interval_start)]
+        n = len(xs)
+        assert r.n == n
+        for q, v in ((0.5, r.p50), (0.99, r.p99)):
+            ranks = np.nonzero(xs == v)[0] + 1
+            assert len(ranks) > 0
+            assert np.min(np.abs(ranks - q * n)) <= 0.01 * n + 1

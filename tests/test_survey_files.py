@@ -43,3 +43,12 @@ def test_new_files_baseline_and_rewrites(spark):
     df = spark.createDataFrame(rows, "path string, modified timestamp")
     got = sorted((str(r.day), r.path) for r in FL.new_files(df, "2031-05-01").collect())
     assert got == [("2031-05-02", "/b"), ("2031-05-03", "/c")]
+
+
+def test_flow_parts_take_the_first_in_segment(spark):
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([("/flows/GND/A/in/evt/sub/in/x.dat",), ("/other/x",)], "path string")
+    parts = FL.flow_parts(F.col("path"))
+    got = df.select(parts["source"].alias("s"), parts["flow"].alias("f"), parts["rest"].alias("r")).collect()
+    assert (got[0].s, got[0].f, got[0].r) == ("GND_A", "evt", "sub/in/x.dat")
+    assert (got[1].s, got[1].f) == (None, None)
