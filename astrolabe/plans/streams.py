@@ -88,3 +88,44 @@ def stream_enrich(spark: SparkSession, root: str, out_root: str | None = None) -
     S.stream_enrich(S.table_stream(spark, root, "product_files"), enrich_batch, f"{out}/enriched",
                     f"{out}/_ckpt_enrich")
     return S.latest_batch_rows(spark, f"{out}/enriched", "product_id").select(*E.RESULT_SCHEMA)
+
+
+# ---------------------------------------------------------------------------
+# Final results of the streams stated in SQL (DuckDB dialect) over the listing.
+# ---------------------------------------------------------------------------
+
+ARRIVALS_SQL = r"""kept AS (
+  SELECT DISTINCT ON (path, modified) path, modified, length, content, regexp_extract(path, '([^/]*)$', 1) AS name
+  FROM file_arrivals WHERE NOT ends_with(path, '/')),
+arr AS (
+  SELECT path, modified, name,
+    CASE WHEN regexp_matches(path, '^/flows/(.+?)/in/([^/]+)/(.+)$')
+         THEN replace(regexp_extract(path, '^/flows/(.+?)/in/([^/]+)/(.+)$', 1), '/', '_') END AS source,
+    CASE WHEN regexp_matches(path, '^/flows/(.+?)/in/([^/]+)/(.+)$')
+         THEN regexp_extract(path, '^/flows/(.+?)/in/([^/]+)/(.+)$', 2) END AS flow,
+    CASE WHEN regexp_matches(path, '^/flows/(.+?)/in/([^/]+)/(.+)$')
+         THEN regexp_extract(path, '^/flows/(.+?)/in/([^/]+)/(.+)$', 3) END AS rest,
+    length, content
+  FROM kept
+  WHERE NOT (ends_with(name, '.part') OR name = 'actions.json' OR starts_with(name, 'log.')
+             OR starts_with(name, 'err.')))"""
+
+STREAM_ARRIVALS_SQL = f"""WITH {ARRIVALS_SQL}
+SELECT path, modified, name, source, flow, length FROM arr"""
+
+STREAM_ARCHIVE_SQL = f"""WITH {ARRIVALS_SQL}
+SELECT path, modified, length, md5(content) AS md5, content FROM arr"""
+
+STREAM_ROUTE_SQL = f"""WITH {ARRIVALS_SQL},
+r AS (SELECT DISTINCT flow, source, target FROM flow_routes)
+SELECT a.path, a.modified, a.source, a.flow, r.target,
+       '/flows/' || replace(r.target, '_', '/') || '/out/' || a.flow || '/' || a.rest AS delivered_path, a.length
+FROM arr a JOIN r ON r.flow = a.flow AND r.source = a.source"""
+
+STREAM_HOOKS_SQL = f"""WITH {ARRIVALS_SQL}
+SELECT path, modified, flow, length,
+  CASE WHEN flow IN ('prm', 'le1') THEN length / 1024.0 END AS size_kb
+FROM arr
+WHERE flow IS NULL OR flow NOT IN ('prm', 'le1')
+   OR (flow = 'prm' AND length > 100)
+   OR (flow = 'le1' AND (ends_with(name, '.json') OR ends_with(name, '.log')))"""

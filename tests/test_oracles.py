@@ -2,7 +2,7 @@
 
 import pytest
 
-from astrolabe.plans import analysis, detector, enrichment, ingest, products, telemetry
+from astrolabe.plans import analysis, detector, enrichment, ingest, products, streams, telemetry
 from helpers import assert_same
 
 CASES = [
@@ -43,6 +43,16 @@ CASES = [
     ("pair_distance", enrichment.pair_distance, enrichment.PAIR_DISTANCE_SQL),
     ("pair_abs_distance", enrichment.pair_abs_distance, enrichment.PAIR_ABS_DISTANCE_SQL),
     ("pair_sum_product", enrichment.pair_sum_product, enrichment.PAIR_SUM_PRODUCT_SQL),
+    ("split_physical", detector.split_physical, detector.SPLIT_PHYSICAL_SQL),
+    ("readout_quadrants", detector.readout_quadrants, detector.READOUT_QUADRANTS_SQL),
+    ("split_data", detector.split_data, detector.SPLIT_DATA_SQL),
+    ("trim_scan_regions", detector.trim_scan_regions, detector.TRIM_SCAN_REGIONS_SQL),
+    ("assemble_physical", detector.assemble_physical, detector.ASSEMBLE_PHYSICAL_SQL),
+    ("assemble_science", detector.assemble_science, detector.ASSEMBLE_SCIENCE_SQL),
+    ("stream_arrivals", streams.stream_arrivals, streams.STREAM_ARRIVALS_SQL),
+    ("stream_archive", streams.stream_archive, streams.STREAM_ARCHIVE_SQL),
+    ("stream_route", streams.stream_route, streams.STREAM_ROUTE_SQL),
+    ("stream_hooks", streams.stream_hooks, streams.STREAM_HOOKS_SQL),
 ]
 
 
