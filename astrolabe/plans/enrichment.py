@@ -306,3 +306,49 @@ SELECT product_id, request, CASE WHEN status = 'ok' THEN absd END AS value, stat
 
 PAIR_SUM_PRODUCT_SQL = f"""WITH {WINDOWS_SQL}, {_PAIRS_SQL}
 SELECT product_id, request, CASE WHEN status = 'ok' THEN sp END AS value, status FROM st WHERE mode = 'sumprod'"""
+
+CHANGE_POINTS_SQL = f"""WITH {WINDOWS_SQL},
+o AS (SELECT product_id, request, ts, value, text,
+        row_number() OVER (PARTITION BY product_id, request, slot ORDER BY ts) AS k,
+        lag(value) OVER (PARTITION BY product_id, request, slot ORDER BY ts) AS pv,
+        lag(text) OVER (PARTITION BY product_id, request, slot ORDER BY ts) AS pt
+      FROM ws WHERE mode = 'compressed')
+SELECT product_id, request, ts, value, text FROM o
+WHERE k = 1 OR value IS DISTINCT FROM pv OR text IS DISTINCT FROM pt"""
+
+PAIR_REGRESSION_SQL = f"""WITH {WINDOWS_SQL}, {_PAIRS_SQL},
+fit AS (SELECT b.product_id, b.request, count(p.x) AS nx, count(p.y) AS ny, regr_slope(p.y, p.x) AS slope,
+          regr_intercept(p.y, p.x) AS intercept, regr_r2(p.y, p.x) AS r2, var_pop(p.x) AS vx, var_pop(p.y) AS vy
+        FROM base b LEFT JOIN pairs p ON p.product_id = b.product_id AND p.request = b.request
+        WHERE b.mode = 'linear' GROUP BY b.product_id, b.request),
+st2 AS (SELECT *, CASE WHEN nx <> ny THEN 'length_mismatch' WHEN nx < 2 THEN 'no_data' ELSE 'ok' END AS status
+        FROM fit)
+SELECT product_id, request, CASE WHEN status = 'ok' AND vx > 0 THEN slope END AS slope,
+       CASE WHEN status = 'ok' AND vx > 0 THEN intercept END AS intercept,
+       CASE WHEN status = 'ok' AND vx > 0 AND vy > 0 THEN r2 END AS r2, status
+FROM st2"""
+
+PAIR_CROSS_CORRELATION_SQL = f"""WITH {WINDOWS_SQL}, {_PAIRS_SQL},
+cnt AS (SELECT b.product_id, b.request, count(nm.value) FILTER (WHERE nm.slot = 1) AS n,
+          count(nm.value) FILTER (WHERE nm.slot = 2) AS m
+        FROM base b LEFT JOIN num nm ON nm.product_id = b.product_id AND nm.request = b.request
+        WHERE b.mode = 'corr' GROUP BY b.product_id, b.request),
+lags AS (SELECT *, unnest(range(0, abs(n - m) + 1)) AS k FROM cnt WHERE n > 0 AND m > 0)
+SELECT l.product_id, l.request, CAST(l.k AS INTEGER) AS lag, sum(xs.value * ys.value) AS value, 'ok' AS status
+FROM lags l
+JOIN num xs ON xs.product_id = l.product_id AND xs.request = l.request AND xs.slot = 1
+JOIN num ys ON ys.product_id = l.product_id AND ys.request = l.request AND ys.slot = 2
+ AND ((l.n >= l.m AND xs.position = ys.position + l.k) OR (l.n < l.m AND ys.position = xs.position + (l.m - l.n - l.k)))
+GROUP BY l.product_id, l.request, l.k
+UNION ALL
+SELECT product_id, request, NULL, NULL, 'no_data' FROM cnt WHERE n = 0 OR m = 0"""
+
+CUSTOM_AGGREGATE_SQL = f"""WITH {WINDOWS_SQL},
+base AS (SELECT DISTINCT product_id, request, slot FROM rwin
+         WHERE n_known = n_params AND mode NOT IN ('compressed', 'table')),
+per AS (SELECT b.product_id, b.request, b.slot, count(s.value) AS c,
+          arg_max(s.value, s.ts) FILTER (WHERE s.value IS NOT NULL)
+            - arg_min(s.value, s.ts) FILTER (WHERE s.value IS NOT NULL) AS d
+        FROM base b LEFT JOIN ws s ON s.product_id = b.product_id AND s.request = b.request AND s.slot = b.slot
+        GROUP BY b.product_id, b.request, b.slot)
+SELECT product_id, request, CASE WHEN min(c) > 0 THEN sum(d) END AS value FROM per GROUP BY product_id, request"""

@@ -43,6 +43,10 @@ CASES = [
     ("pair_distance", enrichment.pair_distance, enrichment.PAIR_DISTANCE_SQL),
     ("pair_abs_distance", enrichment.pair_abs_distance, enrichment.PAIR_ABS_DISTANCE_SQL),
     ("pair_sum_product", enrichment.pair_sum_product, enrichment.PAIR_SUM_PRODUCT_SQL),
+    ("change_points", enrichment.change_points, enrichment.CHANGE_POINTS_SQL),
+    ("pair_regression", enrichment.pair_regression, enrichment.PAIR_REGRESSION_SQL),
+    ("pair_cross_correlation", enrichment.pair_cross_correlation, enrichment.PAIR_CROSS_CORRELATION_SQL),
+    ("custom_aggregate", enrichment.custom_aggregate, enrichment.CUSTOM_AGGREGATE_SQL),
     ("split_physical", detector.split_physical, detector.SPLIT_PHYSICAL_SQL),
     ("readout_quadrants", detector.readout_quadrants, detector.READOUT_QUADRANTS_SQL),
     ("split_data", detector.split_data, detector.SPLIT_DATA_SQL),
