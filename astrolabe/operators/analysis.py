@@ -204,7 +204,7 @@ def _as_column(entry: Derived, cols: list[Column]) -> Column:
     try:
         expr = entry.fn(*cols)
         if isinstance(expr, Column):
-            return expr.cast(out_type)
+            return expr.try_cast(out_type)
     except Exception:
         pass
     import pandas as pd

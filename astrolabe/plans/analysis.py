@@ -205,3 +205,81 @@ def chained_analysis(spark: SparkSession, root: str, store_root: str | None = No
     run2 = AnalysisRun("run2", ANGLES, DAY_START, DAY_END, sunlit_functions(), "5m")
     second = _run(spark, s, c, store, run2)["udf"].select("ts", "sum_proj", "sunlit")
     return join_results(store.load("run1", "udf"), [second], how="left")
+
+
+# ---------------------------------------------------------------------------
+# Further results stated in SQL (DuckDB dialect).
+# ---------------------------------------------------------------------------
+
+def wide_sql(names, start: str, end: str, nan_as_null: bool = False) -> str:
+    """SQL text of a CTE ``wide``: the pivot of current samples of TM parameters over ``[start, end)``."""
+    v = ("coalesce(CASE WHEN isnan(c.v_double) THEN NULL ELSE c.v_double END, CAST(c.v_long AS DOUBLE))"
+         if nan_as_null else "coalesce(c.v_double, CAST(c.v_long AS DOUBLE))")
+    listed = ", ".join(f"'{n}'" for n in names)
+    cols = ", ".join(f"sum(v) FILTER (WHERE name = '{n}') AS {n}" for n in names)
+    return f"""{CURRENT_SQL},
+sel AS (SELECT c.ts, d.name, {v} AS v FROM cur c JOIN param_defs d ON c.pid = d.pid AND d.sys_elem = 'TM'
+        WHERE d.name IN ({listed}) AND c.ts >= TIMESTAMPTZ '{start}+00' AND c.ts < TIMESTAMPTZ '{end}+00'),
+wide AS (SELECT ts, {cols} FROM sel GROUP BY ts)"""
+
+
+def _proj_sql(c: str) -> str:
+    return (f"CASE WHEN {c} IS NULL THEN NULL ELSE greatest(0.0, cos(radians({c}))) END AS proj_{c}, "
+            f"CASE WHEN {c} IS NULL THEN NULL ELSE greatest(0.0, cos(radians({c}) + pi())) END AS proj_pi_{c}")
+
+
+ENCODE_STATES_SQL = f"""WITH {wide_sql(['AOC_SUNASP_A', 'AOC_SUNASP_X', 'AOC_SUNASP_Y'], DAY_START, DAY_END)}
+SELECT ts, AOC_SUNASP_A + 100 AS add100_a, AOC_SUNASP_A + AOC_SUNASP_X AS addcols_ax, sin(AOC_SUNASP_A) AS sin_a,
+  CAST(CASE WHEN AOC_SUNASP_X >= 30 THEN 1 WHEN AOC_SUNASP_X < 30 AND AOC_SUNASP_Y >= 86 THEN 2
+            WHEN AOC_SUNASP_X < 30 AND AOC_SUNASP_Y < 86 THEN 0 END AS INTEGER) AS state
+FROM wide"""
+
+MERGE_RESULTS_SQL = f"""WITH {wide_sql(['AOC_SUNASP_A', 'AOC_SUNASP_X', 'PWR_BUS_VOLT'], DAY_START, DAY_END)},
+first AS (SELECT ts, AOC_SUNASP_A FROM wide WHERE AOC_SUNASP_A IS NOT NULL OR ts IN (
+            SELECT ts FROM sel WHERE name = 'AOC_SUNASP_A')),
+second AS (SELECT ts, AOC_SUNASP_X, PWR_BUS_VOLT FROM wide WHERE ts IN (
+            SELECT ts FROM sel WHERE name IN ('AOC_SUNASP_X', 'PWR_BUS_VOLT')))
+SELECT f.ts, f.AOC_SUNASP_A, s.AOC_SUNASP_X, s.PWR_BUS_VOLT FROM first f LEFT JOIN second s ON s.ts = f.ts"""
+
+DERIVE_COLUMNS_SQL = f"""WITH {wide_sql(['PWR_BUS_VOLT', 'PWR_BUS_CURR'], '2031-05-02 00:00:00', '2031-05-03 00:00:00')},
+p AS (SELECT ts, PWR_BUS_VOLT * PWR_BUS_CURR / 1000 AS power FROM wide)
+SELECT ts, power, CASE WHEN isnan(power) THEN NULL ELSE CAST(trunc(power) AS INTEGER) END AS power_int,
+  CASE WHEN power IS NULL THEN NULL WHEN power > 5 THEN 'HIGH' ELSE 'LOW' END AS level
+FROM p"""
+
+RUN_ANALYSIS_SQL = f"""WITH {wide_sql(ANGLES, DAY_START, DAY_END, nan_as_null=True)}
+SELECT ts, {', '.join(_proj_sql(c) for c in ANGLES)} FROM wide"""
+
+JOB_RESULTS_SQL = RUN_ANALYSIS_SQL
+
+JOIN_RESULTS_SQL = f"""WITH {wide_sql(ANGLES + ['THM_FPA_TEMP'], DAY_START, DAY_END)},
+search AS (SELECT ts, AOC_SUNASP_A, THM_FPA_TEMP FROM wide
+           WHERE ts IN (SELECT ts FROM sel WHERE name IN ('AOC_SUNASP_A', 'THM_FPA_TEMP'))),
+angles AS (SELECT ts, {', '.join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in ANGLES)} FROM wide
+           WHERE ts IN (SELECT ts FROM sel WHERE name IN ({', '.join(f"'{c}'" for c in ANGLES)}))),
+udf AS (SELECT ts, {', '.join(_proj_sql(c) for c in ANGLES)} FROM angles)
+SELECT s.ts, s.AOC_SUNASP_A, s.THM_FPA_TEMP, {', '.join(f'u.proj_{c}, u.proj_pi_{c}' for c in ANGLES)}
+FROM search s JOIN udf u ON u.ts = s.ts"""
+
+CHAINED_ANALYSIS_SQL = f"""WITH {wide_sql(ANGLES, DAY_START, DAY_END, nan_as_null=True)},
+udf AS (SELECT ts, {', '.join(_proj_sql(c) for c in ANGLES)} FROM wide)
+SELECT *, proj_AOC_SUNASP_A + proj_AOC_SUNASP_X + proj_AOC_SUNASP_Y + proj_AOC_SUNASP_Z AS sum_proj,
+  CAST(CASE WHEN proj_AOC_SUNASP_A IS NULL THEN NULL WHEN proj_AOC_SUNASP_A > 0 THEN 1 ELSE 0 END AS INTEGER) AS sunlit
+FROM udf"""
+
+_ILLUM_COLS = ["AOC_SUNASP_X", "AOC_SUNASP_Y", "AOC_SUNASP_Z", "AOC_ECL_UMBRA", "AOC_ECL_PENUM"]
+
+ILLUMINATION_SQL = f"""WITH {wide_sql(_ILLUM_COLS, DAY_START, DAY_END)},
+filled AS (SELECT ts, {', '.join(f"coalesce(last_value({c} IGNORE NULLS) OVER w, first_value({c} IGNORE NULLS) OVER a) AS {c}"
+                                  for c in _ILLUM_COLS)}
+           FROM wide WINDOW w AS (ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                            a AS (ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
+SELECT ts,
+  CASE WHEN AOC_SUNASP_X IS NULL THEN NULL ELSE greatest(0.0, cos(radians(AOC_SUNASP_X))) END AS front,
+  CASE WHEN AOC_SUNASP_X IS NULL THEN NULL ELSE greatest(0.0, cos(radians(AOC_SUNASP_X) + pi())) END AS back,
+  CASE WHEN AOC_SUNASP_Y IS NULL THEN NULL ELSE greatest(0.0, cos(radians(AOC_SUNASP_Y))) END AS "left",
+  CASE WHEN AOC_SUNASP_Y IS NULL THEN NULL ELSE greatest(0.0, cos(radians(AOC_SUNASP_Y) + pi())) END AS "right",
+  CASE WHEN AOC_SUNASP_Z IS NULL THEN NULL ELSE greatest(0.0, cos(radians(AOC_SUNASP_Z))) END AS up,
+  CASE WHEN AOC_SUNASP_Z IS NULL THEN NULL ELSE greatest(0.0, cos(radians(AOC_SUNASP_Z) + pi())) END AS down,
+  CASE WHEN AOC_ECL_UMBRA = 1 THEN 0.0 WHEN AOC_ECL_PENUM = 1 THEN 0.3 ELSE 1.0 END AS eclipse
+FROM filled"""

@@ -20,6 +20,13 @@ CASES = [
     ("bucket_stats", analysis.bucket_stats, analysis.BUCKET_STATS_SQL),
     ("validity_stats", analysis.validity_stats, analysis.VALIDITY_STATS_SQL),
     ("fill_gaps", analysis.fill_gaps, analysis.FILL_GAPS_SQL),
+    ("encode_states", analysis.encode_states, analysis.ENCODE_STATES_SQL),
+    ("merge_results", analysis.merge_results, analysis.MERGE_RESULTS_SQL),
+    ("derive_columns", analysis.derive_columns, analysis.DERIVE_COLUMNS_SQL),
+    ("run_analysis", analysis.run_analysis, analysis.RUN_ANALYSIS_SQL),
+    ("join_results", analysis.join_results_report, analysis.JOIN_RESULTS_SQL),
+    ("chained_analysis", analysis.chained_analysis, analysis.CHAINED_ANALYSIS_SQL),
+    ("illumination", analysis.illumination, analysis.ILLUMINATION_SQL),
     ("classify_images", products.classify_images, products.CLASSIFY_IMAGES_SQL),
     ("checksum_audit", products.checksum_audit, products.CHECKSUM_AUDIT_SQL),
     ("select_sources", products.select_sources, products.SELECT_SOURCES_SQL),
