@@ -86,3 +86,21 @@ RENDER_TIMES_SQL = """WITH cur AS (SELECT * FROM tm_samples
 SELECT c.pid, c.ts, strftime(c.ts, '%Y-%m-%d %H:%M:%S.%f') AS ts_text, strftime(c.ts, '%Y-%m-%dT%H:%M:%S.%fZ') AS iso,
        strftime(c.ts, '%Y.%j') AS ydoy, c.v_string AS value_text
 FROM cur c WHERE c.pid IN (SELECT pid FROM param_defs WHERE type = 13)"""
+
+CALENDAR_TO_EPOCH_SQL = r"""WITH heads AS (SELECT file_name, max(regexp_replace(line, '[ \t]', '', 'g')) AS h
+                FROM import_lines WHERE line_no = 1 GROUP BY file_name),
+b AS (SELECT l.file_name, l.line_no,
+        regexp_replace(regexp_replace(string_split(l.line, ',')[2], '^[ \t]+', ''), '[ \t]+$', '') AS t
+      FROM import_lines l JOIN heads h ON h.file_name = l.file_name
+      WHERE h.h = 'Parameter,Time,Value' AND l.line_no > 1),
+m AS (SELECT file_name, line_no, CAST(substr(t, 1, 4) AS INTEGER) AS year, CAST(substr(t, 6, 3) AS INTEGER) AS doy,
+        CAST(substr(t, 10, 2) AS INTEGER) AS hh, CAST(substr(t, 13, 2) AS INTEGER) AS mi,
+        CAST(substr(t, 16, 2) AS INTEGER) AS ss, CASE WHEN length(t) = 21 THEN CAST(substr(t, 19, 3) AS INTEGER) ELSE 0 END AS ms
+      FROM b WHERE regexp_matches(t, '^[0-9]{4}-[0-9]{3}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?$')),
+e AS (SELECT *, CASE WHEN doy >= 1 AND doy <= CASE WHEN (year % 4 = 0 AND year % 100 <> 0) OR year % 400 = 0
+                                                   THEN 366 ELSE 365 END
+                       AND hh <= 23 AND mi <= 59 AND ss <= 59
+                  THEN ((date_diff('day', DATE '1970-01-01', make_date(year, 1, 1)) + doy - 1) * 86400
+                        + hh * 3600 + mi * 60 + ss) * 1000 + ms END AS epoch_ms
+      FROM m)
+SELECT file_name, line_no, year, doy, epoch_ms, make_timestamptz(epoch_ms * 1000) AS ts FROM e"""

@@ -106,3 +106,42 @@ m AS (SELECT n.path, n.name, r.rule, r.dir,
              row_number() OVER (PARTITION BY n.path ORDER BY r.priority) AS k
       FROM n LEFT JOIN import_rules r ON regexp_matches(n.name, r.pattern))
 SELECT path, name, rule, dir, rule IS NOT NULL AS ok FROM m WHERE k = 1"""
+
+
+# Product names restated in SQL: the same pattern and token rules.
+PRODUCT_CATALOG_SQL = r"""WITH p AS (SELECT path AS product_id, regexp_extract(path, '([^/]*)$', 1) AS name FROM product_files),
+m AS (SELECT product_id, name, regexp_extract(name, '\.([^.]*)$', 1) AS ext,
+        regexp_extract(name, '^([A-Z]{3})_([A-Z0-9]{3})_([^_]+)_([0-9]+T[.0-9]+Z)_*([0-9]*\.*[0-9]*)', 1) AS mission,
+        regexp_extract(name, '^([A-Z]{3})_([A-Z0-9]{3})_([^_]+)_([0-9]+T[.0-9]+Z)_*([0-9]*\.*[0-9]*)', 2) AS proc_func,
+        regexp_extract(name, '^([A-Z]{3})_([A-Z0-9]{3})_([^_]+)_([0-9]+T[.0-9]+Z)_*([0-9]*\.*[0-9]*)', 3) AS instance,
+        regexp_extract(name, '^([A-Z]{3})_([A-Z0-9]{3})_([^_]+)_([0-9]+T[.0-9]+Z)_*([0-9]*\.*[0-9]*)', 4) AS d,
+        regexp_extract(name, '^([A-Z]{3})_([A-Z0-9]{3})_([^_]+)_([0-9]+T[.0-9]+Z)_*([0-9]*\.*[0-9]*)', 5) AS v
+      FROM p),
+t AS (SELECT *, string_split(instance, '-') AS tokens FROM m WHERE mission <> ''),
+f AS (SELECT *,
+        coalesce(list_filter(tokens, lambda x: length(x) > 1 AND x IN ('NIR', 'SIR', 'VIS'))[-1], proc_func) AS creator,
+        list_filter(tokens, lambda x: length(x) <> 1 AND NOT regexp_matches(x, '^[0-9]+$')
+                    AND x NOT IN ('NIR', 'SIR', 'VIS')
+                    AND x NOT IN ('CAT', 'TRANS', 'STACK', 'MASK', 'MAP', 'PSF', 'SPE1D', 'MAP2DCOR', 'TIPS')) AS extra
+      FROM t)
+SELECT product_id, name,
+  CASE WHEN upper(ext) IN ('FITS', 'JSON', 'LOG', 'CSV', 'HDF', 'DAT') THEN upper(ext) ELSE 'UNKNOWN' END AS format,
+  mission, proc_func, instance, creator,
+  CASE WHEN creator = proc_func THEN proc_func ELSE proc_func || '_' || creator END AS type,
+  list_filter(tokens, lambda x: length(x) > 1 AND regexp_matches(x, '^[0-9]+$'))[-1] AS obs_id,
+  CASE list_filter(tokens, lambda x: x IN ('W', 'D', 'C', '?'))[-1]
+    WHEN 'W' THEN 'Wide' WHEN 'D' THEN 'Deep' WHEN 'C' THEN 'Calib' WHEN '?' THEN 'Unknown' END AS obs_mode,
+  CAST(list_filter(tokens, lambda x: regexp_matches(x, '^[0-9]$'))[-1] AS INTEGER) AS exposure,
+  list_filter(tokens, lambda x: length(x) = 1 AND strpos('UBVRIJHKLMNQGZY', x) > 0)[-1] AS spectral_band,
+  list_filter(tokens, lambda x: x IN ('CAT', 'TRANS', 'STACK', 'MASK', 'MAP', 'PSF', 'SPE1D', 'MAP2DCOR', 'TIPS'))[-1]
+    AS data_type,
+  CASE WHEN len(extra) > 0 THEN array_to_string(extra, '-') END AS additional,
+  CASE WHEN regexp_matches(v, '[0-9]') THEN v END AS version,
+  CAST(try_strptime(d, ['%Y%m%dT%H%M%S.%fZ', '%Y%m%dT%H%M%SZ']) AS TIMESTAMPTZ) AS name_ts
+FROM f"""
+
+CALENDAR_COLUMNS_SQL = f"""WITH c AS ({PRODUCT_CATALOG_SQL})
+SELECT product_id, name_ts, CAST(year(name_ts) AS INTEGER) AS year, CAST(month(name_ts) AS INTEGER) AS month,
+  CAST(day(name_ts) AS INTEGER) AS day, CAST(dayofyear(name_ts) AS INTEGER) AS doy,
+  (year(name_ts) % 4 = 0 AND year(name_ts) % 100 <> 0) OR year(name_ts) % 400 = 0 AS leap
+FROM c WHERE name_ts IS NOT NULL"""

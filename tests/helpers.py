@@ -24,7 +24,11 @@ def norm(v):
         return None
     if isinstance(v, (float, np.floating)):
         v = float(v)
-        return None if math.isnan(v) else round(v, 6)
+        if math.isnan(v):
+            return None
+        if v.is_integer() and abs(v) < 2 ** 53:
+            return int(v)
+        return round(v, 6)
     if isinstance(v, np.integer):
         return int(v)
     if isinstance(v, pd.Timestamp):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from astrolabe.plans import analysis, detector, enrichment, ingest, products, streams, telemetry
+from astrolabe.plans import analysis, detector, enrichment, export, ingest, products, streams, telemetry
 from helpers import assert_same
 
 CASES = [
@@ -28,6 +28,11 @@ CASES = [
     ("chained_analysis", analysis.chained_analysis, analysis.CHAINED_ANALYSIS_SQL),
     ("illumination", analysis.illumination, analysis.ILLUMINATION_SQL),
     ("classify_images", products.classify_images, products.CLASSIFY_IMAGES_SQL),
+    ("product_catalog", products.product_catalog, products.PRODUCT_CATALOG_SQL),
+    ("calendar_columns", products.calendar_columns, products.CALENDAR_COLUMNS_SQL),
+    ("calendar_to_epoch", ingest.calendar_to_epoch, ingest.CALENDAR_TO_EPOCH_SQL),
+    ("export_plan", export.export_plan, export.EXPORT_PLAN_SQL),
+    ("export_manifest", export.export_manifest, export.EXPORT_MANIFEST_SQL),
     ("checksum_audit", products.checksum_audit, products.CHECKSUM_AUDIT_SQL),
     ("select_sources", products.select_sources, products.SELECT_SOURCES_SQL),
     ("new_files", products.new_files, products.NEW_FILES_SQL),
