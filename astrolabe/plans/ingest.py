@@ -104,3 +104,39 @@ e AS (SELECT *, CASE WHEN doy >= 1 AND doy <= CASE WHEN (year % 4 = 0 AND year %
                         + hh * 3600 + mi * 60 + ss) * 1000 + ms END AS epoch_ms
       FROM m)
 SELECT file_name, line_no, year, doy, epoch_ms, make_timestamptz(epoch_ms * 1000) AS ts FROM e"""
+
+INGEST_SAMPLES_SQL = r"""WITH l AS (SELECT DISTINCT ON (file_name, line_no) * FROM import_lines),
+heads AS (SELECT file_name, max(regexp_replace(line, '[ \t]', '', 'g')) AS h FROM l WHERE line_no = 1 GROUP BY file_name),
+b AS (SELECT l.file_name, l.line_no, l.line FROM l JOIN heads h ON h.file_name = l.file_name
+      WHERE h.h = 'Parameter,Time,Value' AND l.line_no > 1 AND length(regexp_replace(l.line, '^[ \t]+|[ \t]+$', '', 'g')) > 0),
+p AS (SELECT file_name, line_no, len(string_split(line, ',')) AS nf, regexp_replace(string_split(line, ',')[1], '^[ \t]+|[ \t]+$', '', 'g') AS f1,
+        regexp_replace(string_split(line, ',')[2], '^[ \t]+|[ \t]+$', '', 'g') AS f2, regexp_replace(string_split(line, ',')[3], '^[ \t]+|[ \t]+$', '', 'g') AS f3 FROM b),
+c AS (SELECT p.*, d.pid, d.type FROM p
+      LEFT JOIN (SELECT DISTINCT ON (name) name, pid, type FROM param_defs WHERE sys_elem = 'TM') d ON d.name = p.f1),
+m AS (SELECT *, CASE WHEN regexp_matches(f2, '^[0-9]{4}-[0-9]{3}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?$') THEN 1 END AS shape
+      FROM c),
+e AS (SELECT *, CASE WHEN shape = 1 THEN CAST(substr(f2, 1, 4) AS INTEGER) END AS yy,
+        CASE WHEN shape = 1 THEN CAST(substr(f2, 6, 3) AS INTEGER) END AS dd,
+        CASE WHEN shape = 1 THEN CAST(substr(f2, 10, 2) AS INTEGER) END AS hh,
+        CASE WHEN shape = 1 THEN CAST(substr(f2, 13, 2) AS INTEGER) END AS mi,
+        CASE WHEN shape = 1 THEN CAST(substr(f2, 16, 2) AS INTEGER) END AS ss,
+        CASE WHEN shape = 1 AND length(f2) = 21 THEN CAST(substr(f2, 19, 3) AS INTEGER) ELSE 0 END AS ms
+      FROM m),
+t AS (SELECT *, CASE WHEN dd >= 1 AND dd <= CASE WHEN (yy % 4 = 0 AND yy % 100 <> 0) OR yy % 400 = 0 THEN 366 ELSE 365 END
+                       AND hh <= 23 AND mi <= 59 AND ss <= 59
+                  THEN ((date_diff('day', DATE '1970-01-01', make_date(yy, 1, 1)) + dd - 1) * 86400
+                        + hh * 3600 + mi * 60 + ss) * 1000 + ms END AS epoch_ms
+      FROM e),
+v AS (SELECT *,
+        CASE WHEN type = 1 AND f3 IN ('0', '1') THEN CAST(f3 AS BIGINT)
+             WHEN type BETWEEN 2 AND 9 AND regexp_matches(f3, '^[+-]?[0-9]+$') THEN TRY_CAST(f3 AS BIGINT) END AS v_long,
+        CASE WHEN type IN (10, 11) AND regexp_matches(f3, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+             THEN TRY_CAST(f3 AS DOUBLE) END AS v_double,
+        CASE WHEN type NOT BETWEEN 1 AND 11 THEN f3 END AS v_string
+      FROM t),
+ok AS (SELECT * FROM v WHERE nf = 3 AND pid IS NOT NULL AND epoch_ms IS NOT NULL
+         AND CASE WHEN type BETWEEN 1 AND 9 THEN v_long IS NOT NULL WHEN type IN (10, 11) THEN v_double IS NOT NULL
+                  ELSE TRUE END)
+SELECT pid, make_timestamptz(epoch_ms * 1000) AS ts, type, v_long, v_double, v_string,
+       CAST(make_timestamptz(epoch_ms * 1000) AS DATE) AS day, file_name AS source_file
+FROM ok QUALIFY row_number() OVER (PARTITION BY pid, epoch_ms ORDER BY file_name DESC, line_no DESC) = 1"""

@@ -145,3 +145,12 @@ SELECT product_id, name_ts, CAST(year(name_ts) AS INTEGER) AS year, CAST(month(n
   CAST(day(name_ts) AS INTEGER) AS day, CAST(dayofyear(name_ts) AS INTEGER) AS doy,
   (year(name_ts) % 4 = 0 AND year(name_ts) % 100 <> 0) OR year(name_ts) % 400 = 0 AS leap
 FROM c WHERE name_ts IS NOT NULL"""
+
+SCAN_JSON_METADATA_SQL = """WITH j AS (SELECT path, json_text, TRY_CAST(json_text AS JSON) AS doc FROM product_files
+                                       WHERE json_text IS NOT NULL),
+s AS (SELECT path, doc,
+        CASE WHEN json_exists(doc, '$.METADATA') THEN 'METADATA' WHEN json_exists(doc, '$.Metadata') THEN 'Metadata'
+             WHEN json_exists(doc, '$.metadata') THEN 'metadata' WHEN json_exists(doc, '$.HEADER') THEN 'HEADER'
+             WHEN json_exists(doc, '$.Header') THEN 'Header' WHEN json_exists(doc, '$.header') THEN 'header' END AS section
+      FROM j)
+SELECT path, section, CAST(json_extract(doc, '$."' || section || '"') AS VARCHAR) AS meta FROM s"""

@@ -32,6 +32,9 @@ CASES = [
     ("calendar_columns", products.calendar_columns, products.CALENDAR_COLUMNS_SQL),
     ("calendar_to_epoch", ingest.calendar_to_epoch, ingest.CALENDAR_TO_EPOCH_SQL),
     ("export_plan", export.export_plan, export.EXPORT_PLAN_SQL),
+    ("ingest_samples", ingest.ingest_samples, ingest.INGEST_SAMPLES_SQL),
+    ("export_table", export.export_table, products.SELECT_SOURCES_SQL),
+    ("scan_json_metadata", products.scan_json_metadata, products.SCAN_JSON_METADATA_SQL),
     ("export_manifest", export.export_manifest, export.EXPORT_MANIFEST_SQL),
     ("checksum_audit", products.checksum_audit, products.CHECKSUM_AUDIT_SQL),
     ("select_sources", products.select_sources, products.SELECT_SOURCES_SQL),
