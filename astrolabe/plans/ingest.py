@@ -140,3 +140,40 @@ ok AS (SELECT * FROM v WHERE nf = 3 AND pid IS NOT NULL AND epoch_ms IS NOT NULL
 SELECT pid, make_timestamptz(epoch_ms * 1000) AS ts, type, v_long, v_double, v_string,
        CAST(make_timestamptz(epoch_ms * 1000) AS DATE) AS day, file_name AS source_file
 FROM ok QUALIFY row_number() OVER (PARTITION BY pid, epoch_ms ORDER BY file_name DESC, line_no DESC) = 1"""
+
+INGEST_DEFINITIONS_SQL = r"""WITH l AS (SELECT DISTINCT ON (file_name, line_no) * FROM import_lines),
+heads AS (SELECT file_name, max(regexp_replace(line, '[ \t]', '', 'g')) AS h FROM l WHERE line_no = 1 GROUP BY file_name),
+b AS (SELECT l.file_name, l.line_no, l.line FROM l JOIN heads h ON h.file_name = l.file_name
+      WHERE h.h = 'Parameter,Type,Description,Unit,Active' AND l.line_no > 1
+        AND length(regexp_replace(l.line, '^[ \t]+|[ \t]+$', '', 'g')) > 0),
+p AS (SELECT file_name, line_no, len(string_split(line, ',')) AS nf,
+        regexp_replace(string_split(line, ',')[1], '^[ \t]+|[ \t]+$', '', 'g') AS f1,
+        regexp_replace(string_split(line, ',')[2], '^[ \t]+|[ \t]+$', '', 'g') AS f2,
+        regexp_replace(string_split(line, ',')[3], '^[ \t]+|[ \t]+$', '', 'g') AS f3,
+        regexp_replace(string_split(line, ',')[4], '^[ \t]+|[ \t]+$', '', 'g') AS f4,
+        regexp_replace(string_split(line, ',')[5], '^[ \t]+|[ \t]+$', '', 'g') AS f5 FROM b),
+codes(nm, code) AS (VALUES ('UNKNOWN', 0), ('BIT', 1), ('UTINYINT', 2), ('STINYINT', 3), ('USMALLINT', 4),
+  ('SSMALLINT', 5), ('UMEDIUMINT', 6), ('SMEDIUMINT', 7), ('SINT', 8), ('UINT', 9), ('FLOAT', 10), ('DOUBLE', 11),
+  ('STRING', 12), ('DATETIME', 13), ('JOB', 14), ('LOG', 15)),
+ok AS (SELECT p.*, c.code FROM p JOIN codes c ON c.nm = upper(p.f2)
+       WHERE p.nf = 5 AND length(p.f1) > 0 AND p.f5 IN ('0', '1')),
+latest AS (SELECT f1 AS name, code AS n_type, f3 AS n_desc, CASE WHEN length(f4) > 0 THEN f4 END AS n_unit,
+             f5 = '1' AS n_active FROM ok
+           QUALIFY row_number() OVER (PARTITION BY f1 ORDER BY file_name DESC, line_no DESC) = 1),
+tm AS (SELECT * FROM param_defs WHERE sys_elem = 'TM'),
+upd AS (SELECT t.pid, t.name, t.sys_elem,
+          CASE WHEN n.n_type IS NOT NULL THEN n.n_desc ELSE t.description END AS description,
+          CASE WHEN n.n_type IS NOT NULL THEN n.n_unit ELSE t.unit END AS unit,
+          CASE WHEN n.n_type IS NOT NULL THEN n.n_type ELSE t.type END AS type, t.raw_type,
+          CASE WHEN n.n_type IS NOT NULL THEN n.n_active ELSE t.active END AS active,
+          CASE WHEN n.n_type IS NOT NULL AND NOT (t.type IS NOT DISTINCT FROM n.n_type
+                 AND t.description IS NOT DISTINCT FROM n.n_desc AND t.unit IS NOT DISTINCT FROM n.n_unit
+                 AND t.active IS NOT DISTINCT FROM n.n_active) THEN 'updated' ELSE 'unchanged' END AS change
+        FROM tm t LEFT JOIN latest n ON n.name = t.name),
+fresh AS (SELECT * FROM latest WHERE name NOT IN (SELECT name FROM tm))
+SELECT * FROM upd
+UNION ALL
+SELECT pid, name, sys_elem, description, unit, type, raw_type, active, 'unchanged' FROM param_defs WHERE sys_elem <> 'TM'
+UNION ALL
+SELECT (SELECT max(pid) FROM param_defs) + row_number() OVER (ORDER BY name), name, 'TM', n_desc, n_unit, n_type,
+       n_type, n_active, 'new' FROM fresh"""

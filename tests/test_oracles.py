@@ -33,6 +33,7 @@ CASES = [
     ("calendar_to_epoch", ingest.calendar_to_epoch, ingest.CALENDAR_TO_EPOCH_SQL),
     ("export_plan", export.export_plan, export.EXPORT_PLAN_SQL),
     ("ingest_samples", ingest.ingest_samples, ingest.INGEST_SAMPLES_SQL),
+    ("ingest_definitions", ingest.ingest_definitions, ingest.INGEST_DEFINITIONS_SQL),
     ("export_table", export.export_table, products.SELECT_SOURCES_SQL),
     ("scan_json_metadata", products.scan_json_metadata, products.SCAN_JSON_METADATA_SQL),
     ("export_manifest", export.export_manifest, export.EXPORT_MANIFEST_SQL),
@@ -113,3 +114,10 @@ def test_approximate_quantiles_within_rank_error(spark, data_dir):
             ranks = np.nonzero(xs == v)[0] + 1
             assert len(ranks) > 0
             assert np.min(np.abs(ranks - q * n)) <= 0.01 * n + 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.1"])
+def test_definition_merge_on_folders_with_definition_files(spark, folder):
+    import os
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(ingest.ingest_definitions(spark, path), ingest.INGEST_DEFINITIONS_SQL, path) > 0
