@@ -218,7 +218,7 @@ ws AS (
     c.v_string AS text, c.validity
   FROM rwin w JOIN cur c ON c.pid = w.pid AND epoch_us(c.ts) >= w.lo_us AND epoch_us(c.ts) < w.hi_us),
 single AS (
-  SELECT w.product_id, w.request, w.mode, w.arg, count(s.value) AS n, sum(s.value) AS s_sum, avg(s.value) AS s_avg,
+  SELECT w.product_id, w.request, w.ordinal, w.mode, w.arg, count(s.value) AS n, sum(s.value) AS s_sum, avg(s.value) AS s_avg,
     stddev_pop(s.value) AS s_std, var_pop(s.value) AS s_var, min(s.value) AS s_min, max(s.value) AS s_max,
     quantile_cont(s.value, 0.5) AS s_median, arg_min(s.value, s.ts) FILTER (WHERE s.value IS NOT NULL) AS s_first,
     arg_max(s.value, s.ts) FILTER (WHERE s.value IS NOT NULL) AS s_last,
@@ -228,7 +228,7 @@ single AS (
     regr_r2(s.value, (epoch_us(s.ts) - w.lo_us) / 1e6) AS s_r2
   FROM rwin w LEFT JOIN ws s ON s.product_id = w.product_id AND s.request = w.request AND s.slot = w.slot
   WHERE w.n_params = 1 AND w.n_known = 1
-  GROUP BY w.product_id, w.request, w.mode, w.arg)"""
+  GROUP BY w.product_id, w.request, w.ordinal, w.mode, w.arg)"""
 
 PRODUCT_WINDOWS_SQL = f"""WITH {WINDOWS_SQL}
 SELECT product_id, creator, request, ordinal, mode, arg, slot, param, make_timestamptz(lo_us) AS lo,
@@ -286,7 +286,7 @@ pairs AS (
     coalesce(x.position, y.position) AS position, x.ts AS x_ts, x.value AS x, y.ts AS y_ts, y.value AS y
   FROM (SELECT * FROM num WHERE slot = 1) x FULL OUTER JOIN (SELECT * FROM num WHERE slot = 2) y
     ON x.product_id = y.product_id AND x.request = y.request AND x.position = y.position),
-base AS (SELECT DISTINCT product_id, request, mode FROM rwin WHERE n_params = 2 AND n_known = 2),
+base AS (SELECT DISTINCT product_id, request, ordinal, mode FROM rwin WHERE n_params = 2 AND n_known = 2),
 agg AS (SELECT b.product_id, b.request, b.mode, count(p.x) AS nx, count(p.y) AS ny, sum(p.x * p.y) AS sp,
           sqrt(sum((p.x - p.y) * (p.x - p.y))) AS dist, sum(abs(p.x - p.y)) AS absd
         FROM base b LEFT JOIN pairs p ON p.product_id = b.product_id AND p.request = b.request
@@ -352,3 +352,101 @@ per AS (SELECT b.product_id, b.request, b.slot, count(s.value) AS c,
         FROM base b LEFT JOIN ws s ON s.product_id = b.product_id AND s.request = b.request AND s.slot = b.slot
         GROUP BY b.product_id, b.request, b.slot)
 SELECT product_id, request, CASE WHEN min(c) > 0 THEN sum(d) END AS value FROM per GROUP BY product_id, request"""
+
+ENRICH_PRODUCTS_SQL = f"""WITH {WINDOWS_SQL}, {_PAIRS_SQL},
+reqs AS (SELECT DISTINCT product_id, request, ordinal, mode, n_params, n_known FROM rwin),
+sv AS (SELECT *, CASE WHEN n = 0 THEN 'no_data' ELSE 'ok' END AS st, arg / 100.0 * (n - 1) AS r FROM single),
+items AS (
+  SELECT product_id, request, ordinal, mode, u.item, u.value, st FROM sv,
+    (SELECT unnest(['cnt', 'sum', 'avg', 'std', 'var', 'min', 'max', 'median']) AS item,
+            unnest([CAST(n AS DOUBLE), s_sum, s_avg, s_std, s_var, s_min, s_max, s_median]) AS value) u
+  WHERE mode = 'summary'
+  UNION ALL
+  SELECT product_id, request, ordinal, mode, 'value',
+    CASE mode WHEN 'count' THEN CAST(n AS DOUBLE) WHEN 'sum' THEN s_sum WHEN 'avg' THEN s_avg WHEN 'stdev' THEN s_std
+              WHEN 'var' THEN s_var WHEN 'min' THEN s_min WHEN 'max' THEN s_max WHEN 'median' THEN s_median
+              WHEN 'first' THEN s_first WHEN 'last' THEN s_last
+              WHEN 'percentile' THEN CASE WHEN n > 0 THEN s_sorted[CAST(floor(r) AS BIGINT) + 1]
+                + (r - floor(r)) * (s_sorted[CAST(ceil(r) AS BIGINT) + 1] - s_sorted[CAST(floor(r) AS BIGINT) + 1]) END
+    END, st
+  FROM sv WHERE mode IN ('count', 'sum', 'avg', 'stdev', 'var', 'min', 'max', 'median', 'first', 'last', 'percentile')
+  UNION ALL
+  SELECT product_id, request, ordinal, mode, 'first', s_first, st FROM sv WHERE mode = 'first_last'
+  UNION ALL
+  SELECT product_id, request, ordinal, mode, 'last', s_last, st FROM sv WHERE mode = 'first_last'
+  UNION ALL
+  SELECT product_id, request, ordinal, mode, u.item, u.value, st FROM sv,
+    (SELECT unnest(['slope', 'intercept', 'r2']) AS item,
+            unnest([CASE WHEN n >= 2 THEN s_slope END, CASE WHEN n >= 2 THEN s_intercept END,
+                    CASE WHEN n >= 2 AND s_var > 0 THEN s_r2 END]) AS value) u
+  WHERE mode = 'linear'),
+pfit AS (SELECT b.product_id, b.request, b.ordinal, count(p.x) AS nx, count(p.y) AS ny, regr_slope(p.y, p.x) AS slope,
+           regr_intercept(p.y, p.x) AS intercept, regr_r2(p.y, p.x) AS r2, var_pop(p.x) AS vx, var_pop(p.y) AS vy
+         FROM base b LEFT JOIN pairs p ON p.product_id = b.product_id AND p.request = b.request
+         WHERE b.mode = 'linear' GROUP BY b.product_id, b.request, b.ordinal),
+pst AS (SELECT *, CASE WHEN nx <> ny THEN 'length_mismatch' WHEN nx < 2 THEN 'no_data' ELSE 'ok' END AS status FROM pfit),
+pitems AS (
+  SELECT product_id, request, ordinal, 'linear' AS mode, u.item, u.value, status FROM pst,
+    (SELECT unnest(['slope', 'intercept', 'r2']) AS item,
+            unnest([CASE WHEN status = 'ok' AND vx > 0 THEN slope END, CASE WHEN status = 'ok' AND vx > 0 THEN intercept END,
+                    CASE WHEN status = 'ok' AND vx > 0 AND vy > 0 THEN r2 END]) AS value) u
+  UNION ALL
+  SELECT a.product_id, a.request, b.ordinal, a.mode, 'value',
+    CASE WHEN a.status = 'ok' THEN CASE a.mode WHEN 'dist' THEN a.dist WHEN 'absdist' THEN a.absd ELSE a.sp END END,
+    a.status
+  FROM st a JOIN base b ON b.product_id = a.product_id AND b.request = a.request
+  WHERE a.mode IN ('dist', 'absdist', 'sumprod')),
+cnt AS (SELECT b.product_id, b.request, b.ordinal, count(nm.value) FILTER (WHERE nm.slot = 1) AS n,
+          count(nm.value) FILTER (WHERE nm.slot = 2) AS m
+        FROM base b LEFT JOIN num nm ON nm.product_id = b.product_id AND nm.request = b.request
+        WHERE b.mode = 'corr' GROUP BY b.product_id, b.request, b.ordinal),
+lags AS (SELECT *, unnest(range(0, abs(n - m) + 1)) AS k FROM cnt WHERE n > 0 AND m > 0),
+citems AS (
+  SELECT l.product_id, l.request, l.ordinal, CAST(l.k AS INTEGER) AS lag, sum(xs.value * ys.value) AS value, 'ok' AS status
+  FROM lags l
+  JOIN num xs ON xs.product_id = l.product_id AND xs.request = l.request AND xs.slot = 1
+  JOIN num ys ON ys.product_id = l.product_id AND ys.request = l.request AND ys.slot = 2
+   AND ((l.n >= l.m AND xs.position = ys.position + l.k) OR (l.n < l.m AND ys.position = xs.position + (l.m - l.n - l.k)))
+  GROUP BY l.product_id, l.request, l.ordinal, l.k
+  UNION ALL
+  SELECT product_id, request, ordinal, NULL, NULL, 'no_data' FROM cnt WHERE n = 0 OR m = 0),
+cp AS (SELECT s.product_id, s.request, s.ts, s.value, s.text, s.mode,
+         row_number() OVER (PARTITION BY s.product_id, s.request, s.slot ORDER BY s.ts) AS k,
+         lag(s.value) OVER (PARTITION BY s.product_id, s.request, s.slot ORDER BY s.ts) AS pv,
+         lag(s.text) OVER (PARTITION BY s.product_id, s.request, s.slot ORDER BY s.ts) AS pt
+       FROM ws s WHERE s.mode IN ('compressed', 'table')),
+sitems AS (
+  SELECT c.product_id, c.request, r.ordinal, c.mode, c.ts, c.value, c.text FROM cp c
+  JOIN reqs r ON r.product_id = c.product_id AND r.request = c.request
+  WHERE c.mode = 'table' OR c.k = 1 OR c.value IS DISTINCT FROM c.pv OR c.text IS DISTINCT FROM c.pt),
+sempty AS (SELECT r.* FROM reqs r WHERE r.mode IN ('compressed', 'table') AND r.n_known = r.n_params
+           AND NOT EXISTS (SELECT 1 FROM ws s WHERE s.product_id = r.product_id AND s.request = r.request))
+SELECT product_id, request, ordinal, mode, NULL AS item, CAST(NULL AS INTEGER) AS lag, CAST(NULL AS TIMESTAMPTZ) AS ts,
+       CAST(NULL AS DOUBLE) AS value, CAST(NULL AS VARCHAR) AS text, 'unknown_parameter' AS status
+FROM reqs WHERE n_known < n_params
+UNION ALL
+SELECT product_id, request, ordinal, mode, item, NULL, NULL, value, NULL, st FROM items
+UNION ALL
+SELECT product_id, request, ordinal, mode, item, NULL, NULL, value, NULL, status FROM pitems
+UNION ALL
+SELECT product_id, request, ordinal, 'corr', 'corr', lag, NULL, value, NULL, status FROM citems
+UNION ALL
+SELECT product_id, request, ordinal, mode, 'sample', NULL, ts, value, text, 'ok' FROM sitems
+UNION ALL
+SELECT product_id, request, ordinal, mode, NULL, NULL, NULL, NULL, NULL, 'no_data' FROM sempty"""
+
+HEADER_CARDS_SQL = f"""WITH res AS ({ENRICH_PRODUCTS_SQL}),
+per AS (SELECT product_id, request, count(*) AS nrows FROM res GROUP BY product_id, request),
+r AS (SELECT res.*, per.nrows FROM res JOIN per USING (product_id, request)),
+v AS (SELECT *, CASE
+        WHEN mode = 'summary' THEN CASE item WHEN 'cnt' THEN 'CNT' WHEN 'sum' THEN 'SUM' WHEN 'avg' THEN 'AVG'
+          WHEN 'std' THEN 'STD' WHEN 'var' THEN 'VAR' WHEN 'min' THEN 'MIN' WHEN 'max' THEN 'MAX'
+          WHEN 'median' THEN 'MED' END
+        WHEN mode = 'linear' THEN CASE item WHEN 'slope' THEN '_M' WHEN 'intercept' THEN '_B' WHEN 'r2' THEN '_R2' END
+        WHEN mode = 'first_last' THEN CASE item WHEN 'first' THEN '_1' WHEN 'last' THEN '_2' END
+        WHEN mode NOT IN ('compressed', 'table') AND nrows = 1 THEN 'VAL' END AS suffix
+      FROM r WHERE value IS NOT NULL AND status IN ('ok', 'no_data'))
+SELECT DISTINCT product_id, printf('HMS%02d', ordinal) AS keyword, request AS text_value,
+       CAST(NULL AS DOUBLE) AS num_value FROM res
+UNION ALL
+SELECT product_id, printf('HMS%02d', ordinal) || suffix, NULL, value FROM v WHERE suffix IS NOT NULL"""

@@ -60,6 +60,8 @@ CASES = [
     ("pair_abs_distance", enrichment.pair_abs_distance, enrichment.PAIR_ABS_DISTANCE_SQL),
     ("pair_sum_product", enrichment.pair_sum_product, enrichment.PAIR_SUM_PRODUCT_SQL),
     ("change_points", enrichment.change_points, enrichment.CHANGE_POINTS_SQL),
+    ("enrich_products", enrichment.enrich_products, enrichment.ENRICH_PRODUCTS_SQL),
+    ("header_cards", enrichment.header_cards, enrichment.HEADER_CARDS_SQL),
     ("pair_regression", enrichment.pair_regression, enrichment.PAIR_REGRESSION_SQL),
     ("pair_cross_correlation", enrichment.pair_cross_correlation, enrichment.PAIR_CROSS_CORRELATION_SQL),
     ("custom_aggregate", enrichment.custom_aggregate, enrichment.CUSTOM_AGGREGATE_SQL),
