@@ -105,7 +105,7 @@ e AS (SELECT *, CASE WHEN doy >= 1 AND doy <= CASE WHEN (year % 4 = 0 AND year %
       FROM m)
 SELECT file_name, line_no, year, doy, epoch_ms, make_timestamptz(epoch_ms * 1000) AS ts FROM e"""
 
-INGEST_SAMPLES_SQL = r"""WITH l AS (SELECT DISTINCT ON (file_name, line_no) * FROM import_lines),
+SAMPLE_LINES_SQL = r"""l AS (SELECT DISTINCT ON (file_name, line_no) * FROM import_lines),
 heads AS (SELECT file_name, max(regexp_replace(line, '[ \t]', '', 'g')) AS h FROM l WHERE line_no = 1 GROUP BY file_name),
 b AS (SELECT l.file_name, l.line_no, l.line FROM l JOIN heads h ON h.file_name = l.file_name
       WHERE h.h = 'Parameter,Time,Value' AND l.line_no > 1 AND length(regexp_replace(l.line, '^[ \t]+|[ \t]+$', '', 'g')) > 0),
@@ -136,12 +136,14 @@ v AS (SELECT *,
       FROM t),
 ok AS (SELECT * FROM v WHERE nf = 3 AND pid IS NOT NULL AND epoch_ms IS NOT NULL
          AND CASE WHEN type BETWEEN 1 AND 9 THEN v_long IS NOT NULL WHEN type IN (10, 11) THEN v_double IS NOT NULL
-                  ELSE TRUE END)
+                  ELSE TRUE END)"""
+
+INGEST_SAMPLES_SQL = f"""WITH {SAMPLE_LINES_SQL}
 SELECT pid, make_timestamptz(epoch_ms * 1000) AS ts, type, v_long, v_double, v_string,
        CAST(make_timestamptz(epoch_ms * 1000) AS DATE) AS day, file_name AS source_file
 FROM ok QUALIFY row_number() OVER (PARTITION BY pid, epoch_ms ORDER BY file_name DESC, line_no DESC) = 1"""
 
-INGEST_DEFINITIONS_SQL = r"""WITH l AS (SELECT DISTINCT ON (file_name, line_no) * FROM import_lines),
+DEFINITION_LINES_SQL = r"""l AS (SELECT DISTINCT ON (file_name, line_no) * FROM import_lines),
 heads AS (SELECT file_name, max(regexp_replace(line, '[ \t]', '', 'g')) AS h FROM l WHERE line_no = 1 GROUP BY file_name),
 b AS (SELECT l.file_name, l.line_no, l.line FROM l JOIN heads h ON h.file_name = l.file_name
       WHERE h.h = 'Parameter,Type,Description,Unit,Active' AND l.line_no > 1
@@ -156,7 +158,9 @@ codes(nm, code) AS (VALUES ('UNKNOWN', 0), ('BIT', 1), ('UTINYINT', 2), ('STINYI
   ('SSMALLINT', 5), ('UMEDIUMINT', 6), ('SMEDIUMINT', 7), ('SINT', 8), ('UINT', 9), ('FLOAT', 10), ('DOUBLE', 11),
   ('STRING', 12), ('DATETIME', 13), ('JOB', 14), ('LOG', 15)),
 ok AS (SELECT p.*, c.code FROM p JOIN codes c ON c.nm = upper(p.f2)
-       WHERE p.nf = 5 AND length(p.f1) > 0 AND p.f5 IN ('0', '1')),
+       WHERE p.nf = 5 AND length(p.f1) > 0 AND p.f5 IN ('0', '1'))"""
+
+INGEST_DEFINITIONS_SQL = f"""WITH {DEFINITION_LINES_SQL},
 latest AS (SELECT f1 AS name, code AS n_type, f3 AS n_desc, CASE WHEN length(f4) > 0 THEN f4 END AS n_unit,
              f5 = '1' AS n_active FROM ok
            QUALIFY row_number() OVER (PARTITION BY f1 ORDER BY file_name DESC, line_no DESC) = 1),
@@ -177,3 +181,24 @@ SELECT pid, name, sys_elem, description, unit, type, raw_type, active, 'unchange
 UNION ALL
 SELECT (SELECT max(pid) FROM param_defs) + row_number() OVER (ORDER BY name), name, 'TM', n_desc, n_unit, n_type,
        n_type, n_active, 'new' FROM fresh"""
+
+IMPORT_FILES_SQL = f"""WITH sc AS (WITH {SAMPLE_LINES_SQL}
+    SELECT v.file_name, count(*) AS n_all, count(o.line_no) AS n_ok FROM v
+    LEFT JOIN ok o ON o.file_name = v.file_name AND o.line_no = v.line_no GROUP BY v.file_name),
+dc AS (WITH {DEFINITION_LINES_SQL}
+    SELECT p.file_name, count(*) AS n_all, count(o.line_no) AS n_ok FROM p
+    LEFT JOIN ok o ON o.file_name = p.file_name AND o.line_no = p.line_no GROUP BY p.file_name),
+counts AS (SELECT * FROM sc UNION ALL SELECT * FROM dc),
+files AS (SELECT DISTINCT file_name FROM import_lines),
+cls AS (SELECT f.file_name, r.rule, r.dir, row_number() OVER (PARTITION BY f.file_name ORDER BY r.priority) AS k
+        FROM files f LEFT JOIN import_rules r ON regexp_matches(f.file_name, r.pattern)),
+j AS (SELECT c.file_name, c.rule, c.dir, coalesce(n.n_ok, 0) AS lines_ok, coalesce(n.n_all - n.n_ok, 0) AS lines_rejected
+      FROM cls c LEFT JOIN counts n ON n.file_name = c.file_name WHERE c.k = 1)
+SELECT file_name, rule, dir,
+  CASE WHEN dir IS NULL THEN 'unclassified' WHEN lines_ok > 0 THEN 'imported' ELSE 'failed' END AS status,
+  lines_ok, lines_rejected
+FROM j"""
+
+IMPORT_SUMMARY_SQL = f"""WITH s AS ({IMPORT_FILES_SQL})
+SELECT count(*) FILTER (WHERE status = 'imported') AS imported, count(*) FILTER (WHERE status <> 'imported') AS failed,
+       count(*) AS total FROM s"""

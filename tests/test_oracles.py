@@ -34,6 +34,8 @@ CASES = [
     ("export_plan", export.export_plan, export.EXPORT_PLAN_SQL),
     ("ingest_samples", ingest.ingest_samples, ingest.INGEST_SAMPLES_SQL),
     ("ingest_definitions", ingest.ingest_definitions, ingest.INGEST_DEFINITIONS_SQL),
+    ("import_files", ingest.import_files, ingest.IMPORT_FILES_SQL),
+    ("import_summary", ingest.import_summary, ingest.IMPORT_SUMMARY_SQL),
     ("export_table", export.export_table, products.SELECT_SOURCES_SQL),
     ("scan_json_metadata", products.scan_json_metadata, products.SCAN_JSON_METADATA_SQL),
     ("export_manifest", export.export_manifest, export.EXPORT_MANIFEST_SQL),
