@@ -27,28 +27,31 @@ def pivot_wide(samples: DataFrame, catalog: DataFrame, names: Sequence[str], sta
     """Long samples to one row per timestamp and one column per named parameter.
 
     Numeric parameters hold the double slot, else the integer slot; text
-    parameters hold the text slot. A cell with several values would hold their
-    sum (numeric) or greatest value (text). The names are given, so no extra
-    job discovers pivot values, and the pivot is one hash aggregate on ``ts``
-    with conditional aggregates, combined partially before the shuffle.
+    parameters hold the text slot. Each cell holds the current sample of its
+    ``(pid, ts)`` key (latest storage time; repeats at that time are exact
+    copies), so the key reduction and the pivot share a single shuffle on
+    ``ts``: one hash aggregate with a ``max_by`` per column, combined
+    partially before the exchange. The names are given, so no extra job
+    discovers pivot values.
     """
     cat = catalog.where(F.col("name").isin(list(names)) & (F.col("sys_elem") == sys_elem)).select(
         "pid", "name", "type").collect()
     by_name = {r.name: r for r in cat}
     pids = [r.pid for r in cat]
-    cur = select_samples(samples, pids, start, end, columns=("v_long", "v_double", "v_string"))
+    sel = samples.where(F.col("pid").isin(pids) & (F.col("ts") >= F.lit(start).cast("timestamp"))
+                        & (F.col("ts") < F.lit(end).cast("timestamp")))
     num = numeric_value() if nan_as_null else numeric_value_keep_nan()
-    cur = cur.select("pid", "ts", num.alias("_num"), F.col("v_string").alias("_txt"))
+    sel = sel.select("pid", "ts", "storage_ts", num.alias("_num"), F.col("v_string").alias("_txt"))
     aggs = []
     for n in names:
         r = by_name.get(n)
         if r is None:
             aggs.append(F.lit(None).cast("double").alias(n))
-        elif r.type in TEXT_TYPES:
-            aggs.append(F.max(F.when(F.col("pid") == r.pid, F.col("_txt"))).alias(n))
-        else:
-            aggs.append(F.sum(F.when(F.col("pid") == r.pid, F.col("_num"))).alias(n))
-    return cur.groupBy("ts").agg(*aggs)
+            continue
+        mine = F.col("pid") == r.pid
+        value = F.col("_txt") if r.type in TEXT_TYPES else F.col("_num")
+        aggs.append(F.max_by(F.when(mine, value), F.when(mine, F.col("storage_ts"))).alias(n))
+    return sel.groupBy("ts").agg(*aggs)
 
 
 def bucket_start(ts: Column, width_seconds: float) -> Column:
@@ -85,13 +88,25 @@ def bucket_stats(wide: DataFrame, columns: Sequence[str], width: str | int | flo
     return wide.groupBy(bucket_start(F.col("ts"), secs).alias("interval_start")).agg(*aggs)
 
 
+def _current_by_bucket(samples: DataFrame, width_seconds: float, columns: Sequence[str]) -> DataFrame:
+    """Current samples with their bucket, reduced inside a partitioning by ``(pid, bucket)``.
+
+    The key reduction groups by ``(pid, bucket, ts)``; with the rows already
+    hash-partitioned by ``(pid, bucket)`` both that reduction and the
+    per-bucket aggregate that follows need no further shuffle.
+    """
+    b = bucket_start(F.col("ts"), width_seconds).alias("interval_start")
+    rows = samples.select("pid", "ts", b, "storage_ts", *columns).repartition("pid", "interval_start")
+    latest = F.max_by(F.struct(*[F.col(c) for c in columns]), F.col("storage_ts")).alias("_row")
+    return rows.groupBy("pid", "interval_start", "ts").agg(latest).select("pid", "interval_start", "ts", "_row.*")
+
+
 def validity_stats(samples: DataFrame, width: str = "1h") -> DataFrame:
     """Per pid and bucket: valid and invalid counts, and statistics of the valid numeric values."""
-    from astrolabe.operators.telemetry import current_samples
-    cur = current_samples(samples, ("validity", "v_long", "v_double"))
+    cur = _current_by_bucket(samples, parse_width(width), ("validity", "v_long", "v_double"))
     valid = F.col("validity") == 0
     v = F.when(valid, numeric_value())
-    return cur.groupBy("pid", bucket_start(F.col("ts"), parse_width(width)).alias("interval_start")).agg(
+    return cur.groupBy("pid", "interval_start").agg(
         F.count_if(valid).alias("valid_count"), F.count_if(~valid).alias("invalid_count"),
         F.min(v).alias("min_value"), F.max(v).alias("max_value"), F.avg(v).alias("avg_value"),
         F.stddev_pop(v).alias("std_value"))
@@ -100,17 +115,14 @@ def validity_stats(samples: DataFrame, width: str = "1h") -> DataFrame:
 def approx_bucket_quantiles(samples: DataFrame, width: str = "1h", accuracy: int = 1000) -> DataFrame:
     """Approximate median and 99th percentile of valid values per pid and bucket.
 
-    Uses mergeable quantile sketches (``percentile_approx``), so each bucket is
-    summarised partially on every executor before the shuffle. With accuracy
-    ``A`` the rank error is at most ``n / A``.
+    Uses quantile sketches (``percentile_approx``); with accuracy ``A`` the
+    rank error is at most ``n / A``.
     """
-    from astrolabe.operators.telemetry import current_samples
-    cur = current_samples(samples, ("validity", "v_long", "v_double"))
+    cur = _current_by_bucket(samples, parse_width(width), ("validity", "v_long", "v_double"))
     v = numeric_value()
-    cur = cur.where((F.col("validity") == 0) & v.isNotNull()).select("pid", "ts", v.alias("v"))
+    cur = cur.where((F.col("validity") == 0) & v.isNotNull()).select("pid", "interval_start", v.alias("v"))
     q = F.percentile_approx("v", [0.5, 0.99], accuracy)
-    return cur.groupBy("pid", bucket_start(F.col("ts"), parse_width(width)).alias("interval_start")).agg(
-        F.count("v").alias("n"), q.alias("_q")).select(
+    return cur.groupBy("pid", "interval_start").agg(F.count("v").alias("n"), q.alias("_q")).select(
         "pid", "interval_start", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p99"))
 
 
