@@ -161,12 +161,14 @@ def sample_corrections(samples: DataFrame) -> DataFrame:
     """Per pid and UTC day: keys stored, keys stored more than once, and keys whose stored values differ.
 
     Two aggregates: one per ``(pid, ts)`` key, then one per parameter-day over
-    those key summaries.
+    those key summaries; the rows are hash-partitioned by ``(pid, day)`` once,
+    which serves both.
     """
     value = F.struct("v_long", F.when(~F.isnan("v_double"), F.col("v_double")).alias("v_double"),
                      F.isnan("v_double").alias("nan"), "v_string")
-    per_key = samples.groupBy("pid", "ts").agg(F.count(F.lit(1)).alias("n"),
-                                               F.count_distinct(F.to_json(value)).alias("values"))
-    return per_key.groupBy("pid", F.to_date("ts").alias("day")).agg(
+    rows = samples.select("pid", "ts", F.to_date("ts").alias("day"), F.to_json(value).alias("_v"))
+    per_key = rows.repartition("pid", "day").groupBy("pid", "day", "ts").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("_v").alias("values"))
+    return per_key.groupBy("pid", "day").agg(
         F.count(F.lit(1)).alias("keys"), F.count_if(F.col("n") > 1).alias("repeated_keys"),
         F.count_if(F.col("values") > 1).alias("changed_keys"))
