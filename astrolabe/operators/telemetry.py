@@ -28,6 +28,20 @@ def time_filter(start=None, end=None, col: str = "ts") -> Column:
     return cond
 
 
+def day_filter(start=None, end=None, col: str = "day") -> Column:
+    """Bound on a day partition column matching a half-open time range.
+
+    Spark does not derive partition bounds from a timestamp predicate, so
+    tables partitioned by day get this extra predicate for partition pruning.
+    """
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col(col) >= F.to_date(F.lit(start).cast("timestamp")))
+    if end is not None:
+        cond = cond & (F.col(col) <= F.to_date(F.lit(end).cast("timestamp")))
+    return cond
+
+
 def current_samples(samples: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Reduce each ``(pid, ts)`` to its latest stored row.
 
@@ -37,6 +51,9 @@ def current_samples(samples: DataFrame, columns: Sequence[str] | None = None) ->
     store, so any of them is the answer.
     """
     cols = [c for c in (columns or SAMPLE_COLUMNS) if c in samples.columns and c not in ("pid", "ts")]
+    if "storage_ts" not in samples.columns:
+        # An imported samples table already holds one row per key.
+        return samples.select("pid", "ts", *cols)
     if "storage_ts" not in cols:
         cols = cols + ["storage_ts"]
     latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("storage_ts")).alias("_row")
@@ -51,6 +68,8 @@ def select_samples(samples: DataFrame, pids: Iterable[int] | None = None, start=
     ``pid_range`` may be given instead or as well.
     """
     cond = time_filter(start, end)
+    if "day" in samples.columns:
+        cond = cond & day_filter(start, end)
     if pids is not None:
         cond = cond & F.col("pid").isin(list(pids))
     if pid_range is not None:

@@ -48,3 +48,20 @@ def test_mixed_enrichment_agrees_with_single_mode_reports(spark, data_dir):
     for r in corr:
         v, st = mixed_corr[(r.product_id, r.request, r.lag)]
         assert st == r.status and ((v is None and r.value is None) or abs(v - r.value) < 1e-6)
+
+
+def test_day_partitions_are_pruned(spark, data_dir):
+    import tempfile
+
+    from astrolabe.operators import ingest as I
+    from astrolabe.operators.telemetry import select_samples
+    from astrolabe.sources.tables import read_table
+    out = tempfile.mkdtemp(prefix="days-")
+    res = I.ingest_samples(read_table(spark, data_dir, "import_lines"), read_table(spark, data_dir, "param_defs"))
+    I.write_samples(res["samples"], out)
+    stored = I.read_samples(spark, out)
+    sel = select_samples(stored, None, "2031-05-03 00:00:00", "2031-05-04 00:00:00", columns=("v_double",))
+    text = plan_text(sel)
+    assert "PartitionFilters: [isnotnull(day" in text
+    days = {r.ts.date().isoformat() for r in sel.collect()}
+    assert days <= {"2031-05-03"}
