@@ -154,3 +154,12 @@ s AS (SELECT path, doc,
              WHEN json_exists(doc, '$.Header') THEN 'Header' WHEN json_exists(doc, '$.header') THEN 'header' END AS section
       FROM j)
 SELECT path, section, CAST(json_extract(doc, '$."' || section || '"') AS VARCHAR) AS meta FROM s"""
+
+SCAN_PRODUCT_HEADERS_SQL = """WITH u AS (SELECT path, len(hdus) AS n, unnest(hdus) AS h FROM product_files WHERE hdus IS NOT NULL),
+c AS (SELECT path, n, h.hdu AS hdu, h.dims AS dims,
+        list_filter(h.cards, lambda c, i: c.key IS NOT NULL
+          AND NOT list_contains(list_transform(h.cards[i + 1:], lambda d: d.key), c.key)) AS cards
+      FROM u)
+SELECT path, hdu, dims, map_from_entries(list_transform(cards, lambda c: {'k': c.key, 'v': c.value})) AS header,
+       CAST(n AS INTEGER) AS n_hdus, CASE WHEN n > 1 THEN 1 ELSE 0 END AS data_hdu
+FROM c"""

@@ -38,6 +38,7 @@ CASES = [
     ("import_summary", ingest.import_summary, ingest.IMPORT_SUMMARY_SQL),
     ("export_table", export.export_table, products.SELECT_SOURCES_SQL),
     ("scan_json_metadata", products.scan_json_metadata, products.SCAN_JSON_METADATA_SQL),
+    ("scan_product_headers", products.scan_product_headers, products.SCAN_PRODUCT_HEADERS_SQL),
     ("export_manifest", export.export_manifest, export.EXPORT_MANIFEST_SQL),
     ("checksum_audit", products.checksum_audit, products.CHECKSUM_AUDIT_SQL),
     ("select_sources", products.select_sources, products.SELECT_SOURCES_SQL),
