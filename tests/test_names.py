@@ -65,3 +65,25 @@ def test_epoch_units(spark):
     base = dt.datetime(1970, 1, 1)
     assert got == [base + dt.timedelta(seconds=1), base + dt.timedelta(milliseconds=1500),
                    base + dt.timedelta(microseconds=7)]
+
+
+def test_header_scan_last_card_wins_and_windows(spark):
+    from astrolabe.operators.enrich import product_windows
+    from astrolabe.operators.products import scan_product_headers
+    hdus = [{"hdu": 0, "dims": [], "cards": [
+                {"key": "DATE_OBS", "value": "2031-05-02T00:00:00", "comment": None},
+                {"key": "EXPTIME", "value": "10", "comment": "s"},
+                {"key": "DATE_OBS", "value": "2031-05-03T00:00:00.5", "comment": None}]},
+            {"hdu": 1, "dims": [4, 2], "cards": [{"key": "XTENSION", "value": "IMAGE", "comment": None}]}]
+    schema = ("path string, hdus array<struct<hdu:int, dims:array<int>, "
+              "cards:array<struct<key:string, value:string, comment:string>>>>")
+    name = "/a/ABC_DEF_VIS-1_20310503T000000Z_01.fits"
+    df = spark.createDataFrame([(name, hdus)], schema)
+    rows = {r.hdu: r for r in scan_product_headers(df).collect()}
+    assert rows[0].header["DATE_OBS"] == "2031-05-03T00:00:00.5" and rows[0].n_hdus == 2 and rows[0].data_hdu == 1
+    products = product_catalog(df, keep=("hdus",))
+    reqs = spark.createDataFrame([("VIS", "r", 1, ["P"], "modified", 5, -2, "avg", None)],
+                                 "creator string, request string, ordinal int, params array<string>, "
+                                 "span_type string, begin_s long, end_s long, mode string, arg double")
+    w = product_windows(products, reqs).first()
+    assert w.lo == dt.datetime(2031, 5, 3, 0, 0, 5, 500000) and w.hi == dt.datetime(2031, 5, 3, 0, 0, 8, 500000)
