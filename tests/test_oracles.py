@@ -96,11 +96,15 @@ def test_job_matches_sql_on_odd_rows(spark, name, job, sql):
     assert_same(job(spark, odd), sql, odd)
 
 
-def test_approximate_quantiles_within_rank_error(spark, data_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_quantiles_within_rank_error(spark, folder):
     """Each reported quantile is a value of its group whose rank lies within 0.01 n + 1 of q n."""
+    import os
+
     import numpy as np
 
     from helpers import duck
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     got = analysis.approx_bucket_quantiles(spark, data_dir).toPandas()
     exact = duck(data_dir).execute("""
         WITH cur AS (SELECT * FROM tm_samples
@@ -126,3 +130,20 @@ def test_definition_merge_on_folders_with_definition_files(spark, folder):
     import os
     path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(ingest.ingest_definitions(spark, path), ingest.INGEST_DEFINITIONS_SQL, path) > 0
+
+
+def test_product_items_against_a_direct_reading(spark, data_dir):
+    """Each product's items equal the flattened record of the observation its name refers to."""
+    import pandas as pd
+
+    from astrolabe.operators.survey import flatten_document
+    got = products.product_observation_items(spark, data_dir).toPandas()
+    plan = pd.read_parquet(f"{data_dir}/survey_plan.parquet")
+    records = {int(r.obs_id): set(flatten_document(r.xml)) for r in plan.itertuples()}
+    cat = products.product_catalog(spark, data_dir).select("product_id", "obs_id").toPandas()
+    expected = set()
+    for r in cat.itertuples():
+        if r.obs_id is not None and int(r.obs_id) in records:
+            expected |= {(r.product_id, int(r.obs_id), i, v) for i, v in records[int(r.obs_id)]}
+    assert set(zip(got.product_id, got.obs_id, got.item, got.value)) == expected
+    assert len(got) == len(expected)
