@@ -52,3 +52,24 @@ def test_flow_parts_take_the_first_in_segment(spark):
     got = df.select(parts["source"].alias("s"), parts["flow"].alias("f"), parts["rest"].alias("r")).collect()
     assert (got[0].s, got[0].f, got[0].r) == ("GND_A", "evt", "sub/in/x.dat")
     assert (got[1].s, got[1].f) == (None, None)
+
+
+def test_scan_observations_against_a_direct_reading(spark, data_dir):
+    """Counts, literal texts and Ra values equal a plain ElementTree reading of every document."""
+    import xml.etree.ElementTree as ET
+
+    import pandas as pd
+
+    from astrolabe.plans import products
+    got = {r.obs_id: r for r in products.scan_observations(spark, data_dir).collect()}
+    plan = pd.read_parquet(f"{data_dir}/survey_plan.parquet")
+    assert len(got) == len(plan)
+    for r in plan.itertuples():
+        root = ET.fromstring(r.xml)
+        g = got[int(root.get("id"))]
+        assert g.obs_type == root.get("type")
+        assert g.n_pointing == len(root.findall("Pointing")) and g.n_dither == len(root.findall("Dither"))
+        assert list(g.ra) == [p.find("Ra").text for p in root.findall("Pointing")]
+        field = root.find("Field")
+        if field is not None:
+            assert g.field == (field.text or "")
