@@ -114,3 +114,59 @@ def test_focal_plane_numbers(spark, b, n, q, ext):
     quad = "EFGH"[q - 1]
     got = spark.range(1).select(IM.focal_plane_ext(F.lit(ccd), F.lit(quad)).alias("e")).first().e
     assert got == ext
+
+
+def test_assemble_frames_against_direct_placement(spark, data_dir):
+    """Frames equal a sequential placement of the same files' packets in NumPy."""
+    import numpy as np
+    import pandas as pd
+
+    from astrolabe.plans import detector
+    raw = pd.read_parquet(f"{data_dir}/raw_files.parquet")
+    frames = {}
+    for f in raw.itertuples():
+        exposure, comp = 0, None
+        for _, offset, kind, head, payload, _, _ in PK.frame_file(f.file_name, f.layout, bytes(f.content)):
+            if kind == "header":
+                exposure += 1
+                comp = (int.from_bytes(head[8:10], "big") >> 12) & 3
+            elif kind == "science" and comp == 0:
+                pos = int.from_bytes(head[8:12], "big")
+                ccd, col, row = pos >> 26, (pos >> 13) & 8191, pos & 8191
+                px = np.frombuffer(payload[: len(payload) // 2 * 2], dtype="<u2").astype(np.int64)
+                if row >= PK.FRAME_ROWS or len(px) != PK.HALF:
+                    continue
+                frame = frames.setdefault((f.file_name, exposure, ccd), np.zeros((PK.FRAME_ROWS, PK.FRAME_COLS), np.int64))
+                if col < PK.HALF:
+                    frame[row, :PK.HALF] = px
+                else:
+                    frame[row, PK.HALF:] = px[::-1]
+    got = detector.assemble_frames(spark, data_dir).collect()
+    assert len(got) == len(frames) * PK.FRAME_ROWS
+    for r in got:
+        assert list(r.pixels) == frames[(r.file_name, r.exposure, r.ccd)][r.y].tolist()
+
+
+def test_packet_accounting_against_direct_framing(spark, data_dir):
+    """Per-file counts equal a sequential reading of the same bytes."""
+    import pandas as pd
+
+    from astrolabe.plans import detector
+    raw = pd.read_parquet(f"{data_dir}/raw_files.parquet")
+    got = {r.file_name: r for r in detector.packet_accounting(spark, data_dir).collect()}
+    for f in raw.itertuples():
+        packets = PK.frame_file(f.file_name, f.layout, bytes(f.content))
+        per_header, orphans, errors = [], 0, [p for p in packets if p[2] == "error"]
+        for p in packets:
+            if p[2] == "header":
+                per_header.append(0)
+            elif p[2] == "science":
+                if per_header:
+                    per_header[-1] += 1
+                else:
+                    orphans += 1
+        g = got[f.file_name]
+        assert (g.bytes, g.n_headers, g.n_science) == (len(f.content), len(per_header), sum(per_header) + orphans)
+        assert list(g.per_header) == per_header and g.orphans == orphans
+        assert g.stop_offset == (errors[0][1] if errors else len(f.content))
+        assert g.error == (errors[0][6] if errors else None)
