@@ -170,3 +170,30 @@ def test_packet_accounting_against_direct_framing(spark, data_dir):
         assert list(g.per_header) == per_header and g.orphans == orphans
         assert g.stop_offset == (errors[0][1] if errors else len(f.content))
         assert g.error == (errors[0][6] if errors else None)
+
+
+def test_science_packets_against_direct_framing(spark, data_dir):
+    """Typed science packets equal a sequential reading: position fields, CRCs, flags and pixels."""
+    import numpy as np
+    import pandas as pd
+
+    from astrolabe.plans import detector
+    raw = pd.read_parquet(f"{data_dir}/raw_files.parquet")
+    expected = {}
+    for f in raw.itertuples():
+        comp = None
+        for _, offset, kind, head, payload, tail, _ in PK.frame_file(f.file_name, f.layout, bytes(f.content)):
+            if kind == "header":
+                comp = (int.from_bytes(head[8:10], "big") >> 12) & 3
+            elif kind == "science":
+                pos = int.from_bytes(head[8:12], "big")
+                px = (np.frombuffer(payload[: len(payload) // 2 * 2], dtype="<u2").tolist() if comp == 0 else None)
+                expected[(f.file_name, offset)] = (pos >> 26, (pos >> 13) & 8191, pos & 8191,
+                                                   int.from_bytes(head[12:14], "big"), int.from_bytes(tail[:2], "big"),
+                                                   None if comp is None else comp != 0, px)
+    got = detector.science_packets(spark, data_dir).collect()
+    assert len(got) == len(expected)
+    for r in got:
+        e = expected[(r.file_name, r.offset)]
+        assert (r.ccd, r.col, r.row, r.length, r.data_crc, r.compressed) == e[:6]
+        assert (None if r.pixels is None else list(r.pixels)) == e[6]
