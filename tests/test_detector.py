@@ -197,3 +197,38 @@ def test_science_packets_against_direct_framing(spark, data_dir):
         e = expected[(r.file_name, r.offset)]
         assert (r.ccd, r.col, r.row, r.length, r.data_crc, r.compressed) == e[:6]
         assert (None if r.pixels is None else list(r.pixels)) == e[6]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_exposure_headers_against_direct_unpacking(spark, folder):
+    """Typed header fields equal big-endian unpacking of the header bytes at each layout's offsets."""
+    import os
+
+    import pandas as pd
+
+    from astrolabe.plans import detector
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    raw = pd.read_parquet(f"{data_dir}/raw_files.parquet")
+    offsets = {"current": (126, 132, 248), "previous": (122, 128, 240), "old": (None, None, 126)}
+
+    def u(b, o, n):
+        return int.from_bytes(b[o:o + n], "big")
+
+    expected = {}
+    for f in raw.itertuples():
+        end_o, seq_o, crc_o = offsets[f.layout]
+        for _, offset, kind, head, _, _, _ in PK.frame_file(f.file_name, f.layout, bytes(f.content)):
+            if kind == "header":
+                comp = u(head, 8, 2)
+                expected[(f.file_name, offset)] = (
+                    u(head, 4, 4), comp >> 14, (comp >> 12) & 3, comp & 4095, u(head, 10, 6),
+                    [u(head, 16 + 8 * i, 8) for i in range(12)], u(head, 112, 4),
+                    None if end_o is None else u(head, end_o, 6), None if seq_o is None else u(head, seq_o, 2),
+                    u(head, crc_o, 2))
+    got = detector.exposure_headers(spark, data_dir).collect()
+    assert len(got) == len(expected)
+    for r in got:
+        e = expected[(r.file_name, r.offset)]
+        assert (r.op_id, r.comp_mode, r.comp_type, r.block_size, r.start_time) == e[:5]
+        assert [int(d) for d in r.durations] == e[5]
+        assert (r.image_size, r.end_time, r.seq_id, r.crc) == e[6:]
