@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC = "UTC"
 
@@ -47,19 +51,19 @@ def prepare(spark: SparkSession) -> None:
         ship_package(spark)
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "astrolabe",
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app: str = "astrolabe",
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session configured for the jobs in this package.
 
     Times in every table are UTC instants, so the session zone is pinned to UTC.
     Adaptive execution is on so that joins against small dimension tables become
     broadcasts only once their runtime size is known to be below the threshold,
-    and skewed shuffle partitions are split.
+    and skewed shuffle partitions are split. The number of shuffle partitions is
+    the cluster's own setting unless one is given.
     """
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -69,6 +73,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", os.environ.get("ASTROLABE_DRIVER_MEMORY", "8g"))
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -83,34 +89,49 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether driver and executors share one process, and so one disk."""
+    return re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master) is not None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and intermediate tables.
+    """Shared folder for intermediate tables and default outputs, named by ``spark.checkpoint.dir``.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir`` and must be
-    shared storage. Only when it is unset (local runs and tests) is a private
-    scratch folder created and registered.
+    In local mode a private scratch folder stands in when the setting is missing.
+    On a cluster a missing setting is an error: other machines could not read
+    what one of them writes to its own disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = tempfile.mkdtemp(prefix="astrolabe-ckpt-")
+        if not is_local(spark):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = tempfile.mkdtemp(prefix="astrolabe-scratch-")
         spark.conf.set("spark.checkpoint.dir", root)
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
-    return root
+    return root.rstrip("/")
+
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write a DataFrame to a new Parquet folder and read it back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-def materialize(df):
-    """Compute a DataFrame once and cut its lineage.
 
-    Used where one intermediate result feeds several branches of a job. The
-    rows are written to the shared checkpoint folder (``spark.checkpoint.dir``),
-    so a lost executor costs a re-read, not a recomputation of the whole
-    lineage. The rows are cached while being written so they are computed once.
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a DataFrame once and read it back from Parquet in the shared folder.
+
+    Used where one intermediate result feeds several branches of a job. A lost
+    executor costs a re-read, later reads prune columns, and the plan starts
+    anew at the stored table.
     """
-    checkpoint_root(df.sparkSession)
-    df.persist()
+    return stored(df, f"{checkpoint_root(df.sparkSession)}/tables/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Like ``materialize``, for results that are needed only inside the ``with`` block; its folder is removed."""
+    folder = f"{checkpoint_root(spark)}/scratch/{uuid.uuid4().hex}"
     try:
-        return df.checkpoint(eager=True)
+        yield lambda df: stored(df, f"{folder}/{uuid.uuid4().hex}")
     finally:
-        df.unpersist()
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
