@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from astrolabe.llm.text import text_function, with_fields
+from astrolabe.llm.text import beside, text_function, with_fields
 from astrolabe.session import materialize, scratch
 
 #: A-Z in lower case, white space as a blank.
@@ -257,8 +257,8 @@ def components(edges: DataFrame, store=materialize) -> DataFrame:
         edges.selectExpr("b AS node", "b AS component").distinct())
 
 
-def _likely(nodes: DataFrame, similarity: Fraction) -> DataFrame:
-    """Sets that may have a similar one, judged by a sample of their tokens.
+def _likely(marked: DataFrame, similarity: Fraction) -> DataFrame:
+    """Smallest keys of the sets that may have a similar one, judged by a sample of their tokens.
 
     The sample has the tokens whose hashes are multiples of ``SAMPLE``. Of a similar set's tokens at least the
     share ``similarity`` also occur elsewhere, so a set is left out if less than a quarter of its sampled tokens
@@ -267,11 +267,15 @@ def _likely(nodes: DataFrame, similarity: Fraction) -> DataFrame:
     low, high = 0.25, float(similarity)
     gap = low * log(low / high) + (1 - low) * log((1 - low) / (1 - high)) if low < high < 1 else 0
     enough = ceil(12 * log(10) / gap) if gap else 1 << 31
+    sets = marked.where("node IS NOT NULL").withColumn("k", F.size("sample"))
     token = Window.partitionBy("token")
-    judged = (nodes.where(F.size("sample") >= enough).select("node", F.size("sample").alias("k"), F.explode("sample").alias("token"))
+    judged = (sets.where(F.col("k") >= enough).groupBy("node", "k").agg(
+                  F.min("key").alias("key"), F.any_value("sample").alias("sample"))
+              .select("node", "key", "k", F.explode("sample").alias("token"))
               .withColumn("n", F.count("*").over(token)).where("n > 1")
-              .groupBy("node", "k").count().where(F.col("count") >= low * F.col("k")))
-    return judged.select("node").unionByName(nodes.where(F.size("sample") < enough).select("node"))
+              .groupBy("node", "key", "k").count().where(F.col("count") >= low * F.col("k")))
+    small = sets.where(F.col("k") < enough).groupBy("node").agg(F.min("key").alias("key"))
+    return judged.select("key").unionByName(small.select("key")).distinct()
 
 
 def _candidates(sets: DataFrame, similarity: Fraction) -> DataFrame:
@@ -313,27 +317,26 @@ def _tie(members: DataFrame, similarity: Fraction) -> DataFrame:
     return members.groupBy("task").applyInArrow(join, "a long, b long")
 
 
-def _similar(members: DataFrame, similarity: Fraction, block_tokens: int, store) -> DataFrame:
+def _similar(sets: DataFrame, groups: DataFrame, similarity: Fraction, block_tokens: int, store) -> DataFrame:
     """(a, b): a set of connections that has the components of all pairs that are similar enough.
 
-    ``members`` has group, node and tokens. Small groups share tasks. A group of more
+    ``sets`` has node, n and tokens, ``groups`` the group of each node. Small groups share tasks. A group of more
     than ``block_tokens`` is cut into blocks: each is joined by itself, then one set of each
     component found, and at last every set outside its group's main component with
     the sets of all blocks, where a missing connection must have one end.
     """
-    sized = members.withColumn("n", F.size("tokens"))
-    groups = sized.groupBy("group").agg(F.sum("n").alias("total"))
-    total = groups.agg(F.sum("total")).first()[0] or 0
-    tasks = total // block_tokens + 1
-    cut = (members.join(groups, "group")
-           .withColumn("blocks", F.ceil(F.col("total") / block_tokens))
-           .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-           .withColumn("task", F.when(F.col("blocks") > 1, F.struct("group", "block")).otherwise(
-               F.struct(F.pmod(F.xxhash64("group"), F.lit(tasks)).alias("group"), F.lit(-1).cast("long").alias("block")))))
+    totals = store(sets.select("node", "n").join(groups, "node").groupBy("group").agg(F.sum("n").alias("total")))
+    tasks = (totals.agg(F.sum("total")).first()[0] or 0) // block_tokens + 1
+    places = (groups.join(totals, "group")
+              .withColumn("blocks", F.ceil(F.col("total") / block_tokens))
+              .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+              .withColumn("task", F.when(F.col("blocks") > 1, F.struct("group", "block")).otherwise(F.struct(
+                  F.pmod(F.xxhash64("group"), F.lit(tasks)).alias("group"), F.lit(-1).cast("long").alias("block")))))
+    cut = sets.join(beside(store(places)), "node")
     columns = ["task", F.col("group").alias("pool"), "node", F.col("node").alias("label"), "tokens"]
     found = store(_tie(cut.select(*columns), similarity))
     large = cut.where("blocks > 1")
-    if groups.where(F.col("total") > block_tokens).isEmpty():
+    if totals.where(F.col("total") > block_tokens).isEmpty():
         return found
 
     def labelled(links: DataFrame) -> DataFrame:
@@ -381,22 +384,23 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: str = "0.8", key
 
     def whole(raw: bytes | None) -> tuple:
         tokens = shingle_set(raw, size)
-        return set_hash(tokens), tokens.view(np.int64)
+        return set_hash(tokens), len(tokens), tokens.view(np.int64)
 
     plain = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     with scratch(docs.sparkSession) as store:
         marked = store(with_fields(plain, text_function(
             fingerprint, "n_shingles long, node long, sample array<long>", F.col("text"))).drop("text"))
-        nodes = store(marked.where("node IS NOT NULL").groupBy("node").agg(
-            F.min("key").alias("key"), F.any_value("sample").alias("sample")))
-        likely = nodes.join(_likely(nodes, least), "node", "left_semi").select("key").distinct()
+        likely = beside(store(_likely(marked, least)))
         texts = plain.join(likely, plain["key"].eqNullSafe(likely["key"]), "left_semi")
-        sets = store(with_fields(texts, text_function(whole, "node long, tokens array<long>", F.col("text")))
-                     .select("node", "tokens").where("node IS NOT NULL").dropDuplicates(["node"]))
+        sets = with_fields(texts, text_function(whole, "node long, n long, tokens array<long>", F.col("text"))).select(
+            "node", "n", "tokens").where("node IS NOT NULL")
+        if not marked.groupBy("key").count().where("count > 1").isEmpty():
+            sets = sets.dropDuplicates(["node"])
+        sets = store(sets)
         groups = components(_candidates(sets, least), store).withColumnRenamed("component", "group")
-        joined = components(_similar(store(sets.join(groups, "node")), least, block_tokens, store), store)
-        named = nodes.select("node", "key").join(joined, "node", "left").withColumn(
-            "component", F.coalesce("component", "node"))
+        joined = components(_similar(sets, groups, least, block_tokens, store), store)
+        named = marked.where("node IS NOT NULL").groupBy("node").agg(F.min("key").alias("key")).join(
+            joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
         first = named.groupBy("component").agg(F.min("key").alias("component_id"))
         named = named.join(first, "component").select("node", "component_id")
         return materialize(marked.select("key", "n_shingles", "node").join(named, "node", "left").select(
@@ -410,4 +414,4 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", **options) -> DataFra
     """
     groups = near_duplicates(docs, key=key, **options)
     drop = groups.where(~F.col(key).eqNullSafe(F.col("component_id"))).select(key).distinct()
-    return docs.join(drop, key, "left_anti").select(*docs.columns)
+    return docs.join(beside(drop), key, "left_anti").select(*docs.columns)

@@ -13,6 +13,7 @@ from math import log, pi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from astrolabe.llm.text import beside
 from astrolabe.session import materialize
 
 BLANK = r"[\x20\x09-\x0D]"
@@ -153,4 +154,4 @@ def judge_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", strat
 def keep_good(docs: DataFrame, labels: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """The documents that are kept, with all of their columns."""
     poor = judge_quality(docs, labels, key, **options).where("NOT kept").select(key).distinct()
-    return docs.join(poor, key, "left_anti").select(*docs.columns)
+    return docs.join(beside(poor), key, "left_anti").select(*docs.columns)

@@ -53,3 +53,17 @@ def with_fields(docs: DataFrame, made: Column) -> DataFrame:
     new = wide.schema["_made"].dataType.names
     old = [c for c in docs.columns if c not in new]
     return wide.select(*(F.col("_row")[c].alias(c) for c in old), *(F.col("_made")[c].alias(c) for c in new))
+
+
+#: Rows of a table of keys that every executor can hold.
+BROADCAST_ROWS = 1_000_000
+
+
+def beside(keys: DataFrame) -> DataFrame:
+    """A narrow, cheaply computed table as one side of a join with wide rows.
+
+    Up to ``BROADCAST_ROWS`` rows it is broadcast, so that the wide rows stay where they are; beyond that
+    both sides are merged.
+    """
+    few = keys.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    return F.broadcast(keys) if few else keys.hint("merge")
