@@ -33,7 +33,7 @@ from astrolabe.session import materialize, scratch
 #: A-Z in lower case, white space as a blank.
 FOLDED = bytes(b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256))
 #: Tokens of sets that are joined in one task; larger groups are cut into blocks.
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 1_000_000
 #: One in so many tokens takes part in the first look for similar sets.
 SAMPLE = 8
 #: Bytes hashed at a time.
@@ -279,7 +279,11 @@ def _likely(marked: DataFrame, similarity: Fraction) -> DataFrame:
 
 
 def _candidates(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """(a, b): sets that may be similar, tied through the smallest set with the same part."""
+    """(a, b): sets that may be similar, tied through the smallest set with the same part.
+
+    Of a set's parts that occur elsewhere, all but ``need - 1`` are followed, the rarest first: similar sets
+    still have one of them in common, and parts that very many sets share tie few of them.
+    """
     def run(tokens: pa.Array) -> pa.Array:
         return pa.array([signatures(t.values.to_numpy().view(np.uint64), similarity) for t in tokens],
                         pa.list_(pa.struct([("need", pa.int32()), ("parts", pa.list_(pa.int64()))])))
@@ -289,8 +293,9 @@ def _candidates(sets: DataFrame, similarity: Fraction) -> DataFrame:
     shared = (sets.select("node", F.explode(signed).alias("s"))
               .select("node", F.col("s.need").alias("need"), F.explode("s.parts").alias("part"))
               .withColumn("n", F.count("*").over(part)).where("n > 1")
-              .groupBy("node", "need").agg(F.collect_list("part").alias("parts")).where("size(parts) >= need"))
-    return (shared.select("node", F.explode("parts").alias("part"))
+              .groupBy("node", "need").agg(F.sort_array(F.collect_list(F.struct("n", "part"))).alias("parts"))
+              .where("size(parts) >= need"))
+    return (shared.select("node", F.explode(F.expr("slice(parts, 1, size(parts) - need + 1).part")).alias("part"))
             .select(F.col("node").alias("a"), F.min("node").over(part).alias("b")).where("a <> b").distinct())
 
 
