@@ -17,6 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from astrolabe.llm.text import limit_batches, with_fields
 from astrolabe.llm.tokens import LONGEST, REMEMBERED, Vocabulary, byte_characters, merge
 
 #: Contractions, words, single digits and runs of other marks; white space is dropped.
@@ -100,30 +101,18 @@ def _codec(file: Broadcast) -> Codec:
 
 
 def _shared(spark: SparkSession, tokenizer: str) -> Broadcast:
+    limit_batches()
     with open(tokenizer, "rb") as f:
         return spark.sparkContext.broadcast(f.read())
 
 
-def encoded(spark: SparkSession, text: Column, tokenizer: str) -> Column:
-    """Token ids (array of int) of a text column. Missing and empty texts have none."""
-    file = _shared(spark, tokenizer)
-
-    def run(texts: pa.Array) -> pa.Array:
-        codec = _codec(file)
-        made = [codec.encode(t) if t else b"" for t in texts.to_pylist()]
-        ends = np.cumsum([0, *(len(m) // 4 for m in made)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(made), "<i4")))
-
-    return F.arrow_udf(run, "array<int>").asNondeterministic()(text)
-
-
 def decoded(spark: SparkSession, ids: Column, tokenizer: str) -> Column:
-    """Text of token ids: the tokens with their word ends, parted by blanks. Missing ids give a missing text."""
+    """Text of a column of token ids: the tokens with their word ends, parted by blanks. Missing ids give none."""
     file = _shared(spark, tokenizer)
 
     def run(rows: pa.Array) -> pa.Array:
         codec = _codec(file)
-        return pa.array([None if not r.is_valid else codec.decode(r.values.to_pylist()) for r in rows], pa.string())
+        return pa.array([None if r is None else codec.decode(r) for r in rows.to_pylist()], pa.string())
 
     return F.arrow_udf(run, "string").asNondeterministic()(ids)
 
@@ -134,6 +123,14 @@ def encode_documents(docs: DataFrame, tokenizer: str, text: str = "text") -> Dat
     Whole texts are encoded. Missing and empty texts have no ids and decode to an empty text. Columns of
     ``docs`` that have these names are replaced.
     """
-    spark = docs.sparkSession
-    return docs.withColumn("ids", encoded(spark, F.col(text), tokenizer)).withColumn(
-        "decoded", decoded(spark, F.col("ids"), tokenizer))
+    file = _shared(docs.sparkSession, tokenizer)
+
+    def run(texts: pa.Array) -> pa.Array:
+        codec = _codec(file)
+        made = [np.frombuffer(codec.encode(t) if t else b"", "<i4") for t in texts.to_pylist()]
+        ends = np.cumsum([0, *map(len, made)]).astype(np.int32)
+        ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *made])))
+        return pa.StructArray.from_arrays(
+            [ids, pa.array([codec.decode(m.tolist()) for m in made], pa.string())], ["ids", "decoded"])
+
+    return with_fields(docs, F.arrow_udf(run, "ids array<int>, decoded string").asNondeterministic()(text))

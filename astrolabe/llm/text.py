@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -16,18 +16,28 @@ PLAIN_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57
 #: The words of ``plain_words`` in an original text.
 PLAIN_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def plain_words(text: bytes | None) -> list[bytes]:
     """Lower-cased words of a UTF-8 text; punctuation and blanks part them. A missing text has none."""
     return text.translate(PLAIN_BYTES).split() if text else []
 
 
+def limit_batches() -> None:
+    """Hand texts to Python in batches of some megabytes, as a thousand of them can be long."""
+    conf = SparkSession.active().conf
+    if int(conf.get(BATCH_ROWS)) > 1000:
+        conf.set(BATCH_ROWS, "1000")
+
+
 def text_function(row: Callable[..., tuple], schema: str, text: Column, *more: Column) -> Column:
     """A struct column made by ``row`` from each text's UTF-8 bytes (None if missing) and further columns.
 
     Only these columns travel to Python, in Arrow batches. The column counts as
     nondeterministic so that Spark evaluates it once however often it is used.
     """
+    limit_batches()
     fields = StructType.fromDDL(schema).fields
     types = [to_arrow_type(f.dataType) for f in fields]
 

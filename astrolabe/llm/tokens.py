@@ -22,7 +22,7 @@ from astrolabe.llm.text import text_function, with_fields
 PIECES = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Pieces whose counts a worker remembers, and their greatest length.
-REMEMBERED, LONGEST = 400_000, 64
+REMEMBERED, LONGEST = 150_000, 64
 
 
 def byte_characters() -> list[str]:

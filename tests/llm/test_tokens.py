@@ -37,7 +37,9 @@ def test_counts_equal_the_library(texts, tokenizers_dir):
 def test_ids_and_decoded_text_equal_the_library(texts, tokenizers_dir):
     file = os.path.join(tokenizers_dir, "word_bpe_49k.json")
     library, rows = Tokenizer.from_file(file), mixed()
-    got = {r.doc_id: r for r in encoding.encode_documents(texts(enumerate(rows)), file).collect()}
+    made = encoding.encode_documents(texts(enumerate(rows)), file)
+    assert made.withColumn("again", encoding.decoded(made.sparkSession, made["ids"], file)).where("again <> decoded").count() == 0
+    got = {r.doc_id: r for r in made.collect()}
     for i, text in enumerate(rows):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert got[i].ids == ids, repr(text)
