@@ -25,8 +25,9 @@ def _out(spark: SparkSession, out_root: str | None) -> str:
 
 def stream_arrivals(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     out = _out(spark, out_root)
-    S.stream_arrivals(S.table_stream(spark, root, "file_arrivals"), f"{out}/arrivals", f"{out}/_ckpt_arrivals")
-    return spark.read.parquet(f"{out}/arrivals")
+    S.stream_arrivals(S.table_stream(spark, root, "file_arrivals"), out, f"{out}/_ckpt_arrivals")
+    return S.read_batches(spark, f"{out}/arrivals", "path string, modified timestamp, name string, source string, "
+                                                    "flow string, length bigint").drop("batch_id")
 
 
 def _controller(spark, root, out_root):
@@ -38,13 +39,14 @@ def _controller(spark, root, out_root):
 
 def stream_route(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     out = _controller(spark, root, out_root)
-    d = S.read_batches(spark, f"{out}/deliveries")
-    return d.select("path", "modified", "source", "flow", "target", "delivered_path", "length")
+    return S.read_batches(spark, f"{out}/deliveries", "path string, modified timestamp, source string, flow string, "
+                                                      "target string, delivered_path string, length bigint").drop("batch_id")
 
 
 def stream_archive(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     out = _controller(spark, root, out_root)
-    return S.read_batches(spark, f"{out}/archive").select("path", "modified", "length", "md5", "content")
+    return S.read_batches(spark, f"{out}/archive", "path string, modified timestamp, length bigint, md5 string, "
+                                                   "content binary").drop("batch_id")
 
 
 def size_kb(df: DataFrame) -> DataFrame:
@@ -62,15 +64,16 @@ FLOW_STEPS = {
 def stream_hooks(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     out = _out(spark, out_root)
     S.stream_hooks(S.table_stream(spark, root, "file_arrivals"), FLOW_STEPS, {"size_kb": "double"},
-                   f"{out}/hooked", f"{out}/_ckpt_hooks")
-    return spark.read.parquet(f"{out}/hooked").select("path", "modified", "flow", "length", "size_kb")
+                   out, f"{out}/_ckpt_hooks")
+    return S.read_batches(spark, f"{out}/hooked", "path string, modified timestamp, flow string, length bigint, "
+                                                  "size_kb double").drop("batch_id")
 
 
 def stream_ingest(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     out = _out(spark, out_root)
     S.stream_ingest(S.table_stream(spark, root, "import_lines"), read_table(spark, root, "param_defs"),
                     out, f"{out}/_ckpt_ingest")
-    return spark.read.parquet(f"{out}/samples").select(
+    return S.ingested_samples(spark, out).select(
         "pid", "ts", "type", "v_long", "v_double", "v_string", "day", "source_file")
 
 
@@ -87,7 +90,9 @@ def stream_enrich(spark: SparkSession, root: str, out_root: str | None = None) -
 
     S.stream_enrich(S.table_stream(spark, root, "product_files"), enrich_batch, f"{out}/enriched",
                     f"{out}/_ckpt_enrich")
-    return S.latest_batch_rows(spark, f"{out}/enriched", "product_id").select(*E.RESULT_SCHEMA)
+    schema = ("product_id string, request string, ordinal int, mode string, item string, lag int, ts timestamp, "
+              "value double, text string, status string")
+    return S.latest_enrichment(spark, f"{out}/enriched", schema).select(*E.RESULT_SCHEMA)
 
 
 # ---------------------------------------------------------------------------

@@ -1,15 +1,13 @@
 """Structured Streaming jobs over arriving files and lines.
 
 Sources are Parquet listings read as streams; every job keeps its progress
-in a checkpoint folder, so a restart continues where it stopped. Writes that
-are not plain appends go through ``foreachBatch`` and are idempotent by batch
-id: a batch that is replayed after a failure overwrites its own output
-instead of adding to it.
+in a checkpoint folder, so a restart continues where it stopped. Each
+micro-batch writes folders of its own, named by batch id: a batch that is
+replayed after a failure overwrites what it wrote and touches nothing else.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,30 +15,23 @@ from pyspark.sql import functions as F
 
 from astrolabe.operators.files import flow_parts, kept_arrivals
 
-log = logging.getLogger(__name__)
 
-# Arrivals whose modification time is this much older than the newest one seen may be
-# repeated listings that were already handled; this bounds the deduplication state.
-DEFAULT_DELAY = "7 days"
+def _file_status(spark: SparkSession, path: str):
+    """What the path's file system knows of it; None if nothing is there."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p) if fs.exists(p) else None
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream of the rows of one Parquet table in a folder (files named ``<name>.parquet`` or under it)."""
+    """Stream of the rows of one Parquet table: a folder of part files, to which files may be added, or one file."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
-
-
-def arrivals(listing: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Kept arrivals of a listing stream: distinct ``(path, modified)``, no folders or control files.
-
-    Deduplication state is bounded by a watermark on ``modified``.
-    """
-    kept = kept_arrivals(listing)
-    return kept.withWatermark("modified", delay).dropDuplicates(["path", "modified"])
+    if _file_status(spark, path).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def run_available(query_builder, checkpoint: str):
@@ -52,16 +43,60 @@ def run_available(query_builder, checkpoint: str):
     return q
 
 
-def stream_arrivals(listing: DataFrame, sink: str, checkpoint: str, delay: str = DEFAULT_DELAY) -> None:
-    """Append kept arrivals to a Parquet sink (exactly once through the sink's own log)."""
-    out = arrivals(listing, delay).select("path", "modified", "name", "source", "flow", "length")
-    run_available(out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
-
-
 def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
+def read_batches(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows of all batch folders under ``root``, or of those before a batch, with their ``batch_id``."""
+    schema = f"{schema}, batch_id long"
+    if _file_status(spark, root) is None:
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).option("basePath", root).parquet(root)
+    return df if before is None else df.where(F.col("batch_id") < before)
+
+
+def on_new_arrivals(listing: DataFrame, out_root: str, checkpoint: str,
+                    handle: Callable[[DataFrame, int], None]) -> None:
+    """Call ``handle`` with each micro-batch's kept arrivals that no earlier batch had.
+
+    An arrival is a distinct ``(path, modified)``, however late it is listed. ``newest`` tells whether no
+    later version of its path is known. The arrivals handled are logged by day, and only the days from the
+    batch's first one on are read again.
+    """
+    spark, log = listing.sparkSession, f"{out_root}/handled"
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        kept = kept_arrivals(batch).dropDuplicates(["path", "modified"]).withColumn("day", F.to_date("modified")).persist()
+        try:
+            first = kept.agg(F.min("day")).first()[0]
+            if first is None:
+                return
+            seen = read_batches(spark, log, "path string, modified timestamp, day date", batch_id).where(F.col("day") >= first)
+            latest = seen.select("path", "modified").unionByName(kept.select("path", "modified")).groupBy("path").agg(
+                F.max("modified").alias("_latest"))
+            fresh = (kept.join(seen.select("path", "modified"), ["path", "modified"], "left_anti").join(latest, "path")
+                     .withColumn("newest", F.col("modified") == F.col("_latest")).drop("_latest", "day").persist())
+            try:
+                handle(fresh, batch_id)
+            finally:
+                fresh.unpersist()
+            kept.select("path", "modified", "day").write.mode("overwrite").partitionBy("day").parquet(_batch_path(log, batch_id))
+        finally:
+            kept.unpersist()
+
+    run_available(listing.writeStream.foreachBatch(run), checkpoint)
+
+
+def stream_arrivals(listing: DataFrame, out_root: str, checkpoint: str) -> None:
+    """Write the new arrivals of each batch to ``arrivals``."""
+    def handle(fresh: DataFrame, batch_id: int) -> None:
+        fresh.select("path", "modified", "name", "source", "flow", "length").write.mode("overwrite").parquet(
+            _batch_path(f"{out_root}/arrivals", batch_id))
+
+    on_new_arrivals(listing, out_root, checkpoint, handle)
+
+
 def route(arrived: DataFrame, routes: DataFrame) -> DataFrame:
     """Deliveries: each arrival to every target of its flow and source."""
     r = routes.select("flow", "source", "target").dropDuplicates(["flow", "source", "target"])
@@ -70,36 +105,25 @@ def route(arrived: DataFrame, routes: DataFrame) -> DataFrame:
     delivered = F.concat(F.lit("/flows/"), F.regexp_replace("target", "_", "/"), F.lit("/out/"), F.col("flow"),
                          F.lit("/"), F.col("_rest"))
     cols = ["path", "modified", "source", "flow", "target", delivered.alias("delivered_path"), "length"]
-    if "content" in arrived.columns:
-        cols.append("content")
+    cols += [c for c in ("content", "newest") if c in arrived.columns]
     return j.select(*cols)
 
 
-def run_flow_controller(listing: DataFrame, routes: DataFrame, out_root: str, checkpoint: str,
-                        delay: str = DEFAULT_DELAY) -> None:
-    """Archive every kept arrival, then route it to its flow's targets.
+def run_flow_controller(listing: DataFrame, routes: DataFrame, out_root: str, checkpoint: str) -> None:
+    """Archive every new arrival, then route it to its flow's targets.
 
-    Per micro-batch: the archive copy (content and MD5) is written first, then
-    the deliveries, which carry a copy of the content partitioned by target
-    and flow. Both writes overwrite their batch's folder, so a replayed batch
-    never duplicates rows.
+    The archive copy (content and MD5) of a batch is written first, then its deliveries, and last the
+    files at their delivered paths, where the newest version of a path stays.
     """
-    static_routes = routes
+    def handle(fresh: DataFrame, batch_id: int) -> None:
+        fresh.select("path", "modified", "length", F.md5("content").alias("md5"), "content").write.mode(
+            "overwrite").parquet(_batch_path(f"{out_root}/archive", batch_id))
+        deliveries = route(fresh, routes)
+        deliveries.drop("newest").write.mode("overwrite").partitionBy("target", "flow").parquet(
+            _batch_path(f"{out_root}/deliveries", batch_id))
+        copy_files(deliveries.where("newest"), f"{out_root}/files")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            archive = batch.select("path", "modified", "length", F.md5("content").alias("md5"), "content")
-            archive.write.mode("overwrite").parquet(_batch_path(f"{out_root}/archive", batch_id))
-            deliveries = route(batch, static_routes)
-            (deliveries.write.mode("overwrite").partitionBy("target", "flow")
-             .parquet(_batch_path(f"{out_root}/deliveries", batch_id)))
-            copy_files(deliveries, f"{out_root}/files")
-        finally:
-            batch.unpersist()
-
-    arrived = arrivals(listing, delay)
-    run_available(arrived.writeStream.foreachBatch(handle), checkpoint)
+    on_new_arrivals(listing, out_root, checkpoint, handle)
 
 
 def copy_files(deliveries: DataFrame, files_root: str) -> int:
@@ -124,15 +148,6 @@ def copy_files(deliveries: DataFrame, files_root: str) -> int:
     return sum(r.n for r in rows.mapInPandas(run, "n long").collect())
 
 
-def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
-    """Union of all batch folders written under ``root`` (without the batch id column)."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    df = reader.option("basePath", root).parquet(root)
-    return df.drop("batch_id")
-
-
 FlowStep = Callable[[DataFrame], DataFrame]
 
 
@@ -161,84 +176,80 @@ def apply_flow_steps(arrived: DataFrame, steps: dict[str, Sequence[FlowStep]], e
     return out
 
 
-def stream_hooks(listing: DataFrame, steps: dict[str, Sequence[FlowStep]], extra: dict[str, str], sink: str,
-                 checkpoint: str, delay: str = DEFAULT_DELAY) -> None:
-    """Apply per-flow user steps to each arrival and append the results to a sink."""
-    out = apply_flow_steps(arrivals(listing, delay), steps, extra)
-    run_available(out.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+def stream_hooks(listing: DataFrame, steps: dict[str, Sequence[FlowStep]], extra: dict[str, str], out_root: str,
+                 checkpoint: str) -> None:
+    """Apply per-flow user steps to the new arrivals of each batch and write the results to ``hooked``."""
+    def handle(fresh: DataFrame, batch_id: int) -> None:
+        apply_flow_steps(fresh.drop("newest", "content"), steps, extra).write.mode("overwrite").parquet(
+            _batch_path(f"{out_root}/hooked", batch_id))
+
+    on_new_arrivals(listing, out_root, checkpoint, handle)
+
+
+LINES = "file_name string, line_no int, line string"
+SAMPLES = ("pid bigint, ts timestamp, type int, v_long bigint, v_double double, v_string string, file_name string, "
+           "line_no int, day date")
 
 
 def stream_ingest(lines: DataFrame, catalog: DataFrame, out_root: str, checkpoint: str) -> None:
     """Ingest sample lines as they arrive, with the batch import's rules.
 
-    Per micro-batch: lines of files whose kind is not yet known wait in a
-    pending table; known sample lines are validated, rejects are written to
-    the batch's folder, and accepted samples are merged into the day
-    partitions they touch (latest file, then line, wins). The merge rewrites
-    only the touched days and is idempotent, so a replayed batch changes
-    nothing.
+    Lines of files whose kind is not yet known wait: each batch stores all lines that wait after it, and the
+    next one starts from them. Accepted samples are appended by day, rejects beside them; ``ingested_samples``
+    reduces repeated keys when it reads. No batch changes what another one wrote.
     """
     from astrolabe.operators import ingest as I
 
     spark = lines.sparkSession
-    kinds_root, pending_root = f"{out_root}/kinds", f"{out_root}/pending"
-    samples_root, rejects_root = f"{out_root}/samples", f"{out_root}/rejects"
-    line_schema = "file_name string, line_no int, line string"
-
-    def existing(path: str, schema: str) -> DataFrame:
-        try:
-            return spark.read.schema(schema).parquet(path)
-        except Exception:
-            return spark.createDataFrame([], schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pending = existing(f"{pending_root}/current", line_schema)
-        all_lines = I.distinct_lines(batch.select("file_name", "line_no", "line").unionByName(pending)).persist()
+        earlier = read_batches(spark, f"{out_root}/pending", LINES, batch_id)
+        last = earlier.agg(F.max("batch_id")).first()[0]
+        waited = earlier.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+        all_lines = I.distinct_lines(batch.select("file_name", "line_no", "line").unionByName(waited)).persist()
         try:
-            kinds = I.file_kinds(all_lines)
-            kinds.write.mode("overwrite").parquet(_batch_path(kinds_root, batch_id))
-            known = existing(kinds_root, "file_name string, kind string").dropDuplicates(["file_name"])
-            waiting = all_lines.join(known, "file_name", "left_anti")
-            waiting.write.mode("overwrite").parquet(f"{pending_root}/next")
-            body = I.body_lines(all_lines, known, "samples")
-            parsed = I.parse_samples(body, catalog).persist()
+            I.file_kinds(all_lines).write.mode("overwrite").parquet(_batch_path(f"{out_root}/kinds", batch_id))
+            known = read_batches(spark, f"{out_root}/kinds", "file_name string, kind string", batch_id + 1).select(
+                "file_name", "kind").dropDuplicates(["file_name"])
+            waiting = all_lines.join(known, "file_name", "left_anti").select("file_name", "line_no", "line")
+            # a row without a line marks a batch after which none waits
+            waiting.unionByName(spark.createDataFrame([(None, None, None)], LINES)).write.mode("overwrite").parquet(
+                _batch_path(f"{out_root}/pending", batch_id))
+            parsed = I.parse_samples(I.body_lines(all_lines, known, "samples"), catalog).persist()
             parsed.where(F.col("reason").isNotNull()).select(*I.REJECT_COLUMNS).write.mode("overwrite").parquet(
-                _batch_path(rejects_root, batch_id))
-            good = parsed.where(F.col("reason").isNull()).select(
-                "pid", "ts", "type", "v_long", "v_double", "v_string", F.to_date("ts").alias("day"),
-                F.col("file_name").alias("source_file"), "line_no")
-            days = [r.day for r in good.select("day").distinct().collect()]
-            if days:
-                old = existing(samples_root, "pid bigint, ts timestamp, type int, v_long bigint, v_double double, "
-                                             "v_string string, source_file string, line_no int, day date")
-                old = old.where(F.col("day").isin(days))
-                merged = I.latest_per_key(
-                    good.unionByName(old.select(*good.columns)).withColumnRenamed("source_file", "file_name"),
-                    ["pid", "ts"]).withColumnRenamed("file_name", "source_file")
-                from astrolabe.session import materialize
-                merged = materialize(merged)
-                (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("day").parquet(samples_root))
+                _batch_path(f"{out_root}/rejects", batch_id))
+            parsed.where(F.col("reason").isNull()).select(
+                "pid", "ts", "type", "v_long", "v_double", "v_string", "file_name", "line_no", F.to_date("ts").alias("day")
+            ).write.mode("overwrite").partitionBy("day").parquet(_batch_path(f"{out_root}/samples", batch_id))
             parsed.unpersist()
-            fresh = spark.read.parquet(f"{pending_root}/next")
-            fresh.write.mode("overwrite").parquet(f"{pending_root}/current")
         finally:
             all_lines.unpersist()
 
-    run_available(lines.writeStream.foreachBatch(handle), checkpoint)
+    run_available(lines.where(F.col("file_name").isNotNull()).writeStream.foreachBatch(handle), checkpoint)
+
+
+def ingested_samples(spark: SparkSession, out_root: str) -> DataFrame:
+    """The samples of all batches, one for each ``(pid, ts)``: that of the last file and line."""
+    from astrolabe.operators import ingest as I
+
+    rows = read_batches(spark, f"{out_root}/samples", SAMPLES).drop("batch_id")
+    return I.latest_per_key(rows, ["pid", "ts"]).withColumnRenamed("file_name", "source_file")
 
 
 def stream_enrich(listing: DataFrame, enrich_batch: Callable[[DataFrame], DataFrame], out_root: str,
                   checkpoint: str) -> None:
-    """Enrich products as their listings arrive; each batch's rows overwrite that batch's folder."""
+    """Enrich products as their listings arrive; each batch also logs the products it had."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        enrich_batch(batch).write.mode("overwrite").parquet(_batch_path(out_root, batch_id))
+        enrich_batch(batch).write.mode("overwrite").parquet(_batch_path(f"{out_root}/rows", batch_id))
+        batch.select(F.col("path").alias("product_id")).distinct().write.mode("overwrite").parquet(
+            _batch_path(f"{out_root}/products", batch_id))
 
     run_available(listing.writeStream.foreachBatch(handle), checkpoint)
 
 
-def latest_batch_rows(spark: SparkSession, root: str, key: str) -> DataFrame:
-    """Rows of each key from the latest batch that wrote it (a product listed again replaces its rows)."""
-    df = spark.read.option("basePath", root).parquet(root)
-    last = df.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
-    return df.join(last, [key, "batch_id"], "left_semi").drop("batch_id")
+def latest_enrichment(spark: SparkSession, out_root: str, schema: str) -> DataFrame:
+    """Each product's rows of the last batch that had it; a product listed again replaces its rows."""
+    last = read_batches(spark, f"{out_root}/products", "product_id string").groupBy("product_id").agg(
+        F.max("batch_id").alias("batch_id"))
+    rows = read_batches(spark, f"{out_root}/rows", schema)
+    return rows.join(last, ["product_id", "batch_id"], "left_semi").drop("batch_id")
