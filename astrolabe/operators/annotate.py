@@ -49,8 +49,8 @@ def _write(out_dir: str):
                 try:
                     af.fh.write(fits.header_block(cards))
                     if items:
-                        wi = max(1, max(len(i["item"]) for i in items))
-                        wv = max(1, max(len(i["value"] or "") for i in items))
+                        wi = max(1, max(len(i["item"].encode()) for i in items))
+                        wv = max(1, max(len((i["value"] or "").encode()) for i in items))
                         tab = fits.TableHDU(af.fh, [("ITEM", f"{wi}A"), ("VALUE", f"{wv}A")],
                                             [fits.card("EXTNAME", "OBSERVATION")])
                         tab.write({"ITEM": [i["item"] for i in items], "VALUE": [i["value"] for i in items]})

@@ -138,10 +138,9 @@ def pixel_histogram(rows: DataFrame) -> DataFrame:
 def image_cutouts(rows: DataFrame, boxes: DataFrame) -> DataFrame:
     """Cut 0-based, half-open boxes ``[y0, y1) x [x0, x1)`` from image lines, clipped to the image."""
     j = rows.join(boxes, ["image_id", "ext"]).where((F.col("y") >= F.col("y0")) & (F.col("y") < F.col("y1")))
-    n = F.least(F.col("x1"), F.size("pixels")) - F.col("x0")
-    cut = j.where((n > 0) & (F.col("x0") >= 0)).select("image_id", "ext", "y",
-                                                      F.slice("pixels", F.col("x0") + 1, n).alias("pixels"))
-    return cut
+    x0 = F.greatest(F.col("x0"), F.lit(0))
+    n = F.least(F.col("x1"), F.size("pixels")) - x0
+    return j.where(n > 0).select("image_id", "ext", "y", F.slice("pixels", (x0 + 1).cast("int"), n.cast("int")).alias("pixels"))
 
 
 def trim_scan_regions(rows: DataFrame, prescan: int = DETECTOR_PRESCAN, overscan: int = DETECTOR_OVERSCAN,

@@ -123,7 +123,6 @@ def parse_definitions(body: DataFrame) -> DataFrame:
     f = [_trim(F.try_element_at(parts, F.lit(i))) for i in range(1, 6)]
     code = F.element_at(codes, F.upper(f[1]))
     reason = (F.when(F.size(parts) != 5, "field_count")
-              .when(F.length(f[0]) == 0, "empty_name")
               .when(code.isNull(), "bad_type")
               .when(~f[4].isin("0", "1"), "bad_active"))
     return body.select("file_name", "line_no", "line", f[0].alias("name"), code.alias("type"),

@@ -85,11 +85,17 @@ JSON_SECTIONS = ["header", "Header", "HEADER", "metadata", "Metadata", "METADATA
 
 
 def scan_json_metadata(listing: DataFrame) -> DataFrame:
-    """Metadata section of every JSON product, as compact JSON text with its section name."""
+    """Metadata section of every JSON product, as compact JSON text with its section name.
+
+    A section that holds null is present; text that is not one valid JSON value has no sections.
+    """
     js = listing.where(F.col("json_text").isNotNull()).select("path", "json_text")
     section, meta = F.lit(None).cast("string"), F.lit(None).cast("string")
+    valid = F.json_array_length(F.concat(F.lit("["), "json_text", F.lit("]"))) == 1
     for key in JSON_SECTIONS:
-        val = F.get_json_object("json_text", f"$['{key}']")
+        text = F.to_json(F.try_variant_get(F.try_parse_json("json_text"), f"$.{key}", "variant"))
+        nested = F.substring(text, 1, 1).isin("{", "[")  # keeps the order of keys, which a variant does not
+        val = F.when(valid, F.when(nested, F.get_json_object("json_text", f"$['{key}']")).otherwise(text))
         section = F.when(val.isNotNull(), F.lit(key)).otherwise(section)
         meta = F.when(val.isNotNull(), val).otherwise(meta)
     return js.select("path", section.alias("section"), meta.alias("meta"))

@@ -19,11 +19,11 @@ OBSERVATION_SCHEMA = (
     "Pointing ARRAY<STRUCT<_n: STRING, Ra: STRUCT<_VALUE: STRING, _unit: STRING>, "
     "Dec: STRUCT<_VALUE: STRING, _unit: STRING>, PA: STRING>>, "
     "Dither ARRAY<STRUCT<_step: STRING, Dx: STRING, Dy: STRING>>, "
-    "Exposure STRUCT<Instrument: STRING, Duration: STRING>, Comment STRING, Note STRING"
+    "Exposure STRUCT<Instrument: STRING, Duration: STRING>, Comment STRING, Note STRING, _unreadable STRING"
 )
 
 # Text is kept literally: no trimming of surrounding blanks.
-XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
+XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unreadable"}
 
 
 def _count(arr: Column) -> Column:
@@ -38,15 +38,16 @@ def parse_observations(plan: DataFrame) -> DataFrame:
 def scan_observations(plan: DataFrame, ids: Sequence[int] | None = None) -> DataFrame:
     """One nested row per observation, optionally limited to given ids.
 
-    An unparsable document keeps its row with only ``obs_id``.
+    An unparsable document keeps its row with only the table's ``obs_id``; an id attribute that is
+    missing or not a number gives null.
     """
     if ids is not None:
         plan = plan.where(F.col("obs_id").isin(list(ids)))
     o = F.col("obs")
     parsed = parse_observations(plan)
-    ok = o["_id"].isNotNull()
+    ok = o.isNotNull() & o["_unreadable"].isNull()
     return parsed.select(
-        F.coalesce(o["_id"].try_cast("long"), F.col("obs_id")).alias("obs_id"),
+        F.when(ok, o["_id"].try_cast("long")).otherwise(F.col("obs_id")).alias("obs_id"),
         o["_type"].alias("obs_type"), o["Field"].alias("field"), o["Mode"].alias("mode"),
         F.when(ok, _count(o["Pointing"])).cast("int").alias("n_pointing"),
         F.when(ok, _count(o["Dither"])).cast("int").alias("n_dither"),
