@@ -354,6 +354,24 @@ def _result(df: DataFrame, item: Column, value: Column, status: Column, lag: Col
 def enrich(windows: DataFrame, samples: DataFrame, bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFrame:
     """Evaluate every request of every product window; one row per result item.
 
+    Products whose windows for a request are equal, as with absolute ``user`` spans, share one evaluation,
+    so the samples joined grow with the distinct windows and not with the products. See ``evaluate``.
+    """
+    windows = materialize(windows)
+    first = windows.where(F.col("slot") == 1).select("product_id", "creator", "request", "lo", "hi")
+    shared = first.groupBy(F.col("creator").alias("_c"), F.col("request").alias("_r"), F.col("lo").alias("_lo"),
+                           F.col("hi").alias("_hi")).agg(F.min("product_id").alias("_by"))
+    same = (F.col("creator") == F.col("_c")) & (F.col("request") == F.col("_r")) & F.col("lo").eqNullSafe(
+        F.col("_lo")) & F.col("hi").eqNullSafe(F.col("_hi"))
+    owners = materialize(first.join(shared, same).select("product_id", "request", "_by"))
+    own = owners.where(F.col("product_id") == F.col("_by")).select("product_id", "request")
+    found = evaluate(windows.join(own, list(WINDOW_KEY), "left_semi"), samples, bin_seconds)
+    return found.withColumnRenamed("product_id", "_by").join(owners, ["_by", "request"]).select(*RESULT_SCHEMA)
+
+
+def evaluate(windows: DataFrame, samples: DataFrame, bin_seconds: int = DEFAULT_BIN_SECONDS) -> DataFrame:
+    """Evaluate every given window by itself.
+
     ``windows`` come from ``product_windows`` with a catalog. Status is ``ok``,
     ``no_data`` for a window without numeric values (counts are then 0),
     ``length_mismatch`` for pair modes whose series differ in length, and

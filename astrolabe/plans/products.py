@@ -163,3 +163,23 @@ c AS (SELECT path, n, h.hdu AS hdu, h.dims AS dims,
 SELECT path, hdu, dims, map_from_entries(list_transform(cards, lambda c: {'k': c.key, 'v': c.value})) AS header,
        CAST(n AS INTEGER) AS n_hdus, CASE WHEN n > 1 THEN 1 ELSE 0 END AS data_hdu
 FROM c"""
+
+
+def survey_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Survey plan against archive: the products of every observation that is planned or named by a product.
+
+    ``n_instrument`` counts products of the planned instrument. Products are counted by observation and
+    creator before the join with the plan.
+    """
+    plan = SV.parse_observations(read_table(spark, root, "survey_plan")).select(
+        "obs_id", F.lit(True).alias("planned"), F.trim("obs.Exposure.Instrument", F.lit(" \t\r\n")).alias("instrument"),
+        F.trim("obs.Exposure.Duration", F.lit(" \t\r\n")).try_cast("double").alias("duration_s"))
+    named = product_catalog(spark, root).select(
+        F.col("obs_id").try_cast("long").alias("obs_id"), "creator", "name_ts").where("obs_id IS NOT NULL")
+    counts = named.groupBy("obs_id", "creator").agg(
+        F.count("*").alias("n"), F.min("name_ts").alias("first_ts"), F.max("name_ts").alias("last_ts"))
+    return (counts.join(plan, "obs_id", "full")
+            .groupBy("obs_id", F.coalesce("planned", F.lit(False)).alias("planned"), "instrument", "duration_s")
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_products"),
+                 F.coalesce(F.sum(F.when(F.col("creator") == F.col("instrument"), F.col("n"))), F.lit(0)).alias("n_instrument"),
+                 F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")))

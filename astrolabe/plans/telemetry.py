@@ -149,3 +149,27 @@ SAMPLE_CORRECTIONS_SQL = """WITH k AS (SELECT pid, ts, count(*) AS n,
 SELECT pid, CAST(ts AS DATE) AS day, count(*) AS keys, count(*) FILTER (WHERE n > 1) AS repeated_keys,
        count(*) FILTER (WHERE vals > 1) AS changed_keys
 FROM k GROUP BY pid, CAST(ts AS DATE)"""
+
+
+def telemetry_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """What the archive holds of every pid that is catalogued or has samples: number, days and time span.
+
+    Repeated and corrected samples count once. Keys are counted by pid and day first, so a parameter
+    with very many samples is spread over its days.
+    """
+    keys = read_table(spark, root, "tm_samples").select("pid", F.to_date("ts").alias("day"), "ts")
+    days = keys.groupBy("pid", "day", "ts").agg(F.lit(1).alias("one")).groupBy("pid", "day").agg(
+        F.count("*").alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    held = days.groupBy("pid").agg(F.sum("n").alias("n"), F.count("*").alias("days"), F.min("first_ts").alias("first_ts"),
+                                   F.max("last_ts").alias("last_ts"))
+    names = read_table(spark, root, "param_defs").select("pid", "name", "sys_elem", "description")
+    return held.join(names, "pid", "full").select(
+        "pid", "name", "sys_elem", "description", F.coalesce("n", F.lit(0)).alias("n_samples"),
+        F.coalesce("days", F.lit(0)).alias("n_days"), "first_ts", "last_ts")
+
+
+TELEMETRY_INVENTORY_SQL = """
+SELECT pid, name, sys_elem, description, count(DISTINCT ts) AS n_samples,
+       count(DISTINCT CAST(ts AS DATE)) AS n_days, min(ts) AS first_ts, max(ts) AS last_ts
+FROM param_defs FULL JOIN (SELECT pid, ts FROM tm_samples) s USING (pid)
+GROUP BY pid, name, sys_elem, description"""

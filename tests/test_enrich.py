@@ -147,3 +147,27 @@ def test_pair_modes_against_numpy_on_random_series(spark):
             assert dot.status == "length_mismatch"
 
     check()
+
+
+def test_products_with_equal_windows_share_one_evaluation(spark, small_dir, monkeypatch):
+    from astrolabe.operators import enrich as E
+    ts = dt.datetime(2031, 5, 1, 12)
+    fields = ("product_id string, creator string, request string, ordinal int, mode string, arg double, slot int, "
+              "param string, lo timestamp, hi timestamp, n_params int, pid long, n_unknown long")
+    samples = spark.createDataFrame(
+        [(7, ts + dt.timedelta(seconds=i), 0, 11, None, float(i), None, ts) for i in range(50)],
+        "pid long, ts timestamp, validity int, type int, v_long long, v_double double, v_string string, storage_ts timestamp")
+    joined = []
+    plain = E.window_samples
+
+    def counted(*args, **kwargs):
+        out = plain(*args, **kwargs)
+        joined.append(out.count())
+        return out
+
+    monkeypatch.setattr(E, "window_samples", counted)
+    for n in (2, 20):
+        rows = [(f"p{i}", "VIS", "r", 1, "avg", None, 1, "P", ts, ts + dt.timedelta(hours=1), 1, 7, 0) for i in range(n)]
+        got = E.enrich(spark.createDataFrame(rows, fields), samples).collect()
+        assert sorted((r.product_id, r.value) for r in got) == sorted((f"p{i}", 24.5) for i in range(n))
+    assert joined == [50, 50]

@@ -16,6 +16,7 @@ CASES = [
     ("catalog_pid_range", telemetry.catalog_pid_range, telemetry.CATALOG_PID_RANGE_SQL),
     ("catalog_with_types", telemetry.catalog_with_types, telemetry.CATALOG_WITH_TYPES_SQL),
     ("missing_parameters", telemetry.missing_parameters, telemetry.MISSING_PARAMETERS_SQL),
+    ("telemetry_inventory", telemetry.telemetry_inventory, telemetry.TELEMETRY_INVENTORY_SQL),
     ("pivot_wide", analysis.pivot_wide, analysis.PIVOT_WIDE_SQL),
     ("bucket_stats", analysis.bucket_stats, analysis.BUCKET_STATS_SQL),
     ("validity_stats", analysis.validity_stats, analysis.VALIDITY_STATS_SQL),
