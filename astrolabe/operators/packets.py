@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from astrolabe.operators.images import focal_plane_ext, focal_plane_name
+
 HEADER_MARK = 0xFFFFFFFF
 SCIENCE_MARK = 0xEEEEEEEE
 
@@ -256,9 +258,29 @@ def assemble_frames(sci: DataFrame, rows: int = FRAME_ROWS, half: int = HALF) ->
     return j.select(*key, F.concat(F.coalesce("_l", zeros), F.coalesce(F.reverse("_r"), zeros)).alias("pixels"))
 
 
+def focal_plane_layout(packets: DataFrame, sci: DataFrame, half_rows: int = FRAME_ROWS // 2, half: int = HALF) -> DataFrame:
+    """Number, name and packet count of the 144 quadrant extensions of each exposure.
+
+    CCD ``n`` of block ``b`` and its quadrants E, F, G and H make up names like ``CCD_1-6.1``. An exposure
+    without packets has all extensions, with counts of 0. Packets before any header, or of a CCD
+    that does not exist, count nowhere.
+    """
+    low, left = F.col("row") < half_rows, F.col("col") < half
+    quadrant = F.when(low & left, "E").when(low, "F").when(left, "H").otherwise("G")
+    counts = sci.groupBy("file_name", F.col("header_no").alias("exposure"), "ccd", quadrant.alias("quadrant")).agg(
+        F.count("*").alias("n"))
+    exposures = packets.where(F.col("kind") == "header").groupBy("file_name").agg(F.count("*").cast("int").alias("m")).select(
+        "file_name", F.explode(F.sequence(F.lit(1), "m")).alias("exposure"))
+    every = exposures.select("*", F.explode(F.sequence(F.lit(0), F.lit(35))).alias("ccd")).select(
+        "*", F.explode(F.array(*map(F.lit, "EFGH"))).alias("quadrant"))
+    place = F.col("ccd"), F.col("quadrant")
+    return every.join(counts, ["file_name", "exposure", "ccd", "quadrant"], "left").select(
+        "file_name", "exposure", focal_plane_ext(*place).alias("ext"), focal_plane_name(*place).alias("name"), "ccd", "quadrant",
+        F.coalesce("n", F.lit(0)).alias("n_packets"))
+
+
 def frames_to_readout(frames: DataFrame, rows: int = FRAME_ROWS, half: int = HALF) -> DataFrame:
     """Cut assembled CCD frames into readout-oriented quadrants with focal-plane extension numbers."""
-    from astrolabe.operators.images import focal_plane_ext
     h = rows // 2
     low = F.col("y") < h
     qy = F.when(low, F.col("y")).otherwise(rows - 1 - F.col("y")).cast("int")

@@ -53,6 +53,12 @@ def assemble_frames(spark: SparkSession, root: str) -> DataFrame:
     return PK.assemble_frames(science_packets_typed(spark, root))
 
 
+def focal_plane_layout(spark: SparkSession, root: str) -> DataFrame:
+    """All quadrant extensions of every exposure, with the packets received for each."""
+    _, pk, ctx = _context(spark, root)
+    return PK.focal_plane_layout(pk, PK.science_packets(pk, ctx))
+
+
 def raw_to_frames(spark: SparkSession, root: str, out_dir: str | None = None, layout: str = "le1") -> DataFrame:
     """Raw packet files to readout quadrants; writes the FITS files, compressed-packet flags and framing errors.
 

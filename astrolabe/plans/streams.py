@@ -40,7 +40,8 @@ def _controller(spark, root, out_root):
 def stream_route(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     out = _controller(spark, root, out_root)
     return S.read_batches(spark, f"{out}/deliveries", "path string, modified timestamp, source string, flow string, "
-                                                      "target string, delivered_path string, length bigint").drop("batch_id")
+                                                      "target string, delivered_path string, length bigint").select(
+        "path", "modified", "source", "flow", "target", "delivered_path", "length")
 
 
 def stream_archive(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
