@@ -29,6 +29,8 @@ MEASURES = {
 }
 #: Share of good documents that all measures together may reject in a stratum, and the chance of exceeding it.
 FALSE_REJECTIONS, RISK = 0.05, 0.05
+#: Poor documents, in shares of their number, that rejecting a good one must be worth.
+PRICE = 10
 
 
 def _repeated_words(windows: Column, size: int) -> Column:
@@ -107,8 +109,8 @@ def safe_cutoffs(measured: DataFrame, labels: DataFrame, key: str, stratum: str,
                  risk: float) -> DataFrame:
     """(stratum, cutoffs): a map from measure to cutoff, of the measures that have a safe one.
 
-    Of the safe cutoffs, the one that rejects most poor documents beyond its share of good ones is
-    taken, the loosest if several do.
+    Of the safe cutoffs, the one that rejects the largest share of poor documents less ``PRICE`` times the
+    share of good ones is taken, the loosest if several do; none if nothing is gained.
     """
     labelled = measured.join(labels.where("quality IS NOT NULL").select(key, "quality").distinct(), key)
     good, columns = F.col("quality") == 1, []
@@ -124,8 +126,8 @@ def safe_cutoffs(measured: DataFrame, labels: DataFrame, key: str, stratum: str,
     allowed = false_rejections / len(MEASURES)
     safe = strata.select(stratum, F.inline("t")).where("bad_k > 0").where(F.col("k") <= F.col("n") * allowed).where(
         binomial_tail(F.col("n"), F.col("k"), allowed) <= level)
-    gain = F.col("bad_k") / F.col("bad_n") - F.col("k") / F.col("n")
-    return (safe.groupBy(stratum, "measure").agg(F.max_by("cutoff", F.struct(gain, "cutoff")).alias("cutoff"))
+    gain = F.col("bad_k") / F.col("bad_n") - PRICE * F.col("k") / F.col("n")
+    return (safe.where(gain > 0).groupBy(stratum, "measure").agg(F.max_by("cutoff", F.struct(gain, "cutoff")).alias("cutoff"))
             .groupBy(stratum).agg(F.map_from_entries(F.collect_list(F.struct("measure", "cutoff"))).alias("cutoffs")))
 
 
