@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from astrolabe.functions.names import base_name, extension, file_format, parse_product_name
+from astrolabe.sources.fits import header_units
 
 PRODUCT_COLUMNS = ("product_id", "name", "format", "mission", "proc_func", "instance", "creator", "type",
                    "obs_id", "obs_mode", "exposure", "spectral_band", "data_type", "additional", "version",
@@ -80,6 +84,20 @@ def scan_product_headers(listing: DataFrame) -> DataFrame:
         F.when(F.col("n_hdus") > 1, 1).otherwise(0).alias("data_hdu"))
 
 
+UNITS = ("array<struct<hdu:int,kind:string,dims:array<int>,data_offset:bigint,data_bytes:bigint,complete:boolean,"
+         "header:map<string,string>>>")
+
+
+def scan_fits_files(files: DataFrame) -> DataFrame:
+    """``path`` and ``units``, the header units of each whole FITS file; empty if the content is not FITS."""
+    kind = to_arrow_type(StructType.fromDDL(f"units {UNITS}")["units"].dataType)
+
+    def run(contents: pa.Array) -> pa.Array:
+        return pa.array([header_units(c) for c in contents.to_pylist()], kind)
+
+    return files.select("path", F.arrow_udf(run, UNITS).asNondeterministic()("content").alias("units"))
+
+
 # Top-level JSON section names, in rising priority: the last present wins.
 JSON_SECTIONS = ["header", "Header", "HEADER", "metadata", "Metadata", "METADATA"]
 

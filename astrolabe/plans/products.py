@@ -6,6 +6,8 @@ over the tables (DuckDB dialect) where that is straightforward.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from astrolabe.operators import files as FL
 from astrolabe.operators import products as PR
 from astrolabe.operators import ranking as RK
 from astrolabe.operators import survey as SV
+from astrolabe.session import checkpoint_root, materialize
 from astrolabe.sources.tables import read_table
 
 FIRST_DAY = "2031-05-01"
@@ -30,6 +33,15 @@ def scan_product_headers(spark: SparkSession, root: str) -> DataFrame:
     return PR.scan_product_headers(read_table(spark, root, "product_files"))
 
 
+def scan_fits_files(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Header units of whole FITS files. Files that are cut short or not FITS are listed in ``out_dir``."""
+    units = materialize(PR.scan_fits_files(read_table(spark, root, "fits_files")))
+    broken = F.when(F.size("units") == 0, "not FITS").when(F.exists("units", lambda u: ~u["complete"]), "cut short")
+    units.select("path", broken.alias("reason")).where("reason IS NOT NULL").write.parquet(
+        out_dir or f"{checkpoint_root(spark)}/broken_fits/{uuid.uuid4().hex}")
+    return units.select("path", F.inline("units"))
+
+
 def scan_json_metadata(spark: SparkSession, root: str) -> DataFrame:
     return PR.scan_json_metadata(read_table(spark, root, "product_files"))
 

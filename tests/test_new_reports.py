@@ -65,3 +65,23 @@ def test_long_cards_and_exact_values_survive(tmp_path):
     assert dict(data["cards"])["TNULL1"] == "254"
     raw = open(path, "rb").read()[data["data_offset"]:][:28]
     assert (raw[0], int.from_bytes(raw[1:9], "big"), raw[9:14].decode(), raw[14]) == (255, 2**53 + 1, "n\u00f6rd", 254)
+
+
+def test_whole_fits_files_are_read_by_header_units(spark, tmp_path):
+    from astrolabe.operators.products import scan_fits_files
+    from astrolabe.sources import fits
+    path, text = str(tmp_path / "a.fits"), "it's " * 40 + "end"
+    with open(path, "wb") as f:
+        f.write(fits.primary_header([fits.card("LONG", text), fits.card("N", 1, "one / two"), fits.card("N", 2), b"VOID    =".ljust(80)]))
+        image = fits.ImageHDU(f, 2, 3)
+        image.write_line([1, 2, 3])
+        image.close()
+    whole = open(path, "rb").read()
+    rows = [("whole", whole), ("cut", whole[:5760 + 2]), ("other", b"text"), ("open", whole[:800]), ("none", None)]
+    got = {r.path: r.units for r in scan_fits_files(spark.createDataFrame(rows, "path string, content binary")).collect()}
+    first, second = got["whole"]
+    assert (first.kind, first.dims, first.data_offset, first.data_bytes) == ("PRIMARY", [], 2880, 0)
+    assert (first.header["LONG"], first.header["N"], first.header["VOID"]) == (text, "2", None)
+    assert (second.kind, second.dims, second.data_offset, second.data_bytes, second.complete) == ("IMAGE", [3, 2], 5760, 12, True)
+    assert [u.complete for u in got["cut"]] == [True, False]
+    assert got["other"] == got["open"] == got["none"] == []
