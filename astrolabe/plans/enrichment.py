@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from astrolabe.operators import enrich as E
 from astrolabe.operators.products import product_catalog
+from astrolabe.plans.products import PRODUCT_CATALOG_SQL
 from astrolabe.sources.tables import read_table
 
 KEY = list(E.WINDOW_KEY)
@@ -170,6 +171,16 @@ def annotate_products(spark: SparkSession, root: str, out_dir: str | None = None
     return annotate(products, header_cards(spark, root), product_observation_items(spark, root), out)
 
 
+def observation_conditions(spark: SparkSession, root: str) -> DataFrame:
+    """Every requested parameter over the merged exposures of each observation, also where it has no samples."""
+    from astrolabe.operators.conditions import observation_conditions as conditions
+    products = product_catalog(read_table(spark, root, "product_files"), keep=("hdus",))
+    named = read_table(spark, root, "enh_requests").select(F.explode("params").alias("param")).distinct()
+    known = read_table(spark, root, "param_defs").where("sys_elem = 'TM'").groupBy(F.col("name").alias("param")).agg(
+        F.min("pid").alias("pid"))
+    return conditions(products, named.join(known, "param"), _samples(spark, root))
+
+
 # ---------------------------------------------------------------------------
 # The same results stated in SQL (DuckDB dialect) over the raw tables.
 # ---------------------------------------------------------------------------
@@ -234,6 +245,22 @@ PRODUCT_WINDOWS_SQL = f"""WITH {WINDOWS_SQL}
 SELECT product_id, creator, request, ordinal, mode, arg, slot, param, make_timestamptz(lo_us) AS lo,
        make_timestamptz(hi_us) AS hi FROM win"""
 
+OBSERVATION_CONDITIONS_SQL = f"""WITH {WINDOWS_SQL}, cat AS ({PRODUCT_CATALOG_SQL}),
+exposure AS (SELECT DISTINCT try_cast(cat.obs_id AS BIGINT) AS obs_id, start_us AS lo, end_us AS hi
+  FROM obs JOIN cat USING (product_id) WHERE start_us < end_us AND try_cast(cat.obs_id AS BIGINT) IS NOT NULL),
+stop AS (SELECT *, max(hi) OVER (PARTITION BY obs_id ORDER BY lo, hi ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+  FROM exposure),
+exposed AS (SELECT obs_id, sum(greatest(0, hi - greatest(lo, coalesce(reach, lo)))) / 1e6 AS exposed_s FROM stop GROUP BY 1),
+wanted AS (SELECT name AS param, min(pid) AS pid FROM param_defs WHERE sys_elem = 'TM'
+    AND name IN (SELECT unnest(params) FROM enh_requests) GROUP BY 1),
+sample AS (SELECT pid, ts, epoch_us(ts) AS us, coalesce(CASE WHEN isnan(v_double) THEN NULL ELSE v_double END,
+    CAST(v_long AS DOUBLE)) AS value FROM cur WHERE pid IN (SELECT pid FROM wanted)),
+hit AS (SELECT DISTINCT e.obs_id, s.pid, s.ts, s.value FROM exposure e JOIN sample s ON s.us >= e.lo AND s.us < e.hi
+  WHERE s.value IS NOT NULL)
+SELECT e.obs_id, w.param, any_value(exposed_s) AS exposed_s, count(h.value) AS n, avg(h.value) AS avg, min(h.value) AS min,
+  max(h.value) AS max, min(h.ts) AS first_ts, max(h.ts) AS last_ts
+FROM exposed e CROSS JOIN wanted w LEFT JOIN hit h ON h.obs_id = e.obs_id AND h.pid = w.pid GROUP BY e.obs_id, w.param"""
+
 WINDOW_SAMPLES_SQL = f"""WITH {WINDOWS_SQL}
 SELECT product_id, request, slot, param, pid, ts, value, text, validity FROM ws"""
 

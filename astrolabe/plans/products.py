@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from astrolabe.operators import fields as FD
 from astrolabe.operators import files as FL
 from astrolabe.operators import products as PR
 from astrolabe.operators import ranking as RK
@@ -195,3 +196,26 @@ def survey_progress(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_products"),
                  F.coalesce(F.sum(F.when(F.col("creator") == F.col("instrument"), F.col("n"))), F.lit(0)).alias("n_instrument"),
                  F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")))
+
+
+def pointing_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogued sources within half a degree of every planned pointing: how many, how many stars, the brightest."""
+    return FD.field_sources(FD.pointings(read_table(spark, root, "survey_plan")), read_table(spark, root, "sky_sources"))
+
+
+POINTING_SOURCES_SQL = r"""WITH doc AS (
+  SELECT obs_id, unnest(regexp_extract_all(xml, '(?s)<Pointing.*?</Pointing>')) AS p,
+    generate_subscripts(regexp_extract_all(xml, '(?s)<Pointing.*?</Pointing>'), 1) AS pointing FROM survey_plan),
+point AS (SELECT obs_id, pointing::INT AS pointing,
+    try_cast(trim(regexp_extract(p, '<Ra[^>]*>([^<]*)<', 1), E' \t\r\n') AS DOUBLE) AS ra,
+    try_cast(trim(regexp_extract(p, '<Dec[^>]*>([^<]*)<', 1), E' \t\r\n') AS DOUBLE) AS dec FROM doc),
+near AS (SELECT obs_id, pointing, source_id, star_flag, CASE WHEN flux_vis >= 0 AND NOT isnan(flux_vis) THEN flux_vis END AS flux
+  FROM point p JOIN sky_sources s ON s.dec BETWEEN p.dec - 0.51 AND p.dec + 0.51 AND s.dec BETWEEN -90 AND 90
+  WHERE 2 * degrees(asin(least(1, sqrt(pow(sin(radians(s.dec - p.dec) / 2), 2)
+    + cos(radians(s.dec)) * cos(radians(p.dec)) * pow(sin(radians(s.ra - p.ra) / 2), 2))))) <= 0.5),
+found AS (SELECT obs_id, pointing, count(*) AS n, count(*) FILTER (star_flag = 1) AS stars,
+    first(source_id ORDER BY flux DESC, source_id) FILTER (flux IS NOT NULL) AS id, max(flux) AS flux
+  FROM near GROUP BY ALL)
+SELECT obs_id, pointing, ra, dec, coalesce(n, 0) AS n_sources, coalesce(stars, 0) AS n_stars, id AS brightest_id,
+  flux AS brightest_flux
+FROM point LEFT JOIN found USING (obs_id, pointing) WHERE isfinite(ra) AND dec BETWEEN -90 AND 90"""

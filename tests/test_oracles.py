@@ -48,6 +48,8 @@ CASES = [
     ("render_times", ingest.render_times, ingest.RENDER_TIMES_SQL),
     ("pixel_histogram", detector.pixel_histogram, detector.PIXEL_HISTOGRAM_SQL),
     ("sample_corrections", telemetry.sample_corrections, telemetry.SAMPLE_CORRECTIONS_SQL),
+    ("pointing_sources", products.pointing_sources, products.POINTING_SOURCES_SQL),
+    ("observation_conditions", enrichment.observation_conditions, enrichment.OBSERVATION_CONDITIONS_SQL),
     ("product_windows", enrichment.product_windows, enrichment.PRODUCT_WINDOWS_SQL),
     ("window_samples", enrichment.window_samples, enrichment.WINDOW_SAMPLES_SQL),
     ("window_summary", enrichment.window_summary, enrichment.WINDOW_SUMMARY_SQL),
