@@ -8,12 +8,15 @@ writing.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from astrolabe.session import materialize
 from astrolabe.sources import fits
@@ -40,21 +43,14 @@ def _write(out_dir: str):
                         cards.append(fits.card(c["key"], c["value"] if c["value"] is not None else "",
                                                c["comment"]))
                 added = list(r.added) if r.added is not None else []
-                for c in added:
-                    value = c["text_value"] if c["text_value"] is not None else float(c["num_value"])
-                    cards.append(fits.card(c["keyword"], value))
+                cards.append(_added_cards(added))
                 items = list(r.items) if r.items is not None else []
                 path = f"{out_dir}/{r.name}"
                 af = fits.AtomicFile(path)
                 try:
                     af.fh.write(fits.header_block(cards))
                     if items:
-                        wi = max(1, max(len(i["item"].encode()) for i in items))
-                        wv = max(1, max(len((i["value"] or "").encode()) for i in items))
-                        tab = fits.TableHDU(af.fh, [("ITEM", f"{wi}A"), ("VALUE", f"{wv}A")],
-                                            [fits.card("EXTNAME", "OBSERVATION")])
-                        tab.write({"ITEM": [i["item"] for i in items], "VALUE": [i["value"] for i in items]})
-                        tab.close()
+                        _items_table(af.fh, items)
                     af.commit()
                 except Exception:
                     af.abort()
@@ -66,6 +62,92 @@ def _write(out_dir: str):
     return run
 
 
+def _added_cards(added: list[dict]) -> bytes:
+    return b"".join(fits.card(c["keyword"], c["text_value"] if c["text_value"] is not None else float(c["num_value"]))
+                    for c in added)
+
+
+def _items_table(fh, items: list[dict]) -> None:
+    widths = [max(1, *(len((i[name] or "").encode()) for i in items)) for name in ("item", "value")]
+    table = fits.TableHDU(fh, [("ITEM", f"{widths[0]}A"), ("VALUE", f"{widths[1]}A")], [fits.card("EXTNAME", "OBSERVATION")])
+    table.write({"ITEM": [i["item"] for i in items], "VALUE": [i["value"] for i in items]})
+    table.close()
+
+
+def whole_end(content: bytes | None) -> int | None:
+    """Where the last header unit of a FITS file ends, or None if it is no FITS file or ends inside a unit."""
+    units = fits.header_units(content)
+    if not units or not units[-1]["complete"]:
+        return None
+    end = units[-1]["data_offset"] + units[-1]["data_bytes"]
+    end += -end % fits.BLOCK
+    rest = content[end:end + 8]
+    return None if rest and b"XTENSION".startswith(rest) else end
+
+
+def enhanced_copy(content: bytes, end: int, added: list[dict], items: list[dict], path: str) -> list[dict]:
+    """Write a copy with more cards in its primary header and a table of items behind its last unit.
+
+    All other bytes stay as they are. Returns what the header units of the written file hold.
+    """
+    _, cards_end = fits.header_values(content, 0)
+    data = cards_end + -cards_end % fits.BLOCK
+    copy = fits.AtomicFile(path)
+    try:
+        copy.fh.write(fits.header_block([content[:cards_end - fits.CARD], _added_cards(added)]))
+        copy.fh.write(content[data:end].ljust(end - data, b"\0"))
+        if items:
+            _items_table(copy.fh, items)
+        copy.fh.write(content[end:])
+        copy.commit()
+    except Exception:
+        copy.abort()
+        raise
+    with open(copy.path, "rb") as fh:
+        written = fh.read()
+    _, new_end = fits.header_values(written, 0)
+    units = fits.header_units(written)
+    own = len(units) - bool(items)
+    return [{"hdu": k, "data_md5": hashlib.md5(written[u["data_offset"]:u["data_offset"] + u["data_bytes"]]).hexdigest()
+             if k < own else None, "n_added": 0 if k else (new_end - cards_end) // fits.CARD,
+             "n_items": u["dims"][1] if k == own else None, "header": u["header"]} for k, u in enumerate(units)]
+
+
+COPY_UNITS = "array<struct<hdu:int,data_md5:string,n_added:int,n_items:int,header:map<string,string>>>"
+#: Whole files handed to Python at a time.
+FILES_AT_ONCE = 16
+
+
+def enhance_files(files: DataFrame, cards: DataFrame, items: DataFrame, out_dir: str) -> DataFrame:
+    """Write an enhanced copy of each whole FITS file, and describe the copies by their header units.
+
+    ``files`` has ``product_id``, ``name`` and ``content``, ``cards`` and ``items`` the cards and survey items of
+    each product. Returns ``product_id``, ``out_path`` and ``units``; both are null for a file that is not FITS or
+    ends inside a header or data, which gets no copy. Copies lie in one folder per original path, so that equal
+    names do not meet. The input is only read.
+    """
+    added = cards.groupBy("product_id").agg(
+        F.sort_array(F.collect_list(F.struct("keyword", "text_value", "num_value"))).alias("added"))
+    listed = items.groupBy("product_id").agg(F.sort_array(F.collect_list(F.struct("item", "value"))).alias("items"))
+    rows = files.select("product_id", "name", "content").join(added, "product_id", "left").join(listed, "product_id", "left")
+    schema = T.StructType.fromDDL(f"product_id string, out_path string, units {COPY_UNITS}")
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, FILES_AT_ONCE):
+                done = []
+                for r in batch.slice(at, FILES_AT_ONCE).to_pylist():
+                    end = whole_end(r["content"])
+                    path = f"{out_dir}/{hashlib.md5(r['product_id'].encode()).hexdigest()}/{r['name']}"
+                    units = None if end is None else enhanced_copy(
+                        r["content"], end, r["added"] or [], r["items"] or [], path)
+                    done.append({"product_id": r["product_id"], "out_path": path if units else None, "units": units})
+                yield pa.RecordBatch.from_pylist(done, arrow)
+
+    return materialize(rows.mapInArrow(run, schema))
+
+
 def annotate_products(products: DataFrame, cards: DataFrame, items: DataFrame, out_dir: str) -> DataFrame:
     """Write one annotated copy per FITS product; returns what was added to each copy."""
     fits_products = products.where(F.col("format") == "FITS").select(

@@ -55,9 +55,11 @@ def request_slots(requests: DataFrame, catalog: DataFrame | None = None, sys_ele
     ``n_unknown`` counts the request's parameters missing from the catalog
     (exact name within one element). Requests and catalog are configuration
     of fixed size, so this is a small table that later joins broadcast.
+    A column ``function`` names the registered function of requests of mode ``custom``.
     """
     reqs = requests.dropDuplicates(["creator", "request"])
-    slots = reqs.select("creator", "request", "ordinal", "mode", "arg", "span_type", "begin_s", "end_s",
+    function = F.col("function") if "function" in requests.columns else F.lit(None).cast("string").alias("function")
+    slots = reqs.select("creator", "request", "ordinal", "mode", "arg", function, "span_type", "begin_s", "end_s",
                         F.size("params").alias("n_params"), F.posexplode("params").alias("_pos", "param"))
     slots = slots.withColumn("slot", (F.col("_pos") + 1).cast("int")).drop("_pos")
     if catalog is None:
@@ -95,7 +97,7 @@ def product_windows(products: DataFrame, requests: DataFrame, catalog: DataFrame
           .when(span == "modified", _plus_seconds(F.col("_end"), F.col("end_s")))
           .when(span == "user", F.timestamp_seconds(F.col("end_s"))))
     return j.select("product_id", "creator", "request", "ordinal", "mode", "arg", "slot", "param",
-                    lo.alias("lo"), hi.alias("hi"), "n_params", "pid", "n_unknown")
+                    lo.alias("lo"), hi.alias("hi"), "n_params", "pid", "n_unknown", "function")
 
 
 def window_samples(windows: DataFrame, samples: DataFrame, bin_seconds: int = DEFAULT_BIN_SECONDS,
@@ -373,7 +375,7 @@ def evaluate(windows: DataFrame, samples: DataFrame, bin_seconds: int = DEFAULT_
     """Evaluate every given window by itself.
 
     ``windows`` come from ``product_windows`` with a catalog. Status is ``ok``,
-    ``no_data`` for a window without numeric values (counts are then 0),
+    ``no_data`` for a window without numeric values (counts are then 0) or a custom function without a result,
     ``length_mismatch`` for pair modes whose series differ in length, and
     ``unknown_parameter`` when a requested name is not catalogued.
 
@@ -392,7 +394,7 @@ def evaluate(windows: DataFrame, samples: DataFrame, bin_seconds: int = DEFAULT_
     pair_c = (m.isin(*PAIR_MODES) | (m == "linear")) & (n_par == 2)
     sample_c = m.isin(*SAMPLE_MODES)
 
-    req = windows.where(F.col("slot") == 1).select(*WINDOW_KEY, "ordinal", "mode", "n_params", "n_unknown")
+    req = windows.where(F.col("slot") == 1).select(*WINDOW_KEY, "ordinal", "mode", "n_params", "n_unknown", "function")
     parts = [_result(req.where(F.col("n_unknown") > 0), F.lit(None), F.lit(None), F.lit("unknown_parameter"))]
 
     st = single_stats(known_w.where(single_c), ws.where(single_c), pct)
@@ -446,7 +448,16 @@ def evaluate(windows: DataFrame, samples: DataFrame, bin_seconds: int = DEFAULT_
     no_smp = smp_req.join(sws.select(*WINDOW_KEY).distinct(), list(WINDOW_KEY), "left_anti")
     parts.append(_result(no_smp, F.lit(None), F.lit(None), F.lit("no_data")))
 
-    other = req.where((F.col("n_unknown") == 0) & ~single_c & ~pair_c & ~sample_c)
+    custom_c = (m == "custom") & F.col("function").isin(list(_REGISTRY))
+    custom = known_w.where(custom_c)
+    for (name,) in custom.select("function").distinct().collect():
+        mine = custom.where(F.col("function") == name)
+        values = custom_aggregate(mine, ws.where(m == "custom"), name).join(
+            req.select(*WINDOW_KEY, "ordinal", "mode"), list(WINDOW_KEY))
+        parts.append(_result(values, F.lit("value"), F.col("value"),
+                             F.when(F.col("value").isNull(), "no_data").otherwise("ok")))
+
+    other = req.where((F.col("n_unknown") == 0) & ~single_c & ~pair_c & ~sample_c & ~F.coalesce(custom_c, F.lit(False)))
     parts.append(_result(other, F.lit(None), F.lit(None), F.lit("unsupported_request")))
     out = parts[0]
     for p in parts[1:]:

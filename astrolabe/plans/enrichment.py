@@ -156,7 +156,8 @@ def enrich_products(spark: SparkSession, root: str) -> DataFrame:
 
 def header_cards(spark: SparkSession, root: str) -> DataFrame:
     from astrolabe.operators.cards import header_cards as cards
-    return cards(enrich_products(spark, root))
+    from astrolabe.session import materialize
+    return cards(materialize(enrich_products(spark, root)))
 
 
 def annotate_products(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -171,6 +172,36 @@ def annotate_products(spark: SparkSession, root: str, out_dir: str | None = None
     return annotate(products, header_cards(spark, root), product_observation_items(spark, root), out)
 
 
+def enhance_fits_files(spark: SparkSession, root: str, requests: DataFrame | None = None,
+                       out_dir: str | None = None) -> DataFrame:
+    """Enhanced copies of whole FITS products, described by the header units read back from them.
+
+    ``requests`` replaces the folder's request table; its column ``function`` names the functions of mode ``custom``.
+    Copies go to ``files`` under ``out_dir`` (default: under the checkpoint folder), and the paths of products that
+    cannot be enhanced, because they are not FITS or cut short, to the table ``not_enhanced``.
+    """
+    import uuid
+
+    from astrolabe.operators.annotate import enhance_files
+    from astrolabe.operators.cards import header_cards as cards
+    from astrolabe.operators.products import scan_fits_files
+    from astrolabe.plans.products import flatten_observations, observation_items
+    from astrolabe.session import checkpoint_root, materialize
+    out = out_dir or f"{checkpoint_root(spark)}/enhanced/{uuid.uuid4().hex}"
+    files = read_table(spark, root, "fits_files")
+    primary = F.expr("array(struct(0 AS hdu, map_entries(units[0].header) AS cards))")
+    headers = scan_fits_files(files).where("size(units) > 0").select("path", primary.alias("hdus"))
+    products = materialize(product_catalog(headers, keep=("hdus",)))
+    windows = E.product_windows(products, requests if requests is not None else read_table(spark, root, "enh_requests"),
+                                read_table(spark, root, "param_defs"))
+    results = materialize(E.enrich(windows, _samples(spark, root)))
+    found = enhance_files(product_catalog(files, keep=("content",)), cards(results),
+                          observation_items(products, flatten_observations(spark, root)), f"{out}/files")
+    found.where("units IS NULL").select("product_id").write.parquet(f"{out}/not_enhanced")
+    return found.select(F.col("product_id").alias("path"), F.inline("units")).select(
+        "path", "hdu", "data_md5", "n_added", "n_items", F.col("header")["HMS27VAL"].try_cast("double").alias("temp_change"))
+
+
 def observation_conditions(spark: SparkSession, root: str) -> DataFrame:
     """Every requested parameter over the merged exposures of each observation, also where it has no samples."""
     from astrolabe.operators.conditions import observation_conditions as conditions

@@ -70,11 +70,14 @@ def flatten_observations(spark: SparkSession, root: str) -> DataFrame:
     return SV.flatten_observations(read_table(spark, root, "survey_plan"))
 
 
+def observation_items(products: DataFrame, items: DataFrame) -> DataFrame:
+    """The flattened survey records of the observations that products are named after."""
+    named = products.select("product_id", F.col("obs_id").try_cast("long").alias("obs_id")).where("obs_id IS NOT NULL")
+    return named.join(items, "obs_id").select("product_id", "obs_id", "item", "value")
+
+
 def product_observation_items(spark: SparkSession, root: str) -> DataFrame:
-    products = product_catalog(spark, root).select("product_id", F.col("obs_id").try_cast("long").alias("obs_id"))
-    items = flatten_observations(spark, root)
-    return products.where(F.col("obs_id").isNotNull()).join(items, "obs_id").select(
-        "product_id", "obs_id", "item", "value")
+    return observation_items(product_catalog(spark, root), flatten_observations(spark, root))
 
 
 def checksum_audit(spark: SparkSession, root: str) -> DataFrame:
