@@ -385,6 +385,8 @@ def evaluate(windows: DataFrame, samples: DataFrame, bin_seconds: int = DEFAULT_
     ``n_params`` columns the rows carry, so no further joins are needed to
     split the work.
     """
+    if "function" not in windows.columns:
+        windows = windows.withColumn("function", F.lit(None).cast("string"))
     windows = materialize(windows)
     known_w = windows.where(F.col("n_unknown") == 0)
     ws = materialize(window_samples(known_w, samples, bin_seconds, carry=("mode", "arg", "n_params", "ordinal")))
