@@ -262,17 +262,17 @@ def _likely(marked: DataFrame, similarity: Fraction) -> DataFrame:
 
     The sample has the tokens whose hashes are multiples of ``SAMPLE``. Of a similar set's tokens at least the
     share ``similarity`` also occur elsewhere, so a set is left out if less than a quarter of its sampled tokens
-    do. Samples so small that this could hit a similar set with a chance of over one in 10**12 are not judged.
+    do. Samples so small that this could hit a similar set with a chance of over one in 10**12 are not judged,
+    but their tokens count for others: a similar set may have a smaller sample.
     """
     low, high = 0.25, float(similarity)
     gap = low * log(low / high) + (1 - low) * log((1 - low) / (1 - high)) if low < high < 1 else 0
     enough = ceil(12 * log(10) / gap) if gap else 1 << 31
     sets = marked.where("node IS NOT NULL").withColumn("k", F.size("sample"))
     token = Window.partitionBy("token")
-    judged = (sets.where(F.col("k") >= enough).groupBy("node", "k").agg(
-                  F.min("key").alias("key"), F.any_value("sample").alias("sample"))
+    judged = (sets.groupBy("node", "k").agg(F.min("key").alias("key"), F.any_value("sample").alias("sample"))
               .select("node", "key", "k", F.explode("sample").alias("token"))
-              .withColumn("n", F.count("*").over(token)).where("n > 1")
+              .withColumn("n", F.count("*").over(token)).where((F.col("n") > 1) & (F.col("k") >= enough))
               .groupBy("node", "key", "k").count().where(F.col("count") >= low * F.col("k")))
     small = sets.where(F.col("k") < enough).groupBy("node").agg(F.min("key").alias("key"))
     return judged.select("key").unionByName(small.select("key")).distinct()

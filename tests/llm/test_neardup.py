@@ -56,6 +56,19 @@ def test_groups_equal_brute_force(texts, size, similarity, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected(rows, size, Fraction(similarity))
 
 
+@pytest.mark.parametrize("size, similarity, length", [(3, "0.9", 190), (5, "0.8", 320)])
+def test_pairs_around_the_least_judged_sample_are_found(texts, size, similarity, length):
+    """Lone pairs of which often only one set has a sample that is large enough to be judged."""
+    r = random.Random(length)
+    out = []
+    for pair in range(60):
+        words = [f"w{pair}x{i}" for i in range(length + r.randint(-15, 15))]
+        out += [" ".join(words), " ".join(words[:-length // 20])]
+    rows = list(enumerate(out))
+    got = neardup.near_duplicates(texts(rows), size, similarity).collect()
+    assert {x.doc_id: (x.n_shingles, x.component_id) for x in got} == expected(rows, size, Fraction(similarity))
+
+
 def test_tree_connects_what_all_pairs_connect():
     r = np.random.default_rng(1)
     for _ in range(30):
