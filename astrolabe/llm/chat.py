@@ -1,7 +1,7 @@
 """Recover who speaks in transcripts and render them as chat turns.
 
-A hidden Markov model has the speakers as states. It sees each line's speaker marker, if
-it has one, and its form. Viterbi's algorithm finds the likeliest speakers of a whole
+A hidden Markov model has the speakers as states. A marker settles a line's speaker; of
+other lines the model sees the form. Viterbi's algorithm finds the likeliest speakers of a whole
 conversation. Long conversations are cut into segments: the best score from each speaker
 before a segment to each at its end is a small matrix, and these matrices chain up,
 so that no task needs all lines of a conversation.
@@ -27,8 +27,10 @@ NAMES = {
 }
 SPEAKER = {name: ROLES.index(role) for role, names in NAMES.items() for name in names}
 MARKER = re.compile(rf"\s*(?:#+\s*|<\|?|\[|\*\*)?({'|'.join(SPEAKER)})(?:\|?>|\]|\*\*)?\s*:\s*", re.IGNORECASE)
-#: Chance that a marker names the right speaker, and that a line without one is by the speaker before.
-TRUST, STAY = 0.98, 0.995
+#: Chance that a line without a marker is by the speaker of the line before.
+STAY = 0.995
+#: Least share of every step between speakers and of every form, however many turns are counted.
+LEAST = 0.01
 #: Turns of a segment.
 SEGMENT = 1024
 FORMS = 8
@@ -45,10 +47,11 @@ class Model:
     """Log chances: ``step`` from a turn's speaker (or nobody, the last row) to the next, ``form`` by speaker and form."""
 
     def __init__(self, steps: np.ndarray, forms: np.ndarray):
-        self.step, self.form = (np.log((x + 1) / (x + 1).sum(1, keepdims=True)) for x in (steps, forms))
-        other, wrong = (1 - STAY) / (len(ROLES) - 1), (1 - TRUST) / (len(ROLES) - 1)
+        self.step, self.form = (np.log(LEAST + (1 - LEAST * x.shape[1]) * (x + 1) / (x + 1).sum(1, keepdims=True))
+                                for x in (steps, forms))
+        other = (1 - STAY) / (len(ROLES) - 1)
         self.same = np.log(np.full((3, 3), other) + np.eye(3) * (STAY - other))
-        self.marker = np.log(np.full((3, 3), wrong) + np.eye(3) * (TRUST - wrong))
+        self.marker = np.where(np.eye(3) > 0, 0.0, -np.inf)
 
     def lines(self, turn: dict) -> list[tuple[str, np.ndarray, np.ndarray]]:
         """(text without marker, chances of a step to it, chances of what is seen) for each line of a turn."""

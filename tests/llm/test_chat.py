@@ -1,4 +1,7 @@
+from itertools import product
+
 import numpy as np
+import pytest
 
 from astrolabe.llm import chat
 
@@ -24,6 +27,19 @@ def test_hidden_markers_are_recovered(spark):
     assert all(got[c, t] == role for c, t, _, role, m in rows if m)
 
 
+@pytest.mark.parametrize("times", [1, 10, 1_000_000])
+def test_markers_win_however_many_turns_are_counted(times):
+    """Also where a speaker follows itself, which the counts never show."""
+    steps = np.array([[0, 304, 0], [0, 0, 2121], [0, 1587, 0], [304, 696, 0]])
+    forms = np.array([[196, 0, 138, 0, 74, 0, 62, 0], [1824, 0, 1188, 0, 718, 0, 488, 0], [2425, 0, 1913, 0, 1348, 0, 3204, 0]])
+    model = chat.Model(steps * times, forms * times)
+    for text in ("Made up for the test.", "Is it made up?", "Made up for the test. " * 20):
+        for n in range(1, 6):
+            for roles in product(chat.ROLES, repeat=n):
+                seen = [(step, s) for r in roles for _, step, s in model.lines({"marker": r, "text": text})]
+                assert [chat.ROLES[i] for i in chat.likeliest(seen)[1:]] == list(roles)
+
+
 def test_markers_inside_a_text_start_new_messages(spark):
     text = "User: What now?\nAssistant: Wait.\nA while longer."
     turns = spark.createDataFrame([(1, 0, text, None), (1, 1, None, None), (None, None, "", "bot")],
