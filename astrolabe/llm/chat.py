@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from astrolabe.llm.text import beside
 from astrolabe.session import materialize
 
 ROLES = ("system", "user", "assistant")
@@ -31,7 +32,7 @@ MARKER = re.compile(rf"\s*(?:#+\s*|<\|?|\[|\*\*)?({'|'.join(SPEAKER)})(?:\|?>|\]
 STAY = 0.995
 #: Least share of every step between speakers and of every form, however many turns are counted.
 LEAST = 0.01
-#: Turns of a segment.
+#: Most turns of a segment.
 SEGMENT = 1024
 FORMS = 8
 #: Row of a conversation's start among the speakers.
@@ -90,8 +91,13 @@ def likeliest(steps: list[tuple[np.ndarray, np.ndarray]], before: int = NOBODY,
 def train(turns: DataFrame) -> Model:
     """Count steps between speakers and line forms over all turns whose marker names a role."""
     known = turns.where(F.col("marker").isin(*ROLES))
-    order = Window.partitionBy("conversation", "segment").orderBy("turn", "text")
-    steps = known.withColumn("before", F.lag("marker").over(order)).groupBy("before", "marker").count().collect()
+    inside = known.select("marker", F.lag("marker").over(
+        Window.partitionBy("conversation", "segment").orderBy("at")).alias("before")).where("before IS NOT NULL")
+    ends = known.groupBy("conversation", "segment").agg(
+        F.min_by("marker", "at").alias("marker"), F.max_by("marker", "at").alias("last"))
+    between = ends.select("marker", F.lag("last").over(
+        Window.partitionBy("conversation").orderBy("segment")).alias("before"))
+    steps = inside.unionByName(between).groupBy("before", "marker").count().collect()
     form = F.least(F.lit(3), F.floor(F.char_length("line") / 80)) * 2 + F.rtrim("line").endswith("?").cast("int")
     forms = (known.select("marker", F.explode(F.split("text", "\n")).alias("line"))
              .groupBy("marker", form.cast("int").alias("form")).count().collect())
@@ -103,6 +109,17 @@ def train(turns: DataFrame) -> Model:
     return Model(t, f)
 
 
+def segmented(turns: DataFrame) -> DataFrame:
+    """Add ``at``, which grows with a turn's place in its conversation, and ``segment``.
+
+    All turns are sorted by many tasks and cut by their places, so a segment is small whatever the turn numbers are.
+    """
+    placed = turns.withColumn("row", F.monotonically_increasing_id()).orderBy(
+        "conversation", "turn", "text", "marker", "row").drop("row")
+    return materialize(placed.withColumn("at", F.monotonically_increasing_id())).withColumn(
+        "segment", F.expr(f"at div {SEGMENT}"))
+
+
 def _function(run, kind: str, *columns: Column) -> Column:
     def rows(a: pa.Array, b: pa.Array, c: pa.Array) -> pa.Array:
         return run(zip(a.to_pylist(), b.to_pylist(), c.to_pylist()))
@@ -120,11 +137,11 @@ def format_chats(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
 
     A missing or empty text is one empty line. Missing and unknown markers leave the decision to the
     neighbours. Turns of equal number are ordered by text and marker; repeated rows are repeated turns. Rows
-    without a conversation form one. Segments hold the turns of consecutive numbers.
+    without a conversation form one.
     """
-    rows = turns.select(F.col(conversation).alias("conversation"), F.col(turn).alias("turn"), F.col(text).alias("text"),
-                        F.lower(F.trim(F.col(marker))).alias("marker"),
-                        F.coalesce(F.floor(F.col(turn) / SEGMENT), F.lit(0)).cast("long").alias("segment"))
+    rows = segmented(turns.select(
+        F.col(conversation).alias("conversation"), F.col(turn).cast("long").alias("turn"), F.col(text).alias("text"),
+        F.lower(F.trim(F.col(marker))).alias("marker")))
     model = train(rows)
 
     def transfers(values) -> pa.Array:
@@ -165,8 +182,8 @@ def format_chats(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
 
     none = F.lit(None).cast("int")
     segments = materialize(rows.groupBy("conversation", "segment").agg(F.sort_array(F.collect_list(F.struct(
-        F.col("turn").cast("long").alias("turn"), "text", "marker"))).alias("turns")))
-    several = segments.groupBy("conversation").count().where("count > 1").select("conversation")
+        "at", "turn", "text", "marker"))).alias("turns")))
+    several = beside(segments.groupBy("conversation").count().where("count > 1").select("conversation"))
     long = segments.join(several, segments["conversation"].eqNullSafe(several["conversation"]), "left_semi")
     chained = (long.select("conversation", "segment", _function(transfers, "array<double>", "turns", none, none).alias("transfer"))
                .groupBy("conversation").agg(F.sort_array(F.collect_list(F.struct("segment", "transfer"))).alias("s"))

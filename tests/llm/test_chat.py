@@ -61,3 +61,18 @@ def test_segments_give_the_path_of_the_whole_conversation(spark, monkeypatch):
         monkeypatch.setattr(chat, "SEGMENT", size)
         found.append([r.role for r in chat.format_chats(turns, conversation="c").orderBy("turn").collect()])
     assert len(found[0]) == 90 and found[0] == found[1]
+
+
+def test_segments_stay_small_without_turn_numbers(spark, monkeypatch):
+    """Made-up turns without a conversation, without numbers, and of one number."""
+    rows = [(None, t, f"a{t}", "user") for t in range(50)] + [(1, None, f"b{t % 5}", None) for t in range(50)] + [
+        (2, 3, "c", ["user", "bot"][t % 2]) for t in range(50)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, text string, role string").repartition(3)
+    made, store = [], chat.materialize
+    monkeypatch.setattr(chat, "materialize", lambda df: made.append(store(df)) or made[-1])
+    monkeypatch.setattr(chat, "SEGMENT", 8)
+    got = chat.format_chats(turns).collect()
+    sizes = [r[0] for df in made if "turns" in df.columns for r in df.selectExpr("size(turns)").collect()]
+    assert sum(sizes) == len(got) == 150 and max(sizes) <= 8
+    assert sorted((r.turn, r.messages[0].text, r.role) for r in got if r.conv_id is None) == [
+        (t, f"a{t}", "user") for t in range(50)]
