@@ -122,8 +122,8 @@ def find_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES, threshold:
     """Mark license phrases and notices in every document.
 
     Added columns: ``n_words``; ``phrases``, every place where a phrase's words stand
-    together; ``notices``, one entry for each notice label with the first block in
-    which most of a notice was found, and ``score``, the largest containment (1 for a
+    together; ``notices``, every block that holds enough of a notice, by label and
+    place (blocks overlap by half), and ``score``, the largest containment (1 for a
     phrase, 0 if nothing was found).
 
     Texts are whole; missing and empty ones have no words and no matches. Words that
@@ -142,16 +142,16 @@ def find_licenses(docs: DataFrame, phrases=PHRASES, notices=NOTICES, threshold:
     def row(raw: bytes | None) -> tuple:
         words = plain_words(raw)
         at = [(i, rank[w]) for i, w in enumerate(words) if w in rank]
-        places, best = set(), {}
+        places, blocks = set(), {}
         for index in indexes:
             for t, start, share in index.matches(at):
                 if t.exact:
                     places.update((i, t.label) for i in range(start, start + index.width)
                                   if words[i:i + len(t.words)] == t.words)
-                elif share > best.get(t.label, (0.0, 0))[0]:
-                    best[t.label] = (share, start)
-        score = 1.0 if places else max((s for s, _ in best.values()), default=0.0)
+                else:
+                    blocks[t.label, start] = max(share, blocks.get((t.label, start), 0.0))
+        score = 1.0 if places else max(blocks.values(), default=0.0)
         return (len(words), [{"label": label, "first_word": i} for i, label in sorted(places)],
-                [{"label": k, "first_word": i, "containment": s} for k, (s, i) in sorted(best.items())], score)
+                [{"label": k, "first_word": i, "containment": s} for (k, i), s in sorted(blocks.items())], score)
 
     return with_fields(docs, text_function(row, SCHEMA, F.col(text)))

@@ -32,3 +32,11 @@ def test_notices_are_found_by_containment(texts):
     almost = find_licenses(texts([(0, " ".join(long[:-2]))])).first()
     assert [n.label for n in almost.notices] == ["mit"] and 0.9 <= almost.score < 1
     assert find_licenses(texts([(0, "x")]).limit(0)).count() == 0
+
+
+def test_every_block_with_a_notice_is_reported(texts):
+    filler = "nothing to see here " * 50
+    found = find_licenses(texts([(0, (filler + NOTICES[1][0] + " ") * 3)])).first()
+    for k in range(3):
+        start = 200 * (k + 1) + len(NOTICES[1][0].split()) * k
+        assert any(n.label == "mit" and n.first_word <= start < n.first_word + 64 for n in found.notices)
