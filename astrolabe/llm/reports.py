@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from astrolabe.llm import chat, decontaminate, encoding, licenses, neardup, quality, secrets, sharding, tokens, urls
+from astrolabe.llm import chat, codes, decontaminate, encoding, licenses, neardup, quality, search, secrets, sharding, tokens, urls
 from astrolabe.sources.tables import read_table
 
 
@@ -106,3 +106,17 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages to allow or block by their address."""
     return urls.judge_urls(read_table(spark, folder, "pages").select("page_id", "url")).select(
         "page_id", "host", "path", "rule", "verdict")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as a code of eight bytes, with its squared error and that of all vectors of its label."""
+    coded, books = codes.compress_vectors(read_table(spark, folder, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    numbers = F.transform("entry", lambda e: F.lpad(F.lower(F.hex(e.cast("long"))), 2, "0"))
+    return codes.with_label_error(coded).select(
+        "vec_id", F.array_join(numbers, "").alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten embeddings with the largest inner products with every hundredth one."""
+    return search.top_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
