@@ -1,11 +1,12 @@
 """Group spelling variants: words that differ by one letter from a much more frequent word.
 
-Words are arranged in a trie by how often they hold each of a few letters, one letter a level. One inserted, deleted or
+Words are arranged in a trie by how many letters they have of each of a few groups, one group a level. One inserted, deleted or
 replaced letter raises at most one of these counts and lowers at most one, by one each. A depth-first search therefore
-follows, besides a word's own counts, only paths that spend such a surplus and deficit once; words at the leaves are compared.
+follows, besides a word's own counts, only paths that spend such a deficit and surplus once; words at the leaves are compared.
+Of two words, only the one with the first smaller count looks for the other.
 
-The trie of a large vocabulary is spread over tasks: its top, down to branches of a bounded number of words, is the same
-for all tasks and sends each word to the branches that its search enters; each branch is searched by one task.
+The edit lies in one half of the longer word, so the words share its other half. Words with a half in common form a
+branch, which one task searches; where a branch is large, its words are dealt to several tasks.
 """
 
 from __future__ import annotations
@@ -14,36 +15,29 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import groupby
-from operator import itemgetter, ne
-from zlib import crc32
+from operator import ne
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from astrolabe.llm.text import limit_batches
+from astrolabe.llm.text import beside, limit_batches
 from astrolabe.session import materialize, scratch
 
 LETTER = "[A-Za-z\\u00C0-\\u00FF]"
 LOWER = {c: c + 32 for c in range(65, 91)}
-#: Letters that the levels of the trie count, and last all others together.
-LETTERS = "etainosrlducmpgh"
-LEVELS = len(LETTERS) + 1
+#: Groups of letters that the levels of the trie count. Neighbours in the alphabet fall into different groups.
+GROUPS = 8
+GROUP_OF = bytes(code % GROUPS for code in range(256))
 #: Words of one branch, about, that a task holds.
-BRANCH = 20_000
-#: Levels that are counted at once to find the branches.
-STEP = 3
+BRANCH = 50_000
 #: Different words that a task counts before it hands them on.
 COUNTED = 500_000
 
 
 def letter_counts(word: str) -> tuple[int, ...]:
-    counts = [word.count(c) for c in LETTERS]
-    return (*counts, len(word) - sum(counts))
-
-
-def all_letter_counts(words: pa.Array) -> pa.Array:
-    return pa.array([letter_counts(w) for w in words.to_pylist()], pa.list_(pa.int32()))
+    """How many letters of each group a word has. All letters here have codes below 256."""
+    return tuple(map(word.encode("latin-1").translate(GROUP_OF).count, range(GROUPS)))
 
 
 def one_edit(a: str, b: str) -> bool:
@@ -58,16 +52,8 @@ def one_edit(a: str, b: str) -> bool:
     return a[at:] == b[at + 1:]
 
 
-def enter(counts: tuple[int, ...], path: tuple[int, ...], surplus: int, deficit: int) -> bool:
-    """Whether a word with these counts can become one with those of the path, within the budget."""
-    for mine, other in zip(counts, path):
-        if mine > other:
-            surplus -= mine - other
-        elif mine < other:
-            deficit -= other - mine
-        if surplus < 0 or deficit < 0:
-            return False
-    return True
+#: Differences of counts that the budget allows, in order: with nothing spent, after the deficit, and after both.
+ALLOWED = ([], [1], [1, -1]), ([], [-1]), ([],)
 
 
 class Trie:
@@ -83,21 +69,20 @@ class Trie:
         return {count: self._node(list(some), depth + 1) for count, some in groupby(items, lambda item: item[0][depth])}
 
     def search(self, counts: tuple[int, ...]) -> list:
-        """Values of all paths that a word with these counts can reach by one edit, or without any."""
-        found, open_nodes = [], [(self.top, 0, 1, 1)]
+        """Values of the word's own path, and of those that one edit reaches by raising a count first."""
+        found, open_nodes = [], [(self.top, 0, 0)]
         while open_nodes:
-            node, depth, surplus, deficit = open_nodes.pop()
+            node, depth, spent = open_nodes.pop()
             if type(node) is tuple:
-                if enter(counts[depth:], node[0][depth:], surplus, deficit):
+                differ = [other - mine for mine, other in zip(counts[depth:], node[0][depth:]) if other != mine]
+                if differ in ALLOWED[spent]:
                     found.append(node[1])
                 continue
             count = counts[depth]
             if count in node:
-                open_nodes.append((node[count], depth + 1, surplus, deficit))
-            if surplus and count - 1 in node:
-                open_nodes.append((node[count - 1], depth + 1, 0, deficit))
-            if deficit and count + 1 in node:
-                open_nodes.append((node[count + 1], depth + 1, surplus, 0))
+                open_nodes.append((node[count], depth + 1, spent))
+            if spent < 2 and (other := count + 1 - 2 * spent) in node:
+                open_nodes.append((node[other], depth + 1, spent + 1))
         return found
 
 
@@ -123,96 +108,87 @@ def count_words(texts: DataFrame, text: str, shortest: int) -> DataFrame:
     return texts.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def branches(words: DataFrame) -> list[tuple[tuple[int, ...], int]]:
-    """Tops of the trie's branches, and into how many pieces to cut the words of each.
+def halves(longer: Column) -> list[Column]:
+    """Names of the branches of a word and those one edit away, by what they share, if the longer one has so many letters."""
+    half = F.floor(longer / 2).cast("int")
+    return [F.concat_ws("-", longer, F.left("word", half), F.lit("")), F.concat_ws("-", longer, F.lit(""), F.right("word", half))]
+
+
+def visits(words: DataFrame) -> DataFrame:
+    """Each word once for every branch that holds it, marked ``home``, and once for every one that it has to search.
 
-    A path of counts with more than ``BRANCH`` words is followed further down. Only words that agree in all counts can
-    still be too many; they are dealt to several pieces.
+    A word looks for words of its own length and for longer ones.
     """
-    done, wide, depth = [], [()], 0
-    while wide:
-        next_depth = min(depth + STEP, LEVELS) if depth or words.count() > BRANCH else 0
-        rows = words.withColumn("path", F.slice("counts", 1, next_depth) if next_depth else F.array().cast("array<int>"))
-        if depth:
-            above = rows.sparkSession.createDataFrame([(list(p),) for p in wide], "above array<int>")
-            rows = rows.join(F.broadcast(above), F.slice("counts", 1, depth) == F.col("above"), "left_semi")
-        found = [(tuple(path), n) for path, n in rows.groupBy("path").count().collect()]
-        done += [(p, -(-n // BRANCH)) for p, n in found if n <= BRANCH or next_depth == LEVELS]
-        wide = [p for p, n in found if n > BRANCH and next_depth < LEVELS]
-        depth = next_depth
-    return sorted(done)
-
-
-def visits(words: DataFrame, tops: list[tuple[tuple[int, ...], int]]) -> DataFrame:
-    """Each word once for each piece that it has to search, and once more, marked ``home``, for the one that holds it."""
-    shared = words.sparkSession.sparkContext.broadcast(tops)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        top = Trie([(path, (path, i, pieces)) for i, (path, pieces) in enumerate(shared.value)])
-        for batch in batches:
-            row, branch, piece, home = [], [], [], []
-            for r, (word, counts) in enumerate(zip(batch["word"].to_pylist(), batch["counts"].to_pylist())):
-                for path, i, pieces in top.search(tuple(counts)):
-                    asked = [(p, False) for p in range(pieces)]
-                    if tuple(counts[:len(path)]) == path:
-                        asked.append((crc32(word.encode()) % pieces, True))
-                    row += [r] * len(asked)
-                    branch += [i] * len(asked)
-                    piece += [p for p, _ in asked]
-                    home += [h for _, h in asked]
-            yield pa.RecordBatch.from_arrays(
-                [batch["word"].take(pa.array(row, pa.int64())), batch["n"].take(pa.array(row, pa.int64())),
-                 pa.array(branch, pa.int32()), pa.array(piece, pa.int32()), pa.array(home, pa.bool_())],
-                ["word", "n", "branch", "piece", "home"])
-
-    return words.mapInArrow(send, "word string, n long, branch int, piece int, home boolean")
-
-
-class Branch:
-    """Words of one branch, found by their counts and then by the letters that one edit leaves at an end."""
-
-    def __init__(self, words: list[tuple[str, int]], kept: int):
-        self.kept, leaves = kept, {}
-        for word, n in words:
-            leaf = leaves.setdefault(letter_counts(word), {})
-            for end in self._ends(word):
-                leaf.setdefault(end, []).append((word, n))
-        self.trie = Trie(sorted(leaves.items(), key=itemgetter(0)))
-
-    def _ends(self, word: str) -> tuple:
-        return word[:self.kept], (word[len(word) - self.kept:],)
-
-    def near(self, word: str) -> set[tuple[str, int]]:
-        """Words, with their numbers, that one edit away from the given one."""
-        ends = self._ends(word)
-        return {other for leaf in self.trie.search(letter_counts(word)) for end in ends for other in leaf.get(end, ())
-                if one_edit(word, other[0])}
-
-
-def near_words(visiting: DataFrame, shortest: int) -> DataFrame:
-    """For each word and branch with near words: their number, and the most frequent of them (ties: the first)."""
+    n = F.length("word")
+    held = words.select("word", "n", F.lit(True).alias("home"), F.explode(F.array(*halves(n))).alias("branch"))
+    asked = words.select("word", "n", F.lit(False).alias("home"), F.explode(F.array(*halves(n), *halves(n + 1))).alias("branch"))
+    large = held.groupBy("branch").count().where(F.col("count") > BRANCH).select(
+        "branch", F.ceil(F.col("count") / BRANCH).alias("pieces"))
+    pieces = F.coalesce("pieces", F.lit(1))
+    piece = F.when(F.col("home"), F.array(F.pmod(F.xxhash64("word"), pieces))).otherwise(F.sequence(F.lit(0), pieces - 1))
+    return held.unionByName(asked).join(beside(large), "branch", "left").select(
+        "word", "n", "home", "branch", F.explode(piece).alias("piece"))
+
+
+def near(word: str, counts: tuple[int, ...], branch: Trie) -> list[tuple[str, int]]:
+    """Words, with their numbers, that are one edit away and do not look for the given one themselves."""
+    return [other for own, leaf in branch.search(counts) for other in leaf
+            if (own != counts or other[0] > word) and one_edit(word, other[0])]
+
+
+def arranged(words: list[tuple[str, int]]) -> Trie:
+    """A trie of words, with their numbers, by letter counts."""
+    leaves: dict[tuple[int, ...], list] = {}
+    for word, n in words:
+        leaves.setdefault(letter_counts(word), []).append((word, n))
+    return Trie([(counts, (counts, leaves[counts])) for counts in sorted(leaves)])
+
+
+class Nearest:
+    """Number of near words of each word, and the most frequent of them (ties: the first)."""
+
+    def __init__(self):
+        self.found: dict[str, tuple[int, tuple[int, str]]] = {}
+
+    def add(self, word: str, other: str, n: int) -> None:
+        near, best = self.found.get(word, (0, (0, "")))
+        self.found[word] = near + 1, min(best, (-n, other))
+
+    def batch(self) -> pa.RecordBatch:
+        """What was found, which is then forgotten."""
+        near, best = zip(*self.found.values()) if self.found else ((), ())
+        columns = [pa.array(self.found.keys(), pa.string()), pa.array(near, pa.int64()),
+                   pa.array([b[0] for b in best], pa.int64()), pa.array([b[1] for b in best], pa.string())]
+        self.found = {}
+        return pa.RecordBatch.from_arrays(columns, ["word", "near", "less", "form"])
+
+
+def near_words(visiting: DataFrame) -> DataFrame:
+    """Partial results of ``Nearest`` for each word: ``near``, ``less`` (the best one's negative number) and ``form``."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, members, branch = None, [], None
+        now, members, branch, nearest = None, [], None, Nearest()
         for batch in batches:
-            out = []
-            for word, n, *place, home in zip(*(batch[c].to_pylist() for c in ("word", "n", "branch", "piece", "home"))):
+            for word, n, home, *place in zip(*(batch[c].to_pylist() for c in ("word", "n", "home", "branch", "piece"))):
                 if place != now:
                     now, members, branch = place, [], None
                 if home:
                     members.append((word, n))
-                else:
-                    branch = branch or Branch(members, (shortest - 1) // 2)
-                    near = branch.near(word)
-                    if near:
-                        form, most = min(near, key=lambda other: (-other[1], other[0]))
-                        out.append((word, len(near), most, form))
-            columns = list(zip(*out)) or [()] * 4
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64(), pa.string()))],
-                ["word", "near", "most", "form"])
+                    continue
+                if not members:
+                    continue
+                if branch is None:
+                    longer, start, _ = place[0].split("-")
+                    branch, same = arranged(members), 0 if start else int(longer) // 2
+                for other, often in near(word, letter_counts(word), branch):
+                    if not same or word[:same] != other[:same]:  # else the branch of their common start has the pair
+                        nearest.add(word, other, often)
+                        nearest.add(other, word, n)
+            if len(nearest.found) > BRANCH:
+                yield nearest.batch()
+        yield nearest.batch()
 
     placed = visiting.repartition("branch", "piece").sortWithinPartitions("branch", "piece", F.desc("home"))
-    return placed.mapInArrow(search, "word string, near long, most long, form string")
+    return placed.mapInArrow(search, "word string, near long, less long, form string")
 
 
 def follow(forms: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -230,7 +206,7 @@ def follow(forms: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFram
 def group_spellings(texts: DataFrame, text: str = "text", shortest: int = 7, least: int = 2, ratio: int = 10) -> DataFrame:
     """Words of all texts with the more frequent word that each is a variant of.
 
-    Words are runs of Latin letters, with A-Z in lower case, of at least ``shortest`` letters and ``least`` occurrences.
+    Words are runs of Latin letters, with A-Z in lower case, of at least ``shortest`` letters (2 or more) and ``least`` occurrences.
     Returns ``word``, its number ``n``, ``n_near`` (words that differ by one inserted, deleted or replaced letter), ``form``
     (the most frequent of them, if it occurs at least ``ratio`` times as often; of equals the first in code-point order),
     ``form_n`` (its number), and ``root`` (the word at the end of the chain of forms, or the word itself).
@@ -238,13 +214,12 @@ def group_spellings(texts: DataFrame, text: str = "text", shortest: int = 7, lea
     Missing and empty texts have no words; long ones count whole; repeated rows count each. An empty table gives an empty
     result. Other columns are not read.
     """
-    spark = texts.sparkSession
-    with scratch(spark) as keep:
-        found = keep(count_words(texts, text, shortest).where(F.col("n") >= least))
-        words = keep(found.withColumn("counts", F.arrow_udf(all_letter_counts, "array<int>")("word")))
-        visiting = visits(words, branches(words))
-        best = near_words(visiting, shortest).groupBy("word").agg(
-            F.sum("near").alias("n_near"), F.min(F.struct((-F.col("most")).alias("less"), "form")).alias("best"))
+    if shortest < 2:
+        raise ValueError("words must have two letters or more")
+    with scratch(texts.sparkSession) as keep:
+        words = keep(count_words(texts, text, shortest).where(F.col("n") >= least))
+        best = near_words(visits(words)).groupBy("word").agg(
+            F.sum("near").alias("n_near"), F.min(F.struct("less", "form")).alias("best"))
         near = keep(words.select("word", "n").join(best, "word", "left").select(
             "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), (-F.col("best.less")).alias("form_n"), "best.form"))
         often = F.col("form_n") >= F.col("n") * ratio

@@ -29,7 +29,7 @@ def by_hand(counts, letters, ratio):
     return out
 
 
-@pytest.mark.parametrize("branch", [20_000, 12])
+@pytest.mark.parametrize("branch", [50_000, 3])
 def test_variants_equal_those_of_all_edits(spark, texts, monkeypatch, branch):
     monkeypatch.setattr(spelling, "BRANCH", branch)
     r = random.Random(8)
