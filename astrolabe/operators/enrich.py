@@ -13,10 +13,10 @@ The job has four stages, all plain DataFrame operations:
    followed by the exact ``lo <= ts < hi`` test. Every (window, sample) pair
    meets in exactly one bin, so nothing is counted twice, and a hot parameter
    is spread over as many join keys as it has bins.
-3. Aggregates: one grouped aggregate per window slot computes every
-   single-series statistic at once (partial aggregation before the shuffle);
-   position-paired modes number each series and join the two sides by
-   position.
+3. Aggregates: single-series statistics and quantiles come from ``ranges``, which
+   adds up time bins instead of joining samples to windows. Modes that need the
+   samples in order number each series bin by bin and add the count of the bins
+   before, so a long window is the work of many tasks.
 4. ``enrich_products`` turns the statistics into one row per result item, with
    a status for empty windows, unequal pairs and unknown parameters.
 """
@@ -25,12 +25,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from astrolabe.functions.values import numeric_value
 from astrolabe.operators.products import exposure_span
+from astrolabe.operators.ranges import RANGE, range_quantiles, range_stats
 from astrolabe.operators.telemetry import current_samples
 from astrolabe.session import materialize
 
@@ -43,6 +46,9 @@ PAIR_MODES = ("corr", "dist", "absdist", "sumprod")
 SAMPLE_MODES = ("compressed", "table")
 
 WINDOW_KEY = ("product_id", "request")
+SERIES = (*WINDOW_KEY, "slot")
+#: Blocks of up to so many values are multiplied directly; longer ones go through a Fourier transform.
+DIRECT = 256
 
 
 def _plus_seconds(ts: Column, secs: Column) -> Column:
@@ -104,8 +110,8 @@ def window_samples(windows: DataFrame, samples: DataFrame, bin_seconds: int = DE
                    carry: Sequence[str] = ()) -> DataFrame:
     """Interval join of resolved windows with the current samples of their parameters.
 
-    Returns one row per window slot and sample with ``lo <= ts < hi``. The
-    samples are first narrowed to the requested pids and to the overall time
+    Returns one row per window slot and sample with ``lo <= ts < hi``, and the
+    time bin ``bin`` in which they met. The samples are first narrowed to the requested pids and to the overall time
     span of the windows; both bounds are pushed into the Parquet scan.
     ``carry`` names extra window columns to keep on each row.
     """
@@ -120,65 +126,41 @@ def window_samples(windows: DataFrame, samples: DataFrame, bin_seconds: int = DE
                             & (F.col("ts") < F.lit(bounds["hi"])))
     cur = current_samples(sel, ("validity", "v_long", "v_double", "v_string"))
     width = int(bin_seconds) * MICROS
-    cur = cur.select("pid", "ts", F.floor(F.unix_micros("ts") / width).alias("_bin"),
+    cur = cur.select("pid", "ts", F.floor(F.unix_micros("ts") / width).alias("bin"),
                      numeric_value().alias("value"), F.col("v_string").alias("text"), "validity")
     wb = live.select(*keep, F.explode(F.sequence(
-        F.floor(F.unix_micros("lo") / width), F.floor((F.unix_micros("hi") - 1) / width))).alias("_bin"))
-    j = wb.join(cur, ["pid", "_bin"]).where((F.col("ts") >= F.col("lo")) & (F.col("ts") < F.col("hi")))
+        F.floor(F.unix_micros("lo") / width), F.floor((F.unix_micros("hi") - 1) / width))).alias("bin"))
+    j = wb.join(cur, ["pid", "bin"]).where((F.col("ts") >= F.col("lo")) & (F.col("ts") < F.col("hi")))
     return j.select("product_id", "request", "slot", "param", "pid", "ts", "value", "text", "validity",
-                    "lo", "hi", *carry)
+                    "lo", "hi", "bin", *carry)
 
 
-def percentile_args(windows: DataFrame) -> list[float]:
-    """Distinct percentile arguments of the requests present (configuration sized)."""
-    return sorted({float(r.arg) for r in windows.where((F.col("mode") == "percentile") & F.col("arg").isNotNull())
-                   .select("arg").distinct().collect()})
+def single_stats(windows: DataFrame, samples: DataFrame) -> DataFrame:
+    """Per single-parameter window: its statistics, zero counts for empty windows.
 
-
-def series_stats(ws: DataFrame, pct_args: Sequence[float] = ()) -> DataFrame:
-    """Every single-series statistic of each window slot.
-
-    Moments, extremes, first/last and the line fit share one hash aggregate.
-    Exact medians and percentiles need per-group value buffers, so they run
-    in a second aggregate over only the rows of requests that ask for them,
-    and are joined back by window slot.
+    Windows of the same parameter and time are evaluated once, whatever product or request they belong to.
     """
-    v = F.col("value")
-    x = (F.unix_micros("ts") - F.unix_micros("lo")) / F.lit(float(MICROS))
-    ts_if_value = F.when(v.isNotNull(), F.col("ts"))
-    mode = F.col("mode")
-    key = [*WINDOW_KEY, "slot"]
-    out = ws.groupBy(*key).agg(
-        F.count(v).alias("n"), F.sum(v).alias("sum"), F.avg(v).alias("avg"),
-        F.stddev_pop(v).alias("std"), F.var_pop(v).alias("var"), F.min(v).alias("min"), F.max(v).alias("max"),
-        F.min_by(v, ts_if_value).alias("first"), F.max_by(v, ts_if_value).alias("last"),
-        F.regr_slope(v, x).alias("slope"), F.regr_intercept(v, x).alias("intercept"),
-        F.regr_r2(v, x).alias("_r2"))
-    q_aggs = [F.median(F.when(mode.isin("median", "summary"), v)).alias("median")]
-    for i, p in enumerate(pct_args):
-        sel = F.when((mode == "percentile") & (F.col("arg") == F.lit(p)), v)
-        q_aggs.append(F.percentile(sel, F.lit(p / 100.0)).alias(f"_p{i}"))
-    quant = ws.where(mode.isin("median", "summary", "percentile") & v.isNotNull()).groupBy(*key).agg(*q_aggs)
-    out = out.join(quant, key, "left")
-    r2 = F.when((F.col("n") >= 2) & (F.col("var") > 0), F.col("_r2"))
-    fit = F.col("n") >= 2
-    return out.withColumn("r2", r2).withColumn("slope", F.when(fit, F.col("slope"))).withColumn(
-        "intercept", F.when(fit, F.col("intercept"))).drop("_r2")
-
-
-def _pct_value(pct_args: Sequence[float]) -> Column:
-    expr = F.lit(None).cast("double")
-    for i, p in enumerate(pct_args):
-        expr = F.when(F.col("arg") == F.lit(p), F.col(f"_p{i}")).otherwise(expr)
-    return expr
-
-
-def single_stats(windows: DataFrame, ws: DataFrame, pct_args: Sequence[float]) -> DataFrame:
-    """Per single-parameter window: its statistics, zero counts for empty windows."""
     base = windows.where((F.col("slot") == 1) & (F.col("n_params") == 1) & F.col("pid").isNotNull())
-    stats = series_stats(ws, pct_args)
-    out = base.join(stats, [*WINDOW_KEY, "slot"], "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0)))
-    return out.withColumn("pct", _pct_value(pct_args))
+    half = F.col("mode").isin("median", "summary")
+    base = materialize(base.withColumn("p", F.when(half, 50.0).when(F.col("mode") == "percentile", F.col("arg"))))
+    out = base.join(range_stats(base, samples), RANGE, "left").join(range_quantiles(base, samples), [*RANGE, "p"], "left")
+    return out.withColumns({"n": F.coalesce("n", F.lit(0)), "median": F.when(half, F.col("quantile")),
+                            "pct": F.when(F.col("mode") == "percentile", F.col("quantile"))})
+
+
+def in_bins(ws: DataFrame, made: Column, name: str) -> DataFrame:
+    """One row for each time bin of a series, with the given aggregate of its samples."""
+    return ws.groupBy(*SERIES, "bin").agg(made.alias(name))
+
+
+def numbered(ws: DataFrame) -> DataFrame:
+    """Number the non-null values of each series from 1 in time order, as ``position``, bin by bin."""
+    vals = ws.where(F.col("value").isNotNull()).select(*SERIES, "bin", "ts", "value")
+    earlier = Window.partitionBy(*SERIES).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    before = in_bins(vals, F.count("*"), "n").select(*SERIES, "bin", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy(*SERIES, "bin").orderBy("ts"))
+    return vals.withColumn("place", place).join(before, [*SERIES, "bin"]).select(
+        *SERIES, "ts", "value", (F.col("before") + F.col("place")).alias("position"))
 
 
 def aligned_pairs(ws: DataFrame) -> DataFrame:
@@ -187,9 +169,7 @@ def aligned_pairs(ws: DataFrame) -> DataFrame:
     Each side is numbered from 1 over its non-null values; a full outer join on
     the position keeps the longer side's tail with nulls opposite.
     """
-    vals = ws.where(F.col("value").isNotNull())
-    w = Window.partitionBy(*WINDOW_KEY, "slot").orderBy("ts")
-    num = vals.select(*WINDOW_KEY, "slot", "ts", "value", F.row_number().over(w).alias("position"))
+    num = numbered(ws)
     xs = num.where(F.col("slot") == 1).select(*WINDOW_KEY, "position", F.col("ts").alias("x_ts"),
                                               F.col("value").alias("x"))
     ys = num.where(F.col("slot") == 2).select(*WINDOW_KEY, "position", F.col("ts").alias("y_ts"),
@@ -228,36 +208,47 @@ def regression_status(ps: DataFrame) -> Column:
             .when(F.col("nx") < 2, "no_data").otherwise("ok"))
 
 
-def cross_correlation(windows: DataFrame, ws: DataFrame) -> DataFrame:
+def sliding_products(long: pa.Array, short: pa.Array) -> pa.Array:
+    """Dot products of two blocks at every shift at which they overlap.
+
+    Long blocks go through a Fourier transform, whose error is about 1e-15 of the product of the blocks' lengths as vectors.
+    """
+    out = []
+    for x, y in zip(long, short):
+        x, y = x.values.to_numpy(), y.values.to_numpy()
+        n = len(x) + len(y) - 1
+        size = 1 << n.bit_length()
+        out.append(np.correlate(x, y, "full") if min(len(x), len(y)) <= DIRECT else
+                   np.fft.irfft(np.fft.rfft(x, size) * np.fft.rfft(y[::-1], size), size)[:n])
+    return pa.array(out, pa.list_(pa.float64()))
+
+
+def cross_correlation(windows: DataFrame, ws: DataFrame, block: int = 4096) -> DataFrame:
     """Sliding dot product of two series: one sum per full-overlap lag.
 
-    With series lengths n and m, the shorter series slides along the longer one
-    over ``|n - m| + 1`` lags. Each short-side value is exploded over the lags
-    and meets its long-side partner in an equi-join on position, so the work is
-    spread across tasks. This produces exactly the ``min(n, m) * (|n - m| + 1)``
-    products the definition sums, never all ``n * m`` pairs; equal lengths give
-    the single lag 0 and one product per position.
+    With series lengths n and m, the shorter series slides along the longer one over ``|n - m| + 1`` lags. Both are cut into
+    blocks of consecutive values. Two blocks that meet at some lag give their part of all its neighbours at once, and
+    the parts of a lag are added up. Equal lengths give the single lag 0, for which each block meets one or two.
     """
     base = windows.where((F.col("n_params") == 2) & (F.col("slot") == 1)).select(*WINDOW_KEY)
-    vals = ws.where(F.col("value").isNotNull())
-    w = Window.partitionBy(*WINDOW_KEY, "slot").orderBy("ts")
-    num = vals.select(*WINDOW_KEY, "slot", "value", F.row_number().over(w).alias("pos"))
+    num = numbered(ws).withColumn("at", F.col("position") - 1)
     counts = num.groupBy(*WINDOW_KEY).agg(
         F.count(F.when(F.col("slot") == 1, 1)).alias("n"), F.count(F.when(F.col("slot") == 2, 1)).alias("m"))
-    sized = num.join(counts, list(WINDOW_KEY))
-    x_long = F.col("n") >= F.col("m")
-    short_slot = F.when(x_long, F.lit(2)).otherwise(F.lit(1))
-    diff = F.abs(F.col("n") - F.col("m"))
-    short = sized.where(F.col("slot") == short_slot).select(
-        *WINDOW_KEY, "value", "pos", "n", "m", F.explode(F.sequence(F.lit(0), diff)).alias("j"))
-    long_ = sized.where(F.col("slot") != short_slot).select(
-        *WINDOW_KEY, F.col("pos").alias("lpos"), F.col("value").alias("lvalue"))
-    short = short.withColumn("lpos", F.col("pos") + F.col("j"))
-    prod = short.join(long_, [*WINDOW_KEY, "lpos"]).select(
-        *WINDOW_KEY, "j", "n", "m", (F.col("value") * F.col("lvalue")).alias("xy"))
-    lag = F.when(F.col("n") >= F.col("m"), F.col("j")).otherwise(F.abs(F.col("n") - F.col("m")) - F.col("j"))
-    sums = prod.groupBy(*WINDOW_KEY, "j", "n", "m").agg(F.sum("xy").alias("value")).select(
-        *WINDOW_KEY, lag.cast("int").alias("lag"), "value", F.lit("ok").alias("status"))
+    blocks = num.groupBy(*SERIES, F.floor(F.col("at") / block).alias("block")).agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("at", "value"))), lambda v: v["value"]).alias("values"))
+    blocks = blocks.join(counts, list(WINDOW_KEY))
+    is_long = (F.col("slot") == 1) == (F.col("n") >= F.col("m"))
+    lags = F.abs(F.col("n") - F.col("m"))
+    shifts = F.sequence(F.lit(0), F.floor((lags + block - 1) / block))
+    short = blocks.where(~is_long).select(*WINDOW_KEY, "n", "m", F.col("values").alias("short"), F.explode(shifts).alias("shift"),
+                                          (F.col("block") + F.col("shift")).alias("block"))
+    long = blocks.where(is_long).select(*WINDOW_KEY, "block", F.col("values").alias("long"))
+    parts = short.join(long, [*WINDOW_KEY, "block"]).select(
+        *WINDOW_KEY, "n", "m", (F.col("shift") * block - F.size("short") + 1).alias("first"),
+        F.posexplode(F.arrow_udf(sliding_products, "array<double>")("long", "short")).alias("k", "xy"))
+    j = F.col("first") + F.col("k")
+    sums = parts.where(j.between(0, lags)).groupBy(*WINDOW_KEY, F.when(F.col("n") >= F.col("m"), j).otherwise(lags - j).cast(
+        "int").alias("lag")).agg(F.sum("xy").alias("value")).select(*WINDOW_KEY, "lag", "value", F.lit("ok").alias("status"))
     empty = base.join(counts.where((F.col("n") > 0) & (F.col("m") > 0)), list(WINDOW_KEY), "left_anti").select(
         *WINDOW_KEY, F.lit(None).cast("int").alias("lag"), F.lit(None).cast("double").alias("value"),
         F.lit("no_data").alias("status"))
@@ -265,12 +256,16 @@ def cross_correlation(windows: DataFrame, ws: DataFrame) -> DataFrame:
 
 
 def change_points(ws: DataFrame) -> DataFrame:
-    """First sample of each window and every sample whose (value, text) differs from its predecessor."""
-    w = Window.partitionBy(*WINDOW_KEY, "slot").orderBy("ts")
-    prev_v, prev_t = F.lag("value").over(w), F.lag("text").over(w)
-    first = F.row_number().over(w) == 1
-    keep = first | ~(F.col("value").eqNullSafe(prev_v) & F.col("text").eqNullSafe(prev_t))
-    return ws.select(*WINDOW_KEY, "ts", "value", "text", keep.alias("_keep")).where("_keep").drop("_keep")
+    """First sample of each window and every sample whose (value, text) differs from its predecessor.
+
+    The first sample of a time bin follows the last one of the nearest earlier bin that has any.
+    """
+    now = F.struct("value", "text")
+    bins = in_bins(ws, F.max_by(now, "ts"), "last")
+    carried = bins.select(*SERIES, "bin", F.lag("last").over(Window.partitionBy(*SERIES).orderBy("bin")).alias("carried"))
+    before = F.coalesce(F.lag(now).over(Window.partitionBy(*SERIES, "bin").orderBy("ts")), F.col("carried"))
+    kept = ws.join(carried, [*SERIES, "bin"]).withColumn("before", before).where(~F.col("before").eqNullSafe(now))
+    return kept.select(*WINDOW_KEY, "ts", "value", "text")
 
 
 # ---------------------------------------------------------------------------
@@ -360,14 +355,12 @@ def enrich(windows: DataFrame, samples: DataFrame, bin_seconds: int = DEFAULT_BI
     so the samples joined grow with the distinct windows and not with the products. See ``evaluate``.
     """
     windows = materialize(windows)
-    first = windows.where(F.col("slot") == 1).select("product_id", "creator", "request", "lo", "hi")
-    shared = first.groupBy(F.col("creator").alias("_c"), F.col("request").alias("_r"), F.col("lo").alias("_lo"),
-                           F.col("hi").alias("_hi")).agg(F.min("product_id").alias("_by"))
-    same = (F.col("creator") == F.col("_c")) & (F.col("request") == F.col("_r")) & F.col("lo").eqNullSafe(
-        F.col("_lo")) & F.col("hi").eqNullSafe(F.col("_hi"))
-    owners = materialize(first.join(shared, same).select("product_id", "request", "_by"))
-    own = owners.where(F.col("product_id") == F.col("_by")).select("product_id", "request")
-    found = evaluate(windows.join(own, list(WINDOW_KEY), "left_semi"), samples, bin_seconds)
+    span = ("creator", "request", "slot", "lo", "hi")
+    shared = windows.groupBy(*(F.col(c).alias(f"_{c}") for c in span)).agg(F.min("product_id").alias("_by"))
+    windows = materialize(windows.join(
+        shared, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in span]).drop(*(f"_{c}" for c in span)))
+    owners = windows.where(F.col("slot") == 1).select("product_id", "request", "_by")
+    found = evaluate(windows.where(F.col("product_id") == F.col("_by")), samples, bin_seconds)
     return found.withColumnRenamed("product_id", "_by").join(owners, ["_by", "request"]).select(*RESULT_SCHEMA)
 
 
@@ -379,27 +372,22 @@ def evaluate(windows: DataFrame, samples: DataFrame, bin_seconds: int = DEFAULT_
     ``length_mismatch`` for pair modes whose series differ in length, and
     ``unknown_parameter`` when a requested name is not catalogued.
 
-    The windows and the interval join run once and their rows are
-    checkpointed (parsing product headers and names is not repeated per mode
-    family); every mode family then reads them, selecting its requests by the ``mode`` and
-    ``n_params`` columns the rows carry, so no further joins are needed to
-    split the work.
+    The windows are read several times, so they should be stored. The samples inside those windows whose modes need them
+    in order are stored here; every such mode family reads them, selecting its requests by the ``mode`` and ``n_params`` columns the rows carry.
     """
     if "function" not in windows.columns:
         windows = windows.withColumn("function", F.lit(None).cast("string"))
-    windows = materialize(windows)
     known_w = windows.where(F.col("n_unknown") == 0)
-    ws = materialize(window_samples(known_w, samples, bin_seconds, carry=("mode", "arg", "n_params", "ordinal")))
-    pct = percentile_args(ws)
     m, n_par = F.col("mode"), F.col("n_params")
     single_c = (m.isin(*SINGLE_MODES) | (m == "linear")) & (n_par == 1)
     pair_c = (m.isin(*PAIR_MODES) | (m == "linear")) & (n_par == 2)
     sample_c = m.isin(*SAMPLE_MODES)
+    ws = materialize(window_samples(known_w.where(~single_c), samples, bin_seconds, carry=("mode", "arg", "n_params", "ordinal")))
 
     req = windows.where(F.col("slot") == 1).select(*WINDOW_KEY, "ordinal", "mode", "n_params", "n_unknown", "function")
     parts = [_result(req.where(F.col("n_unknown") > 0), F.lit(None), F.lit(None), F.lit("unknown_parameter"))]
 
-    st = single_stats(known_w.where(single_c), ws.where(single_c), pct)
+    st = single_stats(known_w.where(single_c), samples)
     n = F.col("n").cast("double")
     items = (
         F.when(m == "summary", _items(("cnt", n), ("sum", F.col("sum")), ("avg", F.col("avg")),

@@ -34,8 +34,12 @@ def _known(windows: DataFrame) -> DataFrame:
     return windows.where(F.col("n_unknown") == 0)
 
 
-def _mode_windows(spark, root, modes, n_params=None) -> tuple[DataFrame, DataFrame]:
-    w = _known(resolved_windows(spark, root)).where(F.col("mode").isin(*modes))
+def _mode_windows(spark, root, modes) -> DataFrame:
+    return _known(resolved_windows(spark, root)).where(F.col("mode").isin(*modes))
+
+
+def _mode_samples(spark, root, modes, n_params=None) -> tuple[DataFrame, DataFrame]:
+    w = _mode_windows(spark, root, modes)
     if n_params is not None:
         w = w.where(F.col("n_params") == n_params)
     ws = E.window_samples(w, _samples(spark, root), carry=("mode", "arg"))
@@ -54,8 +58,7 @@ def window_samples(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _single(spark, root, modes):
-    w, ws = _mode_windows(spark, root, modes, n_params=1)
-    return E.single_stats(w, ws, E.percentile_args(w))
+    return E.single_stats(_mode_windows(spark, root, modes), _samples(spark, root))
 
 
 def window_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -113,7 +116,7 @@ def align_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _pairs(spark, root, mode):
-    w, ws = _mode_windows(spark, root, [mode], n_params=2)
+    w, ws = _mode_samples(spark, root, [mode], n_params=2)
     return E.pair_stats(w, ws)
 
 
@@ -135,12 +138,12 @@ def pair_sum_product(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pair_cross_correlation(spark: SparkSession, root: str) -> DataFrame:
-    w, ws = _mode_windows(spark, root, ["corr"], n_params=2)
+    w, ws = _mode_samples(spark, root, ["corr"], n_params=2)
     return E.cross_correlation(w, ws).select(*KEY, "lag", "value", "status")
 
 
 def change_points(spark: SparkSession, root: str) -> DataFrame:
-    w, ws = _mode_windows(spark, root, ["compressed"])
+    w, ws = _mode_samples(spark, root, ["compressed"])
     return E.change_points(ws)
 
 

@@ -167,7 +167,44 @@ def test_products_with_equal_windows_share_one_evaluation(spark, small_dir, monk
 
     monkeypatch.setattr(E, "window_samples", counted)
     for n in (2, 20):
-        rows = [(f"p{i}", "VIS", "r", 1, "avg", None, 1, "P", ts, ts + dt.timedelta(hours=1), 1, 7, 0) for i in range(n)]
-        got = E.enrich(spark.createDataFrame(rows, fields), samples).collect()
-        assert sorted((r.product_id, r.value) for r in got) == sorted((f"p{i}", 24.5) for i in range(n))
-    assert joined == [50, 50]
+        for mode, values in (("table", range(50)), ("avg", [24.5])):
+            rows = [(f"p{i}", "VIS", "r", 1, mode, None, 1, "P", ts, ts + dt.timedelta(hours=1), 1, 7, 0) for i in range(n)]
+            got = E.enrich(spark.createDataFrame(rows, fields), samples).collect()
+            assert sorted((r.product_id, r.value) for r in got) == sorted((f"p{i}", v) for i in range(n) for v in values)
+    assert joined == [50, 0, 50, 0]  # statistics join no samples to windows
+
+
+def series(spark, slot, times, values, texts=None, width=10):
+    """Samples of one window as the interval join gives them, in time bins of so many seconds."""
+    rows = [("P1", "r", slot, ts(t), None if v is None else float(v), texts and texts[i], t // width)
+            for i, (t, v) in enumerate(zip(times, values))]
+    return spark.createDataFrame(rows, "product_id string, request string, slot int, ts timestamp, value double, text string, "
+                                       "bin long").repartition(3)
+
+
+def test_long_series_are_numbered_over_many_bins(spark):
+    times = [0, 1, 9, 10, 11, 35, 36, 90]
+    got = E.numbered(series(spark, 1, times, [5, None, 5, 5, 1, None, 2, 3])).orderBy("position").collect()
+    assert [(g.position, g.ts, g.value) for g in got] == list(zip(
+        range(1, 7), map(ts, [0, 9, 10, 11, 36, 90]), [5, 5, 5, 1, 2, 3]))
+
+
+def test_changes_on_the_border_of_bins(spark):
+    times = [0, 9, 10, 19, 20, 50, 60, 61, 70]
+    values = [1, 1, 1, 2, 3, 3, None, None, None]
+    got = E.change_points(series(spark, 1, times, values, [None] * 8 + ["on"])).orderBy("ts").collect()
+    assert [g.ts for g in got] == [ts(t) for t in (0, 19, 20, 60, 70)]
+
+
+@pytest.mark.parametrize("n, m", [(900, 350), (350, 900), (700, 700), (40, 1), (1300, 1290)])
+@pytest.mark.parametrize("direct", [0, 256])
+def test_cross_correlation_by_blocks_equals_direct_sums(spark, monkeypatch, n, m, direct):
+    monkeypatch.setattr(E, "DIRECT", direct)
+    r = np.random.default_rng(n + m)
+    x, y = r.normal(50, 9, n), r.normal(-3, 2, m)
+    ws = series(spark, 1, range(n), x).unionByName(series(spark, 2, range(m), y))
+    w = windows(spark, [("r", 1, "corr", None, [1, 2], 0, 9000)])
+    got = E.cross_correlation(w, ws, block=100).orderBy("lag").collect()
+    expected = np.correlate(x, y, "valid") if n >= m else np.correlate(y, x, "valid")[::-1]
+    assert [g.lag for g in got] == list(range(abs(n - m) + 1))
+    assert np.allclose([g.value for g in got], expected, rtol=1e-10, atol=1e-12 * np.linalg.norm(x) * np.linalg.norm(y))
