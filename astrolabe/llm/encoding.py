@@ -7,25 +7,21 @@ refreshed, until no pair has a rank.
 
 from __future__ import annotations
 
-import unicodedata
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from astrolabe.llm.characters import Normalizer, Pattern
 from astrolabe.llm.text import limit_batches, with_fields
 from astrolabe.llm.tokens import LONGEST, REMEMBERED, Vocabulary, byte_characters, merge
 
 #: Contractions, words, single digits and runs of other marks; white space is dropped.
-WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+""")
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"""
 WORD_END = "</w>"
-#: Lower case where ``str.lower`` looks at a letter's neighbours or does not know the letter yet (Unicode 16).
-LOWER_CASE = {"\u03a3": "\u03c3", "\ua7cb": "\u0264", "\ua7cc": "\ua7cd", "\ua7da": "\ua7db", "\ua7dc": "\u019b"} | {
-    chr(c): chr(c + 32) for c in range(0x10D50, 0x10D66)}
 _NONE = 1 << 62
 
 
@@ -48,6 +44,7 @@ class Codec(dict):
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.vocabulary = vocabulary
+        self.pattern, self.normal = Pattern(WORDS), Normalizer(vocabulary.file)
         self.inner = [vocabulary.ids[c] for c in byte_characters()]
         self.last = [vocabulary.ids[c + WORD_END] for c in byte_characters()]
         self.names = [""] * vocabulary.size
@@ -71,11 +68,7 @@ class Codec(dict):
 
     def words(self, text: str) -> list[str]:
         """Words in composed form and lower case, letter by letter."""
-        if not text.isascii():
-            text = unicodedata.normalize("NFC", text)
-            for upper, lower in LOWER_CASE.items():
-                text = text.replace(upper, lower)
-        return WORDS.findall(text.lower())
+        return self.pattern.findall(self.normal(text))
 
     def encode(self, text: str) -> bytes:
         """Ids of a text. A special token's string gives that token."""
@@ -120,8 +113,8 @@ def decoded(spark: SparkSession, ids: Column, tokenizer: str) -> Column:
 def encode_documents(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     """Add ``ids`` and ``decoded``, the ids' text, for a tokenizer file (JSON) on the driver.
 
-    Whole texts are encoded. Missing and empty texts have no ids and decode to an empty text. Columns of
-    ``docs`` that have these names are replaced.
+    Whole texts are encoded. Missing and empty texts have no ids and decode to an empty text. Repeated rows are encoded
+    each, and an empty table gives an empty result. Columns of ``docs`` that have these names are replaced.
     """
     file = _shared(docs.sparkSession, tokenizer)
 

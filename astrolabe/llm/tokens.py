@@ -16,11 +16,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from astrolabe.llm.characters import Pattern
 from astrolabe.llm.text import text_function, with_fields
 
 #: Contractions, words, numbers and other marks with the blank before them, and white space.
-PIECES = regex.compile(
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces whose counts a worker remembers, and their greatest length.
 REMEMBERED, LONGEST = 150_000, 64
 
@@ -43,7 +43,7 @@ class Vocabulary:
     """
 
     def __init__(self, file: bytes):
-        tokenizer = json.loads(file)
+        self.file, tokenizer = file, json.loads(file)
         model = tokenizer["model"]
         self.ids: dict[str, int] = model["vocab"]
         self.special: dict[str, int] = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
@@ -84,6 +84,7 @@ class Counts(dict):
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.vocabulary = vocabulary
+        self.pieces = Pattern(PIECES)
         self.bytes = [vocabulary.ids[c] for c in byte_characters()]
 
     def __missing__(self, piece: str) -> int:
@@ -98,7 +99,7 @@ class Counts(dict):
     def of(self, text: str) -> int:
         """Tokens of a text. A special token's string counts as that one token."""
         parts = self.vocabulary.marks.split(text)
-        return len(parts) - 1 + sum(sum(map(self.__getitem__, PIECES.findall(part))) for part in parts)
+        return len(parts) - 1 + sum(sum(map(self.__getitem__, self.pieces.findall(part))) for part in parts)
 
 
 @lru_cache(maxsize=1)
@@ -109,8 +110,8 @@ def _counts(file: Broadcast) -> Counts:
 def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     """Add ``n_bytes`` (UTF-8) and ``n_tokens`` for a byte-level BPE tokenizer file (JSON) on the driver.
 
-    Texts are counted whole. Missing and empty texts have no bytes and no tokens. Columns
-    of ``docs`` that have these names are replaced.
+    Texts are counted whole. Missing and empty texts have no bytes and no tokens. Repeated rows are counted each, and an
+    empty table gives an empty result. Columns of ``docs`` that have these names are replaced.
     """
     with open(tokenizer, "rb") as f:
         file = docs.sparkSession.sparkContext.broadcast(f.read())

@@ -22,7 +22,14 @@ def mixed():
 @pytest.fixture(scope="module")
 def every_letter():
     """Texts that hold every character known to Python between letters."""
-    return ["a" + chr(c) + "b " + chr(c) + chr(c) for c in range(0x2FFFF) if unicodedata.category(chr(c)) not in ("Cn", "Cs")]
+    return ["a" + chr(c) + "b " + chr(c) + chr(c) + "'ll" for c in range(0x32000) if unicodedata.category(chr(c)) != "Cs"]
+
+
+@pytest.fixture(scope="module")
+def accent_pairs():
+    """Texts in which every accent stands before and behind accents of other classes."""
+    accents = [chr(c) for c in range(0x300, 0x1E950) if unicodedata.category(chr(c)) in ("Mn", "Mc", "Me")]
+    return ["a" + x + y + " e" + y + x for x in accents for y in "\u0301\u0316\u0327\u0334\u0345\u0357\u08d2\u0324\u1ac8\u05b0"]
 
 
 def test_counts_equal_the_library(texts, tokenizers_dir):
@@ -46,7 +53,8 @@ def test_ids_and_decoded_text_equal_the_library(texts, tokenizers_dir):
         assert got[i].decoded == library.decode(ids, skip_special_tokens=False)
 
 
-def test_every_character_is_handled_as_in_the_library(every_letter, tokenizers_dir):
+def test_every_character_is_handled_as_in_the_library(every_letter, accent_pairs, tokenizers_dir):
+    every = every_letter + accent_pairs
     for name, make, same in (
             ("byte_bpe_50k.json", tokens.Counts, lambda own, e: own == len(e.ids)),
             ("word_bpe_49k.json", encoding.Codec, lambda own, e: own == np.array(e.ids, "<u4").tobytes())):
@@ -54,8 +62,8 @@ def test_every_character_is_handled_as_in_the_library(every_letter, tokenizers_d
         with open(file, "rb") as f:
             own = make(tokens.Vocabulary(f.read()))
         run = own.of if name[0] == "b" else own.encode
-        library = Tokenizer.from_file(file).encode_batch(every_letter, add_special_tokens=False)
-        assert [hex(ord(t[1])) for t, e in zip(every_letter, library) if not same(run(t), e)] == []
+        library = Tokenizer.from_file(file).encode_batch(every, add_special_tokens=False)
+        assert [ascii(t) for t, e in zip(every, library) if not same(run(t), e)] == []
 
 
 def test_both_ways_of_merging_agree(tokenizers_dir):
