@@ -1,7 +1,7 @@
 """Recover who speaks in transcripts and render them as chat turns.
 
-A hidden Markov model has the speakers as states. A marker settles a line's speaker; of
-other lines the model sees the form. Viterbi's algorithm finds the likeliest speakers of a whole
+A hidden Markov model has the speakers as states. A role that the table gives settles a whole turn. In other
+turns a marker at the start of a line settles its speaker; of other lines the model sees the form. Viterbi's algorithm finds the likeliest speakers of a whole
 conversation. Long conversations are cut into segments: the best score from each speaker
 before a segment to each at its end is a small matrix, and these matrices chain up,
 so that no task needs all lines of a conversation.
@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from astrolabe.llm.text import beside
 from astrolabe.session import materialize
 
-ROLES = ("system", "user", "assistant")
+ROLES = ("system", "user", "assistant", "tool")
 #: Names that transcripts give to speakers, by role.
 NAMES = {
     "system": ("system", "instructions"),
     "user": ("user", "human", "customer", "question", "q"),
     "assistant": ("assistant", "ai", "bot", "agent", "answer", "a"),
+    "tool": ("tool",),
 }
 SPEAKER = {name: ROLES.index(role) for role, names in NAMES.items() for name in names}
 MARKER = re.compile(rf"\s*(?:#+\s*|<\|?|\[|\*\*)?({'|'.join(SPEAKER)})(?:\|?>|\]|\*\*)?\s*:\s*", re.IGNORECASE)
@@ -50,25 +51,30 @@ class Model:
     def __init__(self, steps: np.ndarray, forms: np.ndarray):
         self.step, self.form = (np.log(LEAST + (1 - LEAST * x.shape[1]) * (x + 1) / (x + 1).sum(1, keepdims=True))
                                 for x in (steps, forms))
-        other = (1 - STAY) / (len(ROLES) - 1)
-        self.same = np.log(np.full((3, 3), other) + np.eye(3) * (STAY - other))
-        self.marker = np.where(np.eye(3) > 0, 0.0, -np.inf)
+        other, roles = (1 - STAY) / (NOBODY - 1), np.eye(NOBODY)
+        self.same = np.log(other + roles * (STAY - other))
+        self.marker = np.where(roles > 0, 0.0, -np.inf)
 
     def lines(self, turn: dict) -> list[tuple[str, np.ndarray, np.ndarray]]:
-        """(text without marker, chances of a step to it, chances of what is seen) for each line of a turn."""
+        """(text, chances of a step to it, chances of what is seen) for each line of a turn, without markers.
+
+        A turn whose role is given is one piece, and its text stays as it is.
+        """
+        given, text = SPEAKER.get((turn["marker"] or "").strip().lower()), turn["text"] or ""
+        if given is not None:
+            return [(text, self.step, self.marker[:, given])]
         out = []
-        given = SPEAKER.get((turn["marker"] or "").strip().lower())
-        for i, line in enumerate((turn["text"] or "").split("\n")):
-            found = MARKER.match(line)
-            speaker = SPEAKER[found[1].lower()] if found else None if i else given
-            seen = self.form[:, line_form(line)]
-            out.append((line[found.end():] if found else line, self.same if i and not found else self.step,
-                        seen if speaker is None else seen + self.marker[:, speaker]))
+        for i, line in enumerate(text.split("\n")):
+            found, seen = MARKER.match(line), self.form[:, line_form(line)]
+            if found:
+                out.append((line[found.end():], self.step, seen + self.marker[:, SPEAKER[found[1].lower()]]))
+            else:
+                out.append((line, self.same if i else self.step, seen))
         return out
 
     def transfer(self, turns: list[dict]) -> np.ndarray:
         """Best score from each speaker (or nobody) before the turns, by row, to each at their end."""
-        best = np.where(np.eye(4) > 0, 0.0, -np.inf)
+        best = np.where(np.eye(NOBODY + 1) > 0, 0.0, -np.inf)
         for turn in turns:
             for _, step, seen in self.lines(turn):
                 best = (best[:, :, None] + step[:best.shape[1]]).max(1) + seen
@@ -77,7 +83,7 @@ class Model:
 
 def likeliest(steps: list[tuple[np.ndarray, np.ndarray]], before: int = NOBODY, end: int | None = None) -> list[int]:
     """Viterbi path over (step, seen) from the speaker in front, who comes first; ``end`` fixes the last one."""
-    back, best = [], np.where(np.arange(4) == before, 0.0, -np.inf)
+    back, best = [], np.where(np.arange(NOBODY + 1) == before, 0.0, -np.inf)
     for step, seen in steps:
         ways = best[:, None] + step[:len(best)]
         back.append(ways.argmax(0))
@@ -89,8 +95,9 @@ def likeliest(steps: list[tuple[np.ndarray, np.ndarray]], before: int = NOBODY,
 
 
 def train(turns: DataFrame) -> Model:
-    """Count steps between speakers and line forms over all turns whose marker names a role."""
-    known = turns.where(F.col("marker").isin(*ROLES))
+    """Count steps between speakers and line forms over all turns whose role is given, by whichever name."""
+    role = F.coalesce(*(F.when(F.col("marker").isin(*names), role) for role, names in NAMES.items()))
+    known = turns.withColumn("marker", role).where("marker IS NOT NULL")
     inside = known.select("marker", F.lag("marker").over(
         Window.partitionBy("conversation", "segment").orderBy("at")).alias("before")).where("before IS NOT NULL")
     ends = known.groupBy("conversation", "segment").agg(
@@ -101,7 +108,7 @@ def train(turns: DataFrame) -> Model:
     form = F.least(F.lit(3), F.floor(F.char_length("line") / 80)) * 2 + F.rtrim("line").endswith("?").cast("int")
     forms = (known.select("marker", F.explode(F.split("text", "\n")).alias("line"))
              .groupBy("marker", form.cast("int").alias("form")).count().collect())
-    t, f = np.zeros((4, 3)), np.zeros((3, FORMS))
+    t, f = np.zeros((NOBODY + 1, NOBODY)), np.zeros((NOBODY, FORMS))
     for before, after, n in steps:
         t[NOBODY if before is None else ROLES.index(before), ROLES.index(after)] += n
     for role, number, n in forms:
@@ -130,8 +137,8 @@ def format_chats(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
                  marker: str = "role") -> DataFrame:
     """Roles and canonical text of all turns.
 
-    ``turns`` has pieces of transcripts in order; ``marker`` may name a piece's speaker, and lines may begin
-    with one (``User:``). Returns the conversation, turn, ``role`` (speaker of the first line), ``messages``
+    ``turns`` has pieces of transcripts in order; ``marker`` may name a piece's speaker, who then has all of its text. Lines
+    of other pieces may begin with a speaker (``User:``). Returns the conversation, turn, ``role`` (speaker of the first line), ``messages``
     (role and text of each change of speaker) and ``rendered``, with ``<|role|>`` before each message and
     ``<|end|>`` after it.
 
@@ -152,7 +159,7 @@ def format_chats(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
         """Speakers at the segments' ends, by the path over the segments' matrices."""
         made = []
         for own, _, _ in values:
-            steps = [(np.array(s["transfer"]).reshape(4, 3), np.zeros(3)) for s in own]
+            steps = [(np.array(s["transfer"]).reshape(NOBODY + 1, NOBODY), np.zeros(NOBODY)) for s in own]
             path = likeliest(steps)
             made.append([{"segment": s["segment"], "before": a, "end": b} for s, a, b in zip(own, path, path[1:])])
         return pa.array(made, pa.list_(pa.struct([("segment", pa.int64()), ("before", pa.int32()), ("end", pa.int32())])))
