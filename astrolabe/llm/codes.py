@@ -10,16 +10,15 @@ still keep the own entry nearest, nothing is measured; else the own distance is,
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from astrolabe.llm.text import beside
+from astrolabe.llm.text import beside, latest
 from astrolabe.llm.vectors import lists, matrix, whole_vectors
-from astrolabe.session import materialize, scratch
+from astrolabe.session import materialize
 
 BOUNDS = "entry array<tinyint>, own array<double>, own_round array<tinyint>, others array<double>, others_round array<tinyint>"
 #: Bounds are widened by this share, far more than rounding can add to a distance.
@@ -136,19 +135,6 @@ def first_codebook(vectors: DataFrame, parts: int) -> np.ndarray:
     return first.reshape(len(first), parts, -1).transpose(1, 0, 2)
 
 
-@contextmanager
-def latest(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Store results one after another inside the ``with`` block; each takes the place of the one before."""
-    with ExitStack() as held:
-        def keep(df: DataFrame) -> DataFrame:
-            with ExitStack() as new:
-                made = new.enter_context(scratch(spark))(df)
-                held.pop_all().close()
-                held.push(new.pop_all())
-            return made
-        yield keep
-
-
 def compress_vectors(rows: DataFrame, parts: int = 8, entries: int = 16, rounds: int = 6, scale: int = 4096,
                      key: str = "vec_id", vector: str = "embedding", label: str = "label") -> tuple[DataFrame, np.ndarray]:
     """Code of every vector, and the codebooks that give the codes their meaning.

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from astrolabe.llm.text import beside, text_function, with_fields
+from astrolabe.llm.text import beside, text_function, with_fields, without
 from astrolabe.session import materialize, scratch
 
 #: A-Z in lower case, white space as a blank.
@@ -381,6 +381,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: str = "0.8", key
     unless all keys of the component are missing. N-grams and sets are told apart by
     64-bit hashes.
     """
+    return grouped(docs, size, similarity, key, text, block_tokens).select(key, "n_shingles", "component_id")
+
+
+def grouped(docs: DataFrame, size: int, similarity: str, key: str, text: str, block_tokens: int) -> DataFrame:
+    """The groups of ``near_duplicates``, with ``component``, a number for each group of rows with words, and ``row_hash``."""
     least = Fraction(similarity)
 
     def fingerprint(raw: bytes | None) -> tuple:
@@ -392,8 +397,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: str = "0.8", key
         return set_hash(tokens), len(tokens), tokens.view(np.int64)
 
     plain = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    hashed = plain.withColumn("row_hash", F.xxhash64("text"))
     with scratch(docs.sparkSession) as store:
-        marked = store(with_fields(plain, text_function(
+        marked = store(with_fields(hashed, text_function(
             fingerprint, "n_shingles long, node long, sample array<long>", F.col("text"))).drop("text"))
         likely = beside(store(_likely(marked, least)))
         texts = plain.join(likely, plain["key"].eqNullSafe(likely["key"]), "left_semi")
@@ -407,16 +413,27 @@ def near_duplicates(docs: DataFrame, size: int = 5, similarity: str = "0.8", key
         named = marked.where("node IS NOT NULL").groupBy("node").agg(F.min("key").alias("key")).join(
             joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
         first = named.groupBy("component").agg(F.min("key").alias("component_id"))
-        named = named.join(first, "component").select("node", "component_id")
-        return materialize(marked.select("key", "n_shingles", "node").join(named, "node", "left").select(
-            F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id")))
+        named = named.join(first, "component").select("node", "component", "component_id")
+        return materialize(marked.select("key", "row_hash", "n_shingles", "node").join(named, "node", "left").select(
+            F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id"), "component", "row_hash"))
 
 
-def keep_one_of_each(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The documents that have the smallest key of their near-duplicate group, with all of their columns.
+def keep_one_of_each(docs: DataFrame, size: int = 5, similarity: str = "0.8", key: str = "doc_id", text: str = "text",
+                     block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+    """One document of each near-duplicate group, that with the smallest key, with all of its columns.
 
-    Documents that share this key also stay.
+    Of rows that share this key, one stays. Documents without words all stay.
     """
-    groups = near_duplicates(docs, key=key, **options)
-    drop = groups.where(~F.col(key).eqNullSafe(F.col("component_id"))).select(key).distinct()
-    return docs.join(beside(drop), key, "left_anti").select(*docs.columns)
+    groups = grouped(docs, size, similarity, key, text, block_tokens).where("component IS NOT NULL")
+    place = F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("key"), "row_hash")
+    first = groups.groupBy("component").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    several = groups.join(first, "component")
+    is_first = place.eqNullSafe(F.col("first"))
+    kept = without(docs, several.where(~is_first), key, text)
+    repeated = several.where(is_first).groupBy(key, "row_hash").count().where("count > 1")
+    if repeated.isEmpty():
+        return kept
+    others = without(kept, repeated, key, text)
+    again = kept.join(beside(repeated.select(F.col(key).alias("_key"), F.col("row_hash").alias("_hash"))), F.col(key).eqNullSafe(
+        F.col("_key")) & (F.xxhash64(text) == F.col("_hash")), "left_semi")
+    return others.unionByName(again.dropDuplicates([key, text]))

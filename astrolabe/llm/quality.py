@@ -13,7 +13,7 @@ from math import log, pi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from astrolabe.llm.text import beside
+from astrolabe.llm.text import without
 from astrolabe.session import materialize
 
 BLANK = r"[\x20\x09-\x0D]"
@@ -142,7 +142,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", strat
     labels has no safe cutoffs and only the fixed rules. Repeated rows are judged alike; a document with
     two labels counts with both.
     """
-    named = docs.select(F.col(key), F.coalesce(F.col(stratum), F.lit("")).alias("_stratum"), F.col(text))
+    named = docs.select(F.col(key), F.coalesce(F.col(stratum), F.lit("")).alias("_stratum"), F.col(text),
+                        F.xxhash64(text, stratum).alias("row_hash"))
     measured = materialize(measure(named, text))
     cutoffs = safe_cutoffs(measured, labels, key, "_stratum", false_rejections, risk)
     above = F.filter(F.array(*(F.when(value > F.col("cutoffs")[name], F.lit(name))
@@ -153,7 +154,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", strat
             .withColumnRenamed("_stratum", "stratum").drop("cutoffs"))
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The documents that are kept, with all of their columns."""
-    poor = judge_quality(docs, labels, key, **options).where("NOT kept").select(key).distinct()
-    return docs.join(beside(poor), key, "left_anti").select(*docs.columns)
+def keep_good(docs: DataFrame, labels: DataFrame, key: str = "doc_id", stratum: str = "lang", text: str = "text",
+              **options) -> DataFrame:
+    """The documents that are kept, with all of their columns. Each row goes by its own verdict, also where keys repeat."""
+    poor = judge_quality(docs, labels, key, stratum, text, **options).where("NOT kept")
+    return without(docs, poor, key, text, stratum)

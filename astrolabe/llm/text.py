@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from astrolabe.session import scratch
+
 #: UTF-8 bytes as matching sees them: A-Z in lower case, other ASCII but digits and letters as a blank.
 PLAIN_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
                     for b in range(256))
@@ -77,3 +80,26 @@ def beside(keys: DataFrame) -> DataFrame:
     """
     few = keys.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
     return F.broadcast(keys) if few else keys.hint("merge")
+
+
+@contextmanager
+def latest(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Store results one after another inside the ``with`` block; each takes the place of the one before."""
+    with ExitStack() as held:
+        def keep(df: DataFrame) -> DataFrame:
+            with ExitStack() as new:
+                made = new.enter_context(scratch(spark))(df)
+                held.pop_all().close()
+                held.push(new.pop_all())
+            return made
+        yield keep
+
+
+def without(docs: DataFrame, rows: DataFrame, key: str, *columns: str) -> DataFrame:
+    """The documents but those that ``rows`` names by key and ``row_hash``, the hash of these columns.
+
+    Rows of the same key but other values stay. Keys and values may be missing.
+    """
+    drop = beside(rows.select(F.col(key).alias("_key"), F.col("row_hash").alias("_hash")).distinct())
+    same = F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64(*columns) == F.col("_hash"))
+    return docs.join(drop, same, "left_anti").select(*docs.columns)
