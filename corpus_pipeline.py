@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from astrolabe.llm import decontaminate, encoding, neardup, quality, secrets
 from astrolabe.llm.reports import tokenizer_file
-from astrolabe.session import checkpoint_root
+from astrolabe.llm.text import latest
+from astrolabe.session import materialize
 from astrolabe.sources.tables import read_table
 
 
@@ -47,10 +46,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder; each result is stored and read again."""
+    """Apply all stages to the documents of a data folder; each result is stored and read again by the next stage.
+
+    A stage's result is removed once the next one is stored; that of the last stage stays.
+    """
     docs = read_table(spark, folder, "documents")
-    root = f"{checkpoint_root(spark)}/corpus/{uuid.uuid4().hex}"
-    for k, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, folder).write.parquet(f"{root}/{k}")
-        docs = spark.read.parquet(f"{root}/{k}")
-    return docs
+    with latest(spark) as keep:
+        for _, stage in STAGES[:-1]:
+            docs = keep(stage(spark, docs, folder))
+        return materialize(STAGES[-1][1](spark, docs, folder))
