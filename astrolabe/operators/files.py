@@ -98,12 +98,13 @@ def checksum_audit(listing: DataFrame, products: DataFrame) -> DataFrame:
     """Size and digests of every arrived copy against the registered size and checksum.
 
     Copies and products are matched by file name in a full outer join, so
-    copies without a product and products without a copy both appear.
+    copies without a product and products without a copy both appear. Contents
+    are hashed where they are read; only the digests are shuffled.
     """
     copies = (listing.where(F.col("content").isNotNull())
-              .dropDuplicates(["path", "modified"])
               .select(base_name(F.col("path")).alias("name"), F.col("path").alias("copy_path"), "modified",
-                      "length", F.md5("content").alias("md5"), F.sha1("content").alias("sha1")))
+                      "length", F.md5("content").alias("md5"), F.sha1("content").alias("sha1"))
+              .dropDuplicates(["copy_path", "modified"]))
     reg = products.select(base_name(F.col("path")).alias("name"), F.col("path").alias("product_path"),
                           F.col("size").alias("reg_size"), F.col("md5").alias("reg_md5"))
     j = copies.join(reg, "name", "full")

@@ -1,6 +1,6 @@
 """Image operators on ``image_rows`` (one row per image line).
 
-Images stay one row per line, so every operator here is a projection,
+Images stay one row per line, so nearly every operator here is a projection,
 ``slice``/``reverse`` on arrays, or a group by output line; no operator
 gathers a whole image into one row. Image sizes come from a small table of
 one row per image and extension.
@@ -8,6 +8,10 @@ one row per image and extension.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -125,14 +129,22 @@ def assemble_science(rows: DataFrame, separation_rows: bool = True) -> DataFrame
     return out
 
 
+def _count_pixels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        flat = pa.table({"image_id": batch["image_id"].take(pc.list_parent_indices(batch["pixels"])),
+                         "value": pc.list_flatten(batch["pixels"])})
+        counts = flat.group_by(["image_id", "value"]).aggregate([([], "count_all")])
+        yield from counts.select(["image_id", "value", "count_all"]).rename_columns(["image_id", "value", "n"]).to_batches()
+
+
 def pixel_histogram(rows: DataFrame) -> DataFrame:
     """Count of pixels at each value per image, over all extensions (sparse).
 
-    Pixel values are exploded and counted with map-side partial aggregation,
-    so a value shared by most pixels of an image collapses before the shuffle.
+    Whole arrays of pixels are counted where they are read, so that only counts
+    leave a task, not a row for each pixel.
     """
-    return rows.select("image_id", F.explode("pixels").alias("value")).groupBy("image_id", "value").agg(
-        F.count(F.lit(1)).alias("count")).select("image_id", F.col("value").cast("int"), "count")
+    counts = rows.select("image_id", "pixels").mapInArrow(_count_pixels, "image_id long, value int, n long")
+    return counts.groupBy("image_id", "value").agg(F.sum("n").alias("count"))
 
 
 def image_cutouts(rows: DataFrame, boxes: DataFrame) -> DataFrame:

@@ -160,7 +160,7 @@ def ingest_definitions(lines: DataFrame, catalog: DataFrame, sys_elem: str = "TM
         F.when(has_new, F.col("n_type")).otherwise(F.col("type")).alias("type"), "raw_type",
         F.when(has_new, F.col("n_active")).otherwise(F.col("active")).alias("active"),
         F.when(has_new & changed, "updated").otherwise("unchanged").alias("change"))
-    others = base.where(F.col("sys_elem") != sys_elem).withColumn("change", F.lit("unchanged"))
+    others = base.where(~F.col("sys_elem").eqNullSafe(sys_elem)).withColumn("change", F.lit("unchanged"))
     max_pid = base.agg(F.max("pid")).first()[0] or 0
     fresh = latest.join(in_elem.select("name"), "name", "left_anti")
     w = Window.orderBy("name")

@@ -2,10 +2,10 @@
 
 A raw file is a sequence of exposure headers (start mark ``FFFFFFFF``) and
 science packets (start mark ``EEEEEEEE``). Framing a file is inherently
-sequential, so it runs once per file inside a task (``mapInArrow``); every
-later step (typing headers, giving packets their header's settings, placing
-half rows into frames) is built-in column expressions, windows per file and
-groupings per output line.
+sequential, so it runs once per file inside a task (``mapInArrow``), which also
+gives each packet the number and settings of the header before it; every later
+step (typing headers and packets, placing half rows into frames) is built-in
+column expressions and groupings per output line.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,7 +35,8 @@ PACKET_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("offset", T.LongType()),
     T.StructField("kind", T.StringType()), T.StructField("head", T.BinaryType()),
     T.StructField("payload", T.BinaryType()), T.StructField("tail", T.BinaryType()),
-    T.StructField("error", T.StringType()),
+    T.StructField("error", T.StringType()), T.StructField("header_no", T.IntegerType()),
+    T.StructField("settings", T.IntegerType()),
 ])
 
 
@@ -81,14 +82,24 @@ def frame_file(name: str, layout: str, data: bytes) -> list[tuple]:
     return out
 
 
+def with_settings(packets: list[tuple]) -> list[tuple]:
+    """Add the number of the latest header up to each packet (0 if none) and its compression word."""
+    number, settings, out = 0, None, []
+    for packet in packets:
+        if packet[2] == "header":
+            number, settings = number + 1, int.from_bytes(packet[3][8:10], "big")
+        out.append((*packet, number, settings))
+    return out
+
+
 def _frame_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("file_name", pa.string()), ("offset", pa.int64()), ("kind", pa.string()),
                         ("head", pa.binary()), ("payload", pa.binary()), ("tail", pa.binary()),
-                        ("error", pa.string())])
+                        ("error", pa.string()), ("header_no", pa.int32()), ("settings", pa.int32())])
     for batch in batches:
         d = batch.to_pydict()
         for name, layout, content in zip(d["file_name"], d["layout"], d["content"]):
-            rows = frame_file(name, layout, content or b"")
+            rows = with_settings(frame_file(name, layout, content or b""))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(list(col), type=f.type) for col, f in
                                                   zip(zip(*rows), schema)], schema=schema)
@@ -97,6 +108,8 @@ def _frame_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def scan_packets(raw: DataFrame) -> DataFrame:
     """One row per packet of every raw file (``header``, ``science`` or a final ``error``).
 
+    ``header_no`` and ``settings`` are the number and the compression word of the header before it in its file.
+
     Files are spread over tasks by the scan; each task frames its files one at
     a time and streams their packets out as Arrow batches.
     """
@@ -118,6 +131,13 @@ def _layout_offset(current: int | None, previous: int | None, old: int | None) -
     return "CASE " + " ".join(parts) + " END"
 
 
+def compression() -> list[Column]:
+    """Mode, type and block size of compression from a header's compression word."""
+    word = F.col("settings")
+    return [F.shiftright(word, 14).alias("comp_mode"), F.shiftright(word, 12).bitwiseAND(3).alias("comp_type"),
+            word.bitwiseAND(4095).alias("block_size")]
+
+
 def exposure_headers(packets: DataFrame, raw: DataFrame) -> DataFrame:
     """Typed exposure headers of all three layouts; fields a layout lacks are null."""
     h = packets.where(F.col("kind") == "header").join(raw.select("file_name", "layout"), "file_name")
@@ -125,7 +145,6 @@ def exposure_headers(packets: DataFrame, raw: DataFrame) -> DataFrame:
     def e(sql: str) -> Column:
         return F.expr(sql)
 
-    comp = be_uint("head", 8, 2)
     end_off = _layout_offset(126, 122, None)
     seq_off = _layout_offset(132, 128, None)
     cfg3_off = _layout_offset(134, 130, None)
@@ -138,9 +157,7 @@ def exposure_headers(packets: DataFrame, raw: DataFrame) -> DataFrame:
     return h.select(
         "file_name", "offset", "layout",
         e(be_uint("head", 4, 4)).alias("op_id"),
-        e(f"CAST(shiftright({comp}, 14) AS INT)").alias("comp_mode"),
-        e(f"CAST(shiftright({comp}, 12) & 3 AS INT)").alias("comp_type"),
-        e(f"CAST({comp} & 4095 AS INT)").alias("block_size"),
+        *compression(),
         e(be_uint("head", 10, 6)).alias("start_time"),
         e(f"transform(sequence(0, 11), i -> {be_uint('head', '16 + 8 * i', 8, as_decimal=True)})").alias(
             "durations"),
@@ -162,24 +179,9 @@ def exposure_headers(packets: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
-def packet_context(packets: DataFrame, headers: DataFrame) -> DataFrame:
-    """Each science packet with the compression settings of the latest header before it in its file.
-
-    A running window per file carries the latest header forward; a file is
-    framed as a unit anyway, so the per-file partition adds no extra skew.
-    """
-    hdr = headers.select("file_name", "offset", "comp_mode", "comp_type", "block_size")
-    rows = packets.where(F.col("kind").isin("header", "science")).select("file_name", "offset", "kind").join(
-        hdr, ["file_name", "offset"], "left")
-    w = Window.partitionBy("file_name").orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
-    is_h = F.col("kind") == "header"
-    ctx = rows.select(
-        "file_name", "offset", "kind",
-        F.sum(is_h.cast("int")).over(w).cast("int").alias("header_no"),
-        F.last(F.when(is_h, F.struct("comp_mode", "comp_type", "block_size")), ignorenulls=True).over(w).alias("_s"))
-    return ctx.where(F.col("kind") == "science").select(
-        "file_name", "offset", "header_no", F.col("_s.comp_mode").alias("comp_mode"),
-        F.col("_s.comp_type").alias("comp_type"), F.col("_s.block_size").alias("block_size"))
+def packet_context(packets: DataFrame) -> DataFrame:
+    """Each science packet with the compression settings of the latest header before it in its file."""
+    return packets.where(F.col("kind") == "science").select("file_name", "offset", "header_no", *compression())
 
 
 @F.pandas_udf(T.ArrayType(T.IntegerType()))
@@ -189,9 +191,9 @@ def le_u16(payload: pd.Series) -> pd.Series:
                        np.frombuffer(bytes(b)[: len(b) // 2 * 2], dtype="<u2").astype(np.int32))
 
 
-def science_packets(packets: DataFrame, context: DataFrame) -> DataFrame:
+def science_packets(packets: DataFrame) -> DataFrame:
     """Typed science packets; uncompressed payloads become 16-bit pixels."""
-    s = packets.where(F.col("kind") == "science").join(context, ["file_name", "offset"], "left")
+    s = packets.where(F.col("kind") == "science").select("*", *compression())
     pos = F.expr(be_uint("head", 8, 4))
     comp = F.col("comp_type")
     return s.select(
@@ -207,29 +209,22 @@ def science_packets(packets: DataFrame, context: DataFrame) -> DataFrame:
     )
 
 
-def packet_accounting(raw: DataFrame, packets: DataFrame, context: DataFrame) -> DataFrame:
+def packet_accounting(raw: DataFrame, packets: DataFrame) -> DataFrame:
     """Per file: bytes, packet counts, science packets per header, orphans and where framing stopped."""
-    per_file = packets.groupBy("file_name").agg(
-        F.count_if(F.col("kind") == "header").alias("n_headers"),
-        F.count_if(F.col("kind") == "science").alias("n_science"),
-        F.max(F.when(F.col("kind") == "error", F.col("offset"))).alias("_err_off"),
-        F.max(F.when(F.col("kind") == "error", F.col("error"))).alias("error"))
-    per_hdr = context.where(F.col("header_no") > 0).groupBy("file_name", "header_no").count()
-    hdr_nos = packets.where(F.col("kind") == "header").select(
-        "file_name", F.row_number().over(Window.partitionBy("file_name").orderBy("offset")).alias("header_no"))
-    counts = hdr_nos.join(per_hdr, ["file_name", "header_no"], "left").fillna(0, ["count"])
-    lists = counts.groupBy("file_name").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("header_no", "count"))), lambda s: s["count"]).alias(
-            "per_header"))
-    orphans = context.where(F.col("header_no") == 0).groupBy("file_name").agg(F.count(F.lit(1)).alias("orphans"))
-    r = raw.select("file_name", F.length("content").cast("long").alias("bytes"))
-    out = r.join(per_file, "file_name", "left").join(lists, "file_name", "left").join(orphans, "file_name", "left")
-    return out.select(
-        "file_name", "bytes", F.coalesce("n_headers", F.lit(0)).cast("long").alias("n_headers"),
-        F.coalesce("n_science", F.lit(0)).cast("long").alias("n_science"),
+    kind, number, n = F.col("kind"), F.col("header_no"), F.col("n_science")
+    per_header = packets.groupBy("file_name", "header_no").agg(
+        F.count_if(kind == "science").alias("n_science"), F.max(F.when(kind == "error", F.col("offset"))).alias("stop_offset"),
+        F.max("error").alias("error"))
+    headers = F.sort_array(F.collect_list(F.when(number > 0, F.struct("header_no", "n_science"))))
+    files = per_header.groupBy("file_name").agg(
+        F.max(number).cast("long").alias("n_headers"), F.sum(n).alias("n_science"),
+        F.transform(headers, lambda h: h["n_science"]).alias("per_header"), F.sum(F.when(number == 0, n)).alias("orphans"),
+        F.max("stop_offset").alias("stop_offset"), F.max("error").alias("error"))
+    size = raw.select("file_name", F.length("content").cast("long").alias("bytes"))
+    return size.join(files, "file_name", "left").select(
+        "file_name", "bytes", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_headers", "n_science")),
         F.coalesce("per_header", F.array().cast("array<bigint>")).alias("per_header"),
-        F.coalesce("orphans", F.lit(0)).cast("long").alias("orphans"),
-        F.coalesce("_err_off", "bytes").alias("stop_offset"), "error")
+        F.coalesce("orphans", F.lit(0)).cast("long").alias("orphans"), F.coalesce("stop_offset", "bytes").alias("stop_offset"), "error")
 
 
 # Frame geometry of packet data: 4172 rows of 4256 columns; each packet carries a half row.

@@ -14,30 +14,26 @@ def _raw(spark, root):
     return read_table(spark, root, "raw_files")
 
 
-def scan_packets(spark: SparkSession, root: str) -> DataFrame:
+def _packets(spark, root):
     return PK.scan_packets(_raw(spark, root))
 
 
-def exposure_headers(spark: SparkSession, root: str) -> DataFrame:
-    raw = _raw(spark, root)
-    return PK.exposure_headers(PK.scan_packets(raw), raw)
+def scan_packets(spark: SparkSession, root: str) -> DataFrame:
+    return _packets(spark, root).drop("header_no", "settings")
 
 
-def _context(spark, root):
+def exposure_headers(spark: SparkSession, root: str) -> DataFrame:
     raw = _raw(spark, root)
-    pk = PK.scan_packets(raw)
-    hdr = PK.exposure_headers(pk, raw)
-    return raw, pk, PK.packet_context(pk, hdr)
+    return PK.exposure_headers(PK.scan_packets(raw), raw)
 
 
 def packet_context(spark: SparkSession, root: str) -> DataFrame:
-    return _context(spark, root)[2]
+    return PK.packet_context(_packets(spark, root))
 
 
 def science_packets_typed(spark: SparkSession, root: str) -> DataFrame:
     """Science packets with their exposure number (``header_no``) kept for assembly."""
-    raw, pk, ctx = _context(spark, root)
-    return PK.science_packets(pk, ctx)
+    return PK.science_packets(_packets(spark, root))
 
 
 def science_packets(spark: SparkSession, root: str) -> DataFrame:
@@ -45,8 +41,7 @@ def science_packets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packet_accounting(spark: SparkSession, root: str) -> DataFrame:
-    raw, pk, ctx = _context(spark, root)
-    return PK.packet_accounting(raw, pk, ctx)
+    return PK.packet_accounting(_raw(spark, root), _packets(spark, root))
 
 
 def assemble_frames(spark: SparkSession, root: str) -> DataFrame:
@@ -55,8 +50,8 @@ def assemble_frames(spark: SparkSession, root: str) -> DataFrame:
 
 def focal_plane_layout(spark: SparkSession, root: str) -> DataFrame:
     """All quadrant extensions of every exposure, with the packets received for each."""
-    _, pk, ctx = _context(spark, root)
-    return PK.focal_plane_layout(pk, PK.science_packets(pk, ctx))
+    packets = _packets(spark, root)
+    return PK.focal_plane_layout(packets, PK.science_packets(packets))
 
 
 def raw_to_frames(spark: SparkSession, root: str, out_dir: str | None = None, layout: str = "le1") -> DataFrame:
@@ -70,14 +65,13 @@ def raw_to_frames(spark: SparkSession, root: str, out_dir: str | None = None, la
     from astrolabe.operators import export as X
     from astrolabe.session import checkpoint_root, materialize
     out = out_dir or f"{checkpoint_root(spark)}/raw_to_frames/{uuid.uuid4().hex}"
-    raw, pk, ctx = _context(spark, root)
-    sci = materialize(PK.science_packets(pk, ctx))
+    sci = materialize(science_packets_typed(spark, root))
     frames = materialize(PK.assemble_frames(sci))
     ext, rows, cols = X.frame_extensions(frames, layout)
     X.export_frames(ext, f"{out}/files", rows, cols).write.mode("overwrite").parquet(f"{out}/written")
     sci.where(F.col("compressed")).select("file_name", "offset", "ccd", "col", "row", "length").write.mode(
         "overwrite").parquet(f"{out}/not_decoded")
-    PK.packet_accounting(raw, pk, ctx).write.mode("overwrite").parquet(f"{out}/framing")
+    packet_accounting(spark, root).write.mode("overwrite").parquet(f"{out}/framing")
     return PK.frames_to_readout(frames)
 
 

@@ -177,7 +177,7 @@ upd AS (SELECT t.pid, t.name, t.sys_elem,
 fresh AS (SELECT * FROM latest WHERE name NOT IN (SELECT name FROM tm))
 SELECT * FROM upd
 UNION ALL
-SELECT pid, name, sys_elem, description, unit, type, raw_type, active, 'unchanged' FROM param_defs WHERE sys_elem <> 'TM'
+SELECT pid, name, sys_elem, description, unit, type, raw_type, active, 'unchanged' FROM param_defs WHERE sys_elem IS DISTINCT FROM 'TM'
 UNION ALL
 SELECT (SELECT max(pid) FROM param_defs) + row_number() OVER (ORDER BY name), name, 'TM', n_desc, n_unit, n_type,
        n_type, n_active, 'new' FROM fresh"""

@@ -46,16 +46,32 @@ def test_framing_and_typing(spark):
     hdr = {r.file_name: r for r in PK.exposure_headers(pk, raw).collect()}
     assert (hdr["b.raw"].comp_mode, hdr["b.raw"].comp_type, hdr["b.raw"].block_size) == (1, 2, 16)
     assert hdr["a.raw"].durations[11] == 2 ** 33 + 11 and hdr["b.raw"].end_time is None
-    ctx = PK.packet_context(pk, PK.exposure_headers(pk, raw))
-    sci = PK.science_packets(pk, ctx).collect()
+    assert [(r.header_no, r.comp_type) for r in PK.packet_context(pk).collect()] == [(1, 0)]
+    sci = PK.science_packets(pk).collect()
     assert len(sci) == 1
     s = sci[0]
     assert (s.ccd, s.col, s.row, s.compressed, list(s.pixels)) == (3, 2128, 5, False, [1, 2, 65535])
-    acc = {r.file_name: r for r in PK.packet_accounting(raw, pk, ctx).collect()}
+    acc = {r.file_name: r for r in PK.packet_accounting(raw, pk).collect()}
     assert (acc["a.raw"].n_headers, acc["a.raw"].n_science, list(acc["a.raw"].per_header)) == (1, 1, [1])
     assert acc["a.raw"].stop_offset == 282 and acc["a.raw"].error.startswith("unexpected")
 
 
+def test_packets_follow_the_latest_header(spark):
+    # Made-up packet files for the test: packets before any header, a header without packets, and an empty file.
+    science = science_bytes(1, [5, 6])
+    content = science + header_bytes(comp=0) + science * 2 + header_bytes(comp=0x6010) + header_bytes(comp=0x1020) + science
+    raw = raw_df(spark, [("a.raw", "current", bytearray(content)), ("b.raw", "current", bytearray())])
+    packets = PK.scan_packets(raw)
+    got = PK.packet_context(packets).orderBy("offset").collect()
+    assert [(r.header_no, r.comp_mode, r.comp_type, r.block_size) for r in got] == [
+        (0, None, None, None), (1, 0, 0, 0), (1, 0, 0, 0), (3, 0, 1, 32)]
+    assert [r.compressed for r in PK.science_packets(packets).orderBy("offset").collect()] == [None, False, False, True]
+    acc = {r.file_name: r for r in PK.packet_accounting(raw, packets).collect()}
+    assert (acc["a.raw"].n_headers, acc["a.raw"].n_science, acc["a.raw"].per_header, acc["a.raw"].orphans) == (3, 4, [2, 0, 1], 1)
+    assert (acc["a.raw"].stop_offset, acc["a.raw"].error) == (len(content), None)
+    assert (acc["b.raw"].n_headers, acc["b.raw"].per_header, acc["b.raw"].stop_offset) == (0, [], 0)
+
+
 def frame_rows(spark, rows=4, cols=4):
     data = [(1, 0, y, [cols * y + x for x in range(cols)]) for y in range(rows)]
     return spark.createDataFrame(data, "image_id long, ext int, y int, pixels array<int>")

@@ -73,3 +73,17 @@ def test_scan_observations_against_a_direct_reading(spark, data_dir):
         field = root.find("Field")
         if field is not None:
             assert g.field == (field.text or "")
+
+
+def test_definitions_keep_parameters_without_an_element(spark):
+    from astrolabe.operators.ingest import ingest_definitions
+    catalog = spark.createDataFrame(
+        [(1, "A", "TM", "old", None, 10, 10, True), (2, "A", None, "stays", None, 10, 10, True), (3, "A", "SIM", "stays", None, 10, 10, True)],
+        "pid long, name string, sys_elem string, description string, unit string, type int, raw_type int, active boolean")
+    text = ["Parameter, Type, Description, Unit, Active", "A, DOUBLE, changed, K, 1", "B, DOUBLE, fresh, K, 1"]
+    lines = spark.createDataFrame([("ParamDef_1.csv", i + 1, line) for i, line in enumerate(text)],
+                                  "file_name string, line_no int, line string")
+    got = ingest_definitions(lines, catalog)["catalog"].collect()
+    assert sorted((r.pid, r.sys_elem, r.description, r.change) for r in got if r.sys_elem) == [
+        (1, "TM", "changed", "updated"), (3, "SIM", "stays", "unchanged"), (4, "TM", "fresh", "new")]
+    assert [(r.pid, r.description) for r in got if r.sys_elem is None] == [(2, "stays")]
