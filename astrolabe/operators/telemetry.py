@@ -15,6 +15,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from astrolabe.session import materialize
+
 SAMPLE_COLUMNS = ("validity", "type", "v_long", "v_double", "v_string", "storage_ts", "source_file")
 
 
@@ -121,14 +123,31 @@ def samples_by_pid_range(samples: DataFrame, catalog: DataFrame, lo: int, hi: in
         "pid", "name", "ts", "validity", "v_long", "v_double", "v_string")
 
 
+def near_keys(samples: DataFrame, keys: DataFrame) -> DataFrame:
+    """Sample rows in the pid range, the time range and, where samples have a day column, the days of some keys.
+
+    The bounds come from one pass over the keys and are constants in the plan, so days without a key are not
+    listed and row groups outside the ranges are not read. Without keys nothing is.
+    """
+    by_day = "day" in samples.columns
+    days = F.collect_set(F.to_date("ts")) if by_day else F.array()
+    lo_pid, hi_pid, lo_ts, hi_ts, days = keys.where(F.col("pid").isNotNull() & F.col("ts").isNotNull()).agg(
+        F.min("pid"), F.max("pid"), F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts")), days).first()
+    if lo_pid is None:
+        return samples.where(F.lit(False))
+    near = F.col("pid").between(lo_pid, hi_pid) & F.col("ts").between(
+        F.timestamp_micros(F.lit(lo_ts)), F.timestamp_micros(F.lit(hi_ts)))
+    return samples.where(near & F.col("day").isin(days) if by_day else near)
+
+
 def samples_by_key(samples: DataFrame, keys: DataFrame) -> DataFrame:
     """Point lookups: the current sample at each ``(pid, ts)`` key.
 
-    The keys become a semi-join filter on the samples before the reduction, so
-    only the looked-up keys are shuffled.
+    The keys are stored once: they bound what is read of the samples, then become a semi-join filter before the
+    reduction, so only the looked-up keys are shuffled.
     """
-    wanted = keys.select("pid", "ts").distinct()
-    hits = samples.join(wanted, ["pid", "ts"], "left_semi")
+    wanted = materialize(keys.select("pid", "ts").distinct())
+    hits = near_keys(samples, wanted).join(wanted, ["pid", "ts"], "left_semi")
     return current_samples(hits, ("validity", "v_long", "v_double", "v_string", "storage_ts")).select(
         "pid", "ts", "validity", "v_long", "v_double", "v_string", "storage_ts")
 

@@ -8,7 +8,9 @@ replayed after a failure overwrites what it wrote and touches nothing else.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import os
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,29 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | N
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
+#: State is kept on disk, and a batch saves only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside the block keep their state on disk, unless the session names another store."""
+    own = [k for k in STATE_SETTINGS if spark.conf.get(k, None) is None]
+    if "spark.sql.streaming.stateStore.providerClass" not in own:
+        own = []
+    for k in own:
+        spark.conf.set(k, STATE_SETTINGS[k])
+    try:
+        yield
+    finally:
+        for k in own:
+            spark.conf.unset(k)
+
+
 def run_available(query_builder, checkpoint: str):
     """Start a stream that processes all available input, then stops."""
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -56,36 +81,22 @@ def read_batches(spark: SparkSession, root: str, schema: str, before: int | None
     return df if before is None else df.where(F.col("batch_id") < before)
 
 
-def on_new_arrivals(listing: DataFrame, out_root: str, checkpoint: str,
-                    handle: Callable[[DataFrame, int], None]) -> None:
+def on_new_arrivals(listing: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Call ``handle`` with each micro-batch's kept arrivals that no earlier batch had.
 
-    An arrival is a distinct ``(path, modified)``, however late it is listed. ``newest`` tells whether no
-    later version of its path is known. The arrivals handled are logged by day, and only the days from the
-    batch's first one on are read again.
+    An arrival is a distinct ``(path, modified)``, however late it is listed. The stream's keyed state remembers
+    all of them for as long as its checkpoint exists, so a batch looks up its own arrivals only, whatever came before.
     """
-    spark, log = listing.sparkSession, f"{out_root}/handled"
-
     def run(batch: DataFrame, batch_id: int) -> None:
-        kept = kept_arrivals(batch).dropDuplicates(["path", "modified"]).withColumn("day", F.to_date("modified")).persist()
+        fresh = batch.persist()
         try:
-            first = kept.agg(F.min("day")).first()[0]
-            if first is None:
-                return
-            seen = read_batches(spark, log, "path string, modified timestamp, day date", batch_id).where(F.col("day") >= first)
-            latest = seen.select("path", "modified").unionByName(kept.select("path", "modified")).groupBy("path").agg(
-                F.max("modified").alias("_latest"))
-            fresh = (kept.join(seen.select("path", "modified"), ["path", "modified"], "left_anti").join(latest, "path")
-                     .withColumn("newest", F.col("modified") == F.col("_latest")).drop("_latest", "day").persist())
-            try:
-                handle(fresh, batch_id)
-            finally:
-                fresh.unpersist()
-            kept.select("path", "modified", "day").write.mode("overwrite").partitionBy("day").parquet(_batch_path(log, batch_id))
+            handle(fresh, batch_id)
         finally:
-            kept.unpersist()
+            fresh.unpersist()
 
-    run_available(listing.writeStream.foreachBatch(run), checkpoint)
+    fresh = kept_arrivals(listing).dropDuplicates(["path", "modified"])
+    with state_on_disk(listing.sparkSession):
+        run_available(fresh.writeStream.foreachBatch(run), checkpoint)
 
 
 def stream_arrivals(listing: DataFrame, out_root: str, checkpoint: str) -> None:
@@ -94,7 +105,7 @@ def stream_arrivals(listing: DataFrame, out_root: str, checkpoint: str) -> None:
         fresh.select("path", "modified", "name", "source", "flow", "length").write.mode("overwrite").parquet(
             _batch_path(f"{out_root}/arrivals", batch_id))
 
-    on_new_arrivals(listing, out_root, checkpoint, handle)
+    on_new_arrivals(listing, checkpoint, handle)
 
 
 def route(arrived: DataFrame, routes: DataFrame) -> DataFrame:
@@ -105,7 +116,7 @@ def route(arrived: DataFrame, routes: DataFrame) -> DataFrame:
     delivered = F.concat(F.lit("/flows/"), F.regexp_replace("target", "_", "/"), F.lit("/out/"), F.col("flow"),
                          F.lit("/"), F.col("_rest"))
     cols = ["path", "modified", "source", "flow", "target", delivered.alias("delivered_path"), "length"]
-    cols += [c for c in ("content", "newest") if c in arrived.columns]
+    cols += [c for c in ("content",) if c in arrived.columns]
     return j.select(*cols)
 
 
@@ -119,33 +130,42 @@ def run_flow_controller(listing: DataFrame, routes: DataFrame, out_root: str, ch
         fresh.select("path", "modified", "length", F.md5("content").alias("md5"), "content").write.mode(
             "overwrite").parquet(_batch_path(f"{out_root}/archive", batch_id))
         deliveries = route(fresh, routes)
-        deliveries.drop("newest").write.mode("overwrite").partitionBy("target", "flow").parquet(
+        deliveries.write.mode("overwrite").partitionBy("target", "flow").parquet(
             _batch_path(f"{out_root}/deliveries", batch_id))
-        copy_files(deliveries.where("newest"), f"{out_root}/files")
+        copy_files(deliveries, f"{out_root}/files")
 
-    on_new_arrivals(listing, out_root, checkpoint, handle)
+    on_new_arrivals(listing, checkpoint, handle)
 
 
 def copy_files(deliveries: DataFrame, files_root: str) -> int:
-    """Write each delivery's content under ``files_root`` at its delivered path (executors write, atomically)."""
+    """Write the content of the newest delivery of each path under ``files_root`` (executors write, atomically).
+
+    Copies keep the time at which their original was modified. A copy that is newer than the delivery stays, so
+    the order in which versions arrive does not matter.
+    """
     import pandas as pd
 
-    from astrolabe.sources.fits import AtomicFile
+    from astrolabe.sources.fits import AtomicFile, local_path
 
     def run(batches):
         n = 0
         for pdf in batches:
-            for path, content in zip(pdf["delivered_path"], pdf["content"]):
-                if content is None:
+            for path, modified, content in zip(pdf["delivered_path"], pdf["micros"], pdf["content"]):
+                target = f"{files_root}/{path.lstrip('/')}"
+                there = local_path(target)
+                if os.path.exists(there) and os.stat(there).st_mtime_ns > modified * 1000:
                     continue
-                af = AtomicFile(f"{files_root}/{path.lstrip('/')}")
+                af = AtomicFile(target)
                 af.fh.write(bytes(content))
-                af.commit()
+                af.commit(modified * 1000)
                 n += 1
         yield pd.DataFrame({"n": [n]})
 
-    rows = deliveries.where(F.col("content").isNotNull()).select("delivered_path", "content")
-    return sum(r.n for r in rows.mapInPandas(run, "n long").collect())
+    micros = F.coalesce(F.unix_micros("modified"), F.lit(0))
+    rows = deliveries.where(F.col("content").isNotNull()).select("delivered_path", micros.alias("micros"), "content")
+    newest = rows.groupBy("delivered_path").agg(F.max("micros").alias("micros"))
+    last = rows.join(newest, ["delivered_path", "micros"], "left_semi")
+    return sum(r.n for r in last.mapInPandas(run, "n long").collect())
 
 
 FlowStep = Callable[[DataFrame], DataFrame]
@@ -180,10 +200,10 @@ def stream_hooks(listing: DataFrame, steps: dict[str, Sequence[FlowStep]], extra
                  checkpoint: str) -> None:
     """Apply per-flow user steps to the new arrivals of each batch and write the results to ``hooked``."""
     def handle(fresh: DataFrame, batch_id: int) -> None:
-        apply_flow_steps(fresh.drop("newest", "content"), steps, extra).write.mode("overwrite").parquet(
+        apply_flow_steps(fresh.drop("content"), steps, extra).write.mode("overwrite").parquet(
             _batch_path(f"{out_root}/hooked", batch_id))
 
-    on_new_arrivals(listing, out_root, checkpoint, handle)
+    on_new_arrivals(listing, checkpoint, handle)
 
 
 LINES = "file_name string, line_no int, line string"
@@ -203,18 +223,15 @@ def stream_ingest(lines: DataFrame, catalog: DataFrame, out_root: str, checkpoin
     spark = lines.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, f"{out_root}/pending", LINES, batch_id)
-        last = earlier.agg(F.max("batch_id")).first()[0]
-        waited = earlier.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+        before = _batch_path(f"{out_root}/pending", batch_id - 1)
+        waited = spark.read.schema(LINES).parquet(before) if batch_id else spark.createDataFrame([], LINES)
         all_lines = I.distinct_lines(batch.select("file_name", "line_no", "line").unionByName(waited)).persist()
         try:
             I.file_kinds(all_lines).write.mode("overwrite").parquet(_batch_path(f"{out_root}/kinds", batch_id))
             known = read_batches(spark, f"{out_root}/kinds", "file_name string, kind string", batch_id + 1).select(
                 "file_name", "kind").dropDuplicates(["file_name"])
             waiting = all_lines.join(known, "file_name", "left_anti").select("file_name", "line_no", "line")
-            # a row without a line marks a batch after which none waits
-            waiting.unionByName(spark.createDataFrame([(None, None, None)], LINES)).write.mode("overwrite").parquet(
-                _batch_path(f"{out_root}/pending", batch_id))
+            waiting.write.mode("overwrite").parquet(_batch_path(f"{out_root}/pending", batch_id))
             parsed = I.parse_samples(I.body_lines(all_lines, known, "samples"), catalog).persist()
             parsed.where(F.col("reason").isNotNull()).select(*I.REJECT_COLUMNS).write.mode("overwrite").parquet(
                 _batch_path(f"{out_root}/rejects", batch_id))
