@@ -103,8 +103,7 @@ def enhanced_copy(content: bytes, end: int, added: list[dict], items: list[dict]
     except Exception:
         copy.abort()
         raise
-    with open(copy.path, "rb") as fh:
-        written = fh.read()
+    written = fits.read_file(path)
     _, new_end = fits.header_values(written, 0)
     units = fits.header_units(written)
     own = len(units) - bool(items)
