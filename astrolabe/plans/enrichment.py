@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from astrolabe.operators import continuity
 from astrolabe.operators import enrich as E
-from astrolabe.operators.products import product_catalog
+from astrolabe.operators.products import exposure_span, product_catalog
 from astrolabe.plans.products import PRODUCT_CATALOG_SQL
 from astrolabe.sources.tables import read_table
 
@@ -511,3 +512,28 @@ SELECT DISTINCT product_id, printf('HMS%02d', ordinal) AS keyword, request AS te
        CAST(NULL AS DOUBLE) AS num_value FROM res
 UNION ALL
 SELECT product_id, printf('HMS%02d', ordinal) || suffix, NULL, value FROM v WHERE suffix IS NOT NULL"""
+
+
+def exposure_start_state(spark: SparkSession, root: str) -> DataFrame:
+    """Last known values of an instrument's parameters at the start of each exposure."""
+    products = product_catalog(read_table(spark, root, "product_files"), keep=("hdus",))
+    return continuity.exposure_start_state(
+        products.select("product_id", "creator", exposure_span("hdus")[0].alias("start")), read_table(spark, root, "enh_requests"),
+        read_table(spark, root, "param_defs"), read_table(spark, root, "tm_samples"))
+
+
+EXPOSURE_START_STATE_SQL = f"""WITH cat AS ({PRODUCT_CATALOG_SQL}),
+card AS (SELECT path, list_filter(list_filter(hdus, lambda h: h.hdu = 0)[1].cards, lambda c: c.key = 'DATE_OBS')[-1].value AS text
+  FROM product_files),
+exposure AS (SELECT DISTINCT c.product_id AS path, c.creator, try_cast(trim(card.text) || '+00' AS TIMESTAMPTZ) AS start
+  FROM cat c JOIN card ON card.path = c.product_id
+  WHERE regexp_full_match(trim(card.text), '\\d{{4}}-\\d\\d-\\d\\dT\\d\\d:\\d\\d:\\d\\d(\\.\\d{{1,6}})?')),
+asked AS (SELECT DISTINCT e.path, e.start, d.name AS param, d.pid FROM exposure e
+  JOIN (SELECT DISTINCT creator, unnest(params) AS name FROM enh_requests) r USING (creator)
+  JOIN param_defs d ON d.name = r.name AND d.sys_elem = 'TM' WHERE e.start IS NOT NULL),
+sample AS (SELECT pid, ts, coalesce(CASE WHEN NOT isnan(v_double) THEN v_double END, CAST(v_long AS DOUBLE)) AS value,
+    v_string AS text, validity
+  FROM tm_samples QUALIFY row_number() OVER (PARTITION BY pid, ts ORDER BY storage_ts DESC) = 1)
+SELECT a.path, a.param, a.start, s.ts, (epoch_us(a.start) - epoch_us(s.ts)) / 1e6 AS age_s, s.value, s.text, s.validity
+FROM asked a ASOF LEFT JOIN (SELECT * FROM sample WHERE value IS NOT NULL OR text IS NOT NULL) s
+  ON s.pid = a.pid AND s.ts <= a.start"""

@@ -17,6 +17,7 @@ from astrolabe.operators import products as PR
 from astrolabe.operators import ranking as RK
 from astrolabe.operators import survey as SV
 from astrolabe.session import checkpoint_root, materialize
+from astrolabe.sources.images import image_lines
 from astrolabe.sources.tables import read_table
 
 FIRST_DAY = "2031-05-01"
@@ -43,6 +44,11 @@ def scan_fits_files(spark: SparkSession, root: str, out_dir: str | None = None)
     return units.select("path", F.inline("units"))
 
 
+def scan_images(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of all images in whole FITS files, as physical values."""
+    return image_lines(read_table(spark, root, "fits_files"))
+
+
 def scan_json_metadata(spark: SparkSession, root: str) -> DataFrame:
     return PR.scan_json_metadata(read_table(spark, root, "product_files"))
 

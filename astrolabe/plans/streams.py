@@ -78,6 +78,21 @@ def stream_ingest(spark: SparkSession, root: str, out_root: str | None = None) -
         "pid", "ts", "type", "v_long", "v_double", "v_string", "day", "source_file")
 
 
+def stream_latest_values(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Newest value of every parameter, with its name and unit."""
+    out = _out(spark, out_root)
+    S.stream_latest_values(S.table_stream(spark, root, "tm_samples"), out, f"{out}/_ckpt_board")
+    names = read_table(spark, root, "param_defs").select("pid", "name", "sys_elem", "unit").dropDuplicates(["pid"])
+    return S.latest_values(spark, out).join(names, "pid", "left").select(
+        "pid", "name", "sys_elem", "unit", "ts", "storage_ts", "value", "text", "validity")
+
+
+STREAM_LATEST_VALUES_SQL = """SELECT DISTINCT ON (s.pid) s.pid, d.name, d.sys_elem, d.unit, s.ts, s.storage_ts,
+  coalesce(CASE WHEN NOT isnan(s.v_double) THEN s.v_double END, CAST(s.v_long AS DOUBLE)) AS value, s.v_string AS text, s.validity
+FROM tm_samples s LEFT JOIN (SELECT DISTINCT ON (pid) * FROM param_defs) d ON d.pid = s.pid
+ORDER BY s.pid, s.ts DESC, s.storage_ts DESC"""
+
+
 def stream_enrich(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     out = _out(spark, out_root)
     requests = read_table(spark, root, "enh_requests")

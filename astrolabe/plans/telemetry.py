@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from astrolabe.operators import catalog as C
+from astrolabe.operators import continuity
 from astrolabe.operators import telemetry as T
 from astrolabe.sources.tables import read_table
 
@@ -141,6 +142,20 @@ def sample_corrections(spark: SparkSession, root: str) -> DataFrame:
     return T.sample_corrections(read_table(spark, root, "tm_samples"))
 
 
+def telemetry_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Spans in which a parameter was silent far longer than usual."""
+    return continuity.telemetry_gaps(read_table(spark, root, "tm_samples"), read_table(spark, root, "param_defs"))
+
+
+TELEMETRY_GAPS_SQL = """WITH t AS (SELECT DISTINCT pid, ts FROM tm_samples),
+i AS (SELECT pid, ts, lead(ts) OVER (PARTITION BY pid ORDER BY ts) AS later FROM t),
+s AS (SELECT *, (epoch_us(later) - epoch_us(ts)) / 1e6 AS gap_s FROM i WHERE later IS NOT NULL),
+u AS (SELECT pid, median(gap_s) AS usual_s FROM s GROUP BY pid HAVING count(*) > 1)
+SELECT s.pid, d.name, d.sys_elem, s.ts AS gap_start, s.later AS gap_end, s.gap_s, u.usual_s
+FROM s JOIN u USING (pid) LEFT JOIN (SELECT DISTINCT ON (pid) * FROM param_defs) d ON d.pid = s.pid
+WHERE s.gap_s > 10 * u.usual_s"""
+
+
 SAMPLE_CORRECTIONS_SQL = """WITH k AS (SELECT pid, ts, count(*) AS n,
     count(DISTINCT coalesce(CAST(v_long AS VARCHAR), '~') || '|' ||
                    coalesce(CASE WHEN isnan(v_double) THEN 'NaN' ELSE CAST(v_double AS VARCHAR) END, '~') || '|' ||

@@ -15,6 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from astrolabe.functions.values import numeric_value
 from astrolabe.operators.files import flow_parts, kept_arrivals
 
 
@@ -270,3 +271,26 @@ def latest_enrichment(spark: SparkSession, out_root: str, schema: str) -> DataFr
         F.max("batch_id").alias("batch_id"))
     rows = read_batches(spark, f"{out_root}/rows", schema)
     return rows.join(last, ["product_id", "batch_id"], "left_semi").drop("batch_id")
+
+
+def stream_latest_values(samples: DataFrame, out_root: str, checkpoint: str) -> None:
+    """Keep a board of every parameter's newest sample; each batch writes the whole board, one row per parameter.
+
+    The newest sample is that of greatest ``ts``, then ``storage_ts``, so neither order nor repeats matter.
+    """
+    newest = F.max(F.struct("ts", "storage_ts", numeric_value().alias("value"), F.col("v_string").alias("text"), "validity"))
+    board = samples.groupBy("pid").agg(newest.alias("newest")).select("pid", "newest.*")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(_batch_path(f"{out_root}/board", batch_id))
+
+    with state_on_disk(samples.sparkSession):
+        run_available(board.writeStream.outputMode("complete").foreachBatch(handle), checkpoint)
+
+
+def latest_values(spark: SparkSession, out_root: str) -> DataFrame:
+    """The board after the last batch."""
+    boards = read_batches(spark, f"{out_root}/board", "pid bigint, ts timestamp, storage_ts timestamp, value double, text string, "
+                                                      "validity int")
+    last = boards.agg(F.max("batch_id")).first()[0]
+    return boards.where(F.col("batch_id") == F.lit(last)).drop("batch_id")

@@ -2,9 +2,12 @@
 
 import datetime as dt
 
+import numpy as np
+
 from astrolabe.operators import enrich
 from astrolabe.operators.annotate import enhance_files
 from astrolabe.sources import fits
+from astrolabe.sources.images import image_lines
 
 
 def small_file(path) -> bytes:
@@ -56,3 +59,20 @@ def test_requests_name_registered_functions(spark):
     got = {r.request: (r.value, r.status) for r in enrich.enrich(enrich.product_windows(products, requests, catalog), samples).collect()}
     assert got == {"change": (5.0, "ok"), "empty": (None, "no_data"), "code": (None, "unsupported_request"), "plain": (7.0, "ok"),
                    "unnamed": (None, "unsupported_request")}
+
+
+def test_image_lines_hold_every_kind_of_pixel(spark):
+    """Scaled, blank, float and 8-bit pixels; a unit that is cut short costs only itself."""
+    def image(kind, bitpix, values, *cards):
+        data = np.array(values, dtype=kind)
+        shape = [fits.card("XTENSION", "IMAGE"), fits.card("BITPIX", bitpix), fits.card("NAXIS", 2),
+                 fits.card("NAXIS1", data.shape[1]), fits.card("NAXIS2", data.shape[0]), *cards]
+        return fits.header_block(shape) + data.tobytes().ljust(fits.BLOCK, b"\0")
+
+    whole = (fits.primary_header() + image(">i2", 16, [[-32768, 7]], fits.card("BZERO", 32768), fits.card("BLANK", 7))
+             + image(">f4", -32, [[0.5], [float("nan")]], fits.card("BSCALE", 2.0)) + image("u1", 8, [[255, 0]]))
+    cut = whole[:-fits.BLOCK + 1]
+    files = spark.createDataFrame([("a", whole), ("b", cut), ("c", b"text"), ("d", None)], "path string, content binary")
+    got = sorted((r.path, r.hdu, r.y, str(r.pixels)) for r in image_lines(files).collect())
+    first = [("a", 1, 0, "[0.0, None]"), ("a", 2, 0, "[1.0]"), ("a", 2, 1, "[nan]")]
+    assert got == [*first, ("a", 3, 0, "[255.0, 0.0]"), *(("b", *r[1:]) for r in first)]

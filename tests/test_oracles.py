@@ -81,6 +81,9 @@ CASES = [
     ("stream_archive", streams.stream_archive, streams.STREAM_ARCHIVE_SQL),
     ("stream_route", streams.stream_route, streams.STREAM_ROUTE_SQL),
     ("stream_hooks", streams.stream_hooks, streams.STREAM_HOOKS_SQL),
+    ("stream_latest_values", streams.stream_latest_values, streams.STREAM_LATEST_VALUES_SQL),
+    ("telemetry_gaps", telemetry.telemetry_gaps, telemetry.TELEMETRY_GAPS_SQL),
+    ("exposure_start_state", enrichment.exposure_start_state, enrichment.EXPOSURE_START_STATE_SQL),
 ]
 
 
