@@ -236,7 +236,8 @@ def assemble_frames(sci: DataFrame, rows: int = FRAME_ROWS, half: int = HALF) ->
 
     Of several packets for one half row the greatest offset wins. Missing
     halves and rows are zeros; every CCD with at least one placed packet gets
-    all its rows. Work is grouped per output line, never per frame.
+    all its rows. Work is grouped per output line, never per frame. Few packets make many lines, so lines are
+    dealt to a fixed number of tasks instead of one that follows from the size of the packets.
     """
     placed = sci.where((F.col("compressed") == F.lit(False)) & (F.col("row") < rows)
                        & (F.size("pixels") == half)).select(
@@ -248,6 +249,8 @@ def assemble_frames(sci: DataFrame, rows: int = FRAME_ROWS, half: int = HALF) ->
         F.max_by(F.when(F.col("_right"), F.col("pixels")), F.when(F.col("_right"), F.col("offset"))).alias("_r"))
     ccds = placed.select("file_name", "exposure", "ccd").distinct()
     grid = ccds.select("file_name", "exposure", "ccd", F.explode(F.sequence(F.lit(0), F.lit(rows - 1))).alias("y"))
+    tasks = int(sci.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grid, halves = grid.repartition(tasks, *key), halves.repartition(tasks, *key)
     zeros = F.array_repeat(F.lit(0), half)
     j = grid.join(halves, key, "left")
     return j.select(*key, F.concat(F.coalesce("_l", zeros), F.coalesce(F.reverse("_r"), zeros)).alias("pixels"))

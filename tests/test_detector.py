@@ -248,3 +248,17 @@ def test_exposure_headers_against_direct_unpacking(spark, folder):
         assert (r.op_id, r.comp_mode, r.comp_type, r.block_size, r.start_time) == e[:5]
         assert [int(d) for d in r.durations] == e[5]
         assert (r.image_size, r.end_time, r.seq_id, r.crc) == e[6:]
+
+
+def made_up_science(spark, packets):
+    """Typed packets of one exposure with made-up pixels: (ccd, col, row, pixels)."""
+    return spark.createDataFrame([("a.raw", i, 1, *p[:3], False, p[3]) for i, p in enumerate(packets)],
+                                 "file_name string, offset long, header_no int, ccd int, col int, row int, compressed boolean, pixels array<int>")
+
+
+def test_frames_of_few_packets_are_the_work_of_many_tasks(spark):
+    from pyspark.sql import functions as F
+    frames = PK.assemble_frames(made_up_science(spark, [(0, 0, 5, [1, 2]), (0, 2, 5, [3, 4])]), rows=400, half=2)
+    lines = frames.withColumn("task", F.spark_partition_id()).collect()
+    assert len(lines) == 400 and {r.y: list(r.pixels) for r in lines}[5] == [1, 2, 4, 3]
+    assert len({r.task for r in lines}) > 1
