@@ -262,3 +262,17 @@ def test_frames_of_few_packets_are_the_work_of_many_tasks(spark):
     lines = frames.withColumn("task", F.spark_partition_id()).collect()
     assert len(lines) == 400 and {r.y: list(r.pixels) for r in lines}[5] == [1, 2, 4, 3]
     assert len({r.task for r in lines}) > 1
+
+
+def test_exported_frames_are_small_and_read_back(spark, tmp_path):
+    import os
+
+    from astrolabe.operators import export
+    from astrolabe.sources.images import scan_images
+    frames = PK.assemble_frames(made_up_science(spark, [(0, 0, 5, [65535] * 500), (3, 500, 7, list(range(500)))]), rows=1000, half=500)
+    lines = frames.select("file_name", "exposure", (frames.ccd + 1).alias("ext"), frames.ccd.cast("string").alias("extname"), "y", "pixels")
+    written = export.export_frames(lines, f"{tmp_path}/out", 1000, 1000).collect()
+    assert {(r.ext, r.rows, r.cols, r.pixel_sum) for r in written} == {(1, 1000, 1000, 65535 * 500), (4, 1000, 1000, 499 * 250)}
+    assert os.path.getsize(f"{tmp_path}/out/a_exp001.fits") < 200_000  # two images of 2 MB each
+    got = {(r.ext, r.y): list(r.pixels) for r in scan_images(spark, f"{tmp_path}/out").collect()}
+    assert got == {(r.ext, r.y): list(r.pixels) for r in lines.collect()}
