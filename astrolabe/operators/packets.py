@@ -31,6 +31,9 @@ HEADER_SIZE = {"current": 254, "previous": 246, "old": 132}
 SCIENCE_HEAD = 16
 SCIENCE_TAIL = 6
 
+#: Packets that leave a task in one batch.
+PACKETS_AT_ONCE = 1000
+
 PACKET_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("offset", T.LongType()),
     T.StructField("kind", T.StringType()), T.StructField("head", T.BinaryType()),
@@ -97,12 +100,12 @@ def _frame_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                         ("head", pa.binary()), ("payload", pa.binary()), ("tail", pa.binary()),
                         ("error", pa.string()), ("header_no", pa.int32()), ("settings", pa.int32())])
     for batch in batches:
-        d = batch.to_pydict()
-        for name, layout, content in zip(d["file_name"], d["layout"], d["content"]):
+        for file in zip(batch["file_name"], batch["layout"], batch["content"]):
+            name, layout, content = (v.as_py() for v in file)
             rows = with_settings(frame_file(name, layout, content or b""))
-            if rows:
+            for at in range(0, len(rows), PACKETS_AT_ONCE):
                 yield pa.RecordBatch.from_arrays([pa.array(list(col), type=f.type) for col, f in
-                                                  zip(zip(*rows), schema)], schema=schema)
+                                                  zip(zip(*rows[at:at + PACKETS_AT_ONCE]), schema)], schema=schema)
 
 
 def scan_packets(raw: DataFrame) -> DataFrame:

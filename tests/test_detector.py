@@ -276,3 +276,12 @@ def test_exported_frames_are_small_and_read_back(spark, tmp_path):
     assert os.path.getsize(f"{tmp_path}/out/a_exp001.fits") < 200_000  # two images of 2 MB each
     got = {(r.ext, r.y): list(r.pixels) for r in scan_images(spark, f"{tmp_path}/out").collect()}
     assert got == {(r.ext, r.y): list(r.pixels) for r in lines.collect()}
+
+
+def test_packets_leave_in_bounded_batches():
+    import pyarrow as pa
+    # Made-up packet file for the test: one header and many small packets.
+    content = header_bytes(comp=0) + science_bytes(1, [5, 6]) * 2500
+    files = pa.RecordBatch.from_pydict({"file_name": ["a.raw"] * 2, "layout": ["current"] * 2, "content": [content] * 2})
+    sizes = [batch.num_rows for batch in PK._frame_batches(iter([files]))]
+    assert sum(sizes) == 2 * 2501 and max(sizes) <= 1000
