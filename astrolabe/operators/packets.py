@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -187,11 +186,13 @@ def packet_context(packets: DataFrame) -> DataFrame:
     return packets.where(F.col("kind") == "science").select("file_name", "offset", "header_no", *compression())
 
 
-@F.pandas_udf(T.ArrayType(T.IntegerType()))
-def le_u16(payload: pd.Series) -> pd.Series:
+@F.arrow_udf(T.ArrayType(T.IntegerType()))
+def le_u16(payload: pa.Array) -> pa.Array:
     """Payload bytes read as little-endian unsigned 16-bit pixels (an odd last byte is ignored)."""
-    return payload.map(lambda b: None if b is None else
-                       np.frombuffer(bytes(b)[: len(b) // 2 * 2], dtype="<u2").astype(np.int32))
+    whole = [None if b is None else b[: len(b) // 2 * 2] for b in payload.to_pylist()]
+    pixels = np.frombuffer(b"".join(b or b"" for b in whole), dtype="<u2").astype(np.int32)
+    ends = np.cumsum([0, *(len(b or b"") // 2 for b in whole)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(pixels), mask=pa.array([b is None for b in whole], pa.bool_()))
 
 
 def science_packets(packets: DataFrame) -> DataFrame:
