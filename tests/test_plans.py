@@ -65,3 +65,9 @@ def test_day_partitions_are_pruned(spark, data_dir):
     assert "PartitionFilters: [isnotnull(day" in text
     days = {r.ts.date().isoformat() for r in sel.collect()}
     assert days <= {"2031-05-03"}
+
+
+def test_busy_parameter_days_are_spread_over_tasks(spark, data_dir):
+    text = plan_text(telemetry.sample_corrections(spark, data_dir))
+    first = text[text.rindex("Exchange hashpartitioning"):].split("\n")[0]
+    assert "ts#" in first
