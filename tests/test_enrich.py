@@ -208,3 +208,14 @@ def test_cross_correlation_by_blocks_equals_direct_sums(spark, monkeypatch, n, m
     expected = np.correlate(x, y, "valid") if n >= m else np.correlate(y, x, "valid")[::-1]
     assert [g.lag for g in got] == list(range(abs(n - m) + 1))
     assert np.allclose([g.value for g in got], expected, rtol=1e-10, atol=1e-12 * np.linalg.norm(x) * np.linalg.norm(y))
+
+
+def test_products_with_equal_windows_share_them(spark):
+    from datetime import datetime
+    day = [datetime(2031, 5, d) for d in (1, 2, 3)]
+    rows = [(p, "VIS", "fixed", slot, 7 + slot, day[0], day[1]) for p in ("a", "b", "c") for slot in (1, 2)]
+    rows += [("d", "VIS", "fixed", slot, 7 + slot, day[0], day[2]) for slot in (1, 2)]
+    windows = spark.createDataFrame(rows, "product_id string, creator string, request string, slot int, pid long, lo timestamp, hi timestamp")
+    mine, owners = E.shared_windows(windows)
+    assert sorted((r.product_id, r.slot) for r in mine.collect()) == [("a", 1), ("a", 2), ("d", 1), ("d", 2)]
+    assert {r.product_id: r._by for r in owners.collect()} == {"a": "a", "b": "a", "c": "a", "d": "d"}
