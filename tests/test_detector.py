@@ -285,3 +285,15 @@ def test_packets_leave_in_bounded_batches():
     files = pa.RecordBatch.from_pydict({"file_name": ["a.raw"] * 2, "layout": ["current"] * 2, "content": [content] * 2})
     sizes = [batch.num_rows for batch in PK._frame_batches(iter([files]))]
     assert sum(sizes) == 2 * 2501 and max(sizes) <= 1000
+
+
+def test_files_of_almost_empty_frames_are_small(spark, tmp_path):
+    import os
+
+    from astrolabe.plans import detector
+    # Made-up packet file for the test: one half row of one CCD.
+    content = header_bytes(comp=0) + science_bytes(5, list(range(PK.HALF)))
+    raw_df(spark, [("a.raw", "current", bytearray(content))]).write.parquet(f"{tmp_path}/raw_files.parquet")
+    lines = detector.raw_to_frames(spark, str(tmp_path), out_dir=f"{tmp_path}/out")
+    assert lines.count() == 2 * PK.FRAME_ROWS
+    assert os.path.getsize(f"{tmp_path}/out/files/a_exp001.fits") < 1_000_000  # four images of 9 MB each
