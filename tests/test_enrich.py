@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from astrolabe.operators import enrich as E
+from astrolabe.operators import ranges as R
 
 T0 = dt.datetime(2031, 5, 3, 0, 0, 0)
 
@@ -219,3 +220,28 @@ def test_products_with_equal_windows_share_them(spark):
     mine, owners = E.shared_windows(windows)
     assert sorted((r.product_id, r.slot) for r in mine.collect()) == [("a", 1), ("a", 2), ("d", 1), ("d", 2)]
     assert {r.product_id: r._by for r in owners.collect()} == {"a": "a", "b": "a", "c": "a", "d": "d"}
+
+
+@pytest.mark.parametrize("held", [10_000, 0])
+def test_neighbouring_pairs_equal_those_of_single_samples(spark, monkeypatch, held):
+    monkeypatch.setattr(R, "HELD", held)
+    r = np.random.default_rng(5)
+    # Made-up series: 1 and 2 have values at most times, 3 is constant.
+    value = {1: r.normal(20, 3, 400), 2: r.normal(-4, 1, 400), 3: np.full(400, 0.1)}
+    rows = [(pid, ts(k), 0, 11, None, float(v), None, ts(k + 1), "f") for pid, vs in value.items() for k, v in enumerate(vs)
+            if pid != 2 or k % 50]
+    asked = [("fit", "linear", 1, 2, 51, 99), ("uneven", "dist", 1, 2, 40, 160), ("flat", "linear", 3, 1, 10, 90),
+             ("lags", "corr", 1, 2, 10, 210), ("back", "corr", 2, 1, 10, 210), ("none", "corr", 1, 9, 0, 50), ("late", "sumprod", 1, 2, 900, 950)]
+    w = windows(spark, [(name, k, mode, None, [x, y], lo, hi) for k, (name, mode, x, y, lo, hi) in enumerate(asked)])
+    stats, lags = E.pair_results(w, spark.createDataFrame(rows, SAMPLE_SCHEMA).repartition(5))
+    got = {g.request: g for g in stats.collect()}
+    x, y = value[1][51:99], value[2][51:99]
+    assert (got["fit"].slope, got["fit"].intercept) == pytest.approx(tuple(np.polyfit(x, y, 1)))
+    assert (got["fit"].r2, got["fit"].dist) == pytest.approx((np.corrcoef(x, y)[0, 1] ** 2, np.linalg.norm(x - y)))
+    assert (got["uneven"].status, got["uneven"].dist, got["late"].status, got["flat"].status) == ("length_mismatch", None, "no_data", "ok")
+    assert got["flat"].sumprod == pytest.approx(0.1 * value[1][10:90].sum())
+    found = {(g.request, g.lag): (g.value, g.status) for g in lags.collect()}
+    gaps = np.array([value[2][k] for k in range(10, 210) if k % 50])
+    for lag, v in enumerate(np.correlate(value[1][10:210], gaps, "valid")):
+        assert (found.pop(("lags", lag))[0], found.pop(("back", lag))[0]) == pytest.approx((v, np.correlate(gaps, value[1][10:210], "valid")[lag]))
+    assert found == {("none", None): (None, "no_data")}
