@@ -297,3 +297,17 @@ def test_files_of_almost_empty_frames_are_small(spark, tmp_path):
     lines = detector.raw_to_frames(spark, str(tmp_path), out_dir=f"{tmp_path}/out")
     assert lines.count() == 2 * PK.FRAME_ROWS
     assert os.path.getsize(f"{tmp_path}/out/files/a_exp001.fits") < 1_000_000  # four images of 9 MB each
+
+
+def test_empty_lines_of_frames_take_no_room(spark, tmp_path):
+    import os
+
+    from astrolabe.operators import export
+    # One line with pixels in the middle of an image of 4,000 lines; each line has its place of 8 bytes in the file.
+    lines = spark.range(4000).selectExpr("'a.raw' AS file_name", "1 AS exposure", "1 AS ext", "'CCD' AS extname", "CAST(id AS INT) AS y",
+                                         "array_repeat(IF(id = 2000, 7, 0), 10) AS pixels")
+    assert [r.pixel_sum for r in export.export_frames(lines, f"{tmp_path}/out", 4000, 10).collect()] == [70]
+    assert os.path.getsize(f"{tmp_path}/out/a_exp001.fits") < 4000 * 8 + 4 * 2880
+    from astrolabe.sources.images import scan_images
+    got = {r.y: list(r.pixels) for r in scan_images(spark, f"{tmp_path}/out").collect()}
+    assert len(got) == 4000 and {y for y, pixels in got.items() if any(pixels)} == {2000} and got[2000] == [7] * 10
