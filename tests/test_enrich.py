@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -245,3 +246,30 @@ def test_neighbouring_pairs_equal_those_of_single_samples(spark, monkeypatch, he
     for lag, v in enumerate(np.correlate(value[1][10:210], gaps, "valid")):
         assert (found.pop(("lags", lag))[0], found.pop(("back", lag))[0]) == pytest.approx((v, np.correlate(gaps, value[1][10:210], "valid")[lag]))
     assert found == {("none", None): (None, "no_data")}
+
+
+def test_products_with_equal_windows_list_the_same_samples(spark, monkeypatch):
+    # Made-up samples: one value each hour over three days, which changes every 24 hours.
+    rows = [(1, ts(3600 * h), 0, 11, None, float(h // 24), None, ts(3600 * h), "f") for h in range(72)]
+    samples = spark.createDataFrame(rows, SAMPLE_SCHEMA)
+    asked = windows(spark, [("all", 1, "table", None, [1], 0, 72 * 3600), ("steps", 2, "compressed", None, [1], 0, 72 * 3600),
+                            ("day", 3, "compressed", None, [1], 12 * 3600, 36 * 3600), ("some", 4, "table", None, [1], 3600, 7300),
+                            ("none", 5, "table", None, [1], 10, 20)])
+    monkeypatch.setattr(E, "OWNERS", 2)
+    asked = asked.withColumn("product_id", F.explode(F.when(F.col("request") == "day", F.array(*map(F.lit, "PQR"))).otherwise(
+        F.array(*map(F.lit, "PQ")))))
+    got = E.enrich(asked, samples).toPandas()
+    for product in "PQR":
+        mine = got[got["product_id"] == product]
+        hours = {request: sorted((t - pd.Timestamp(ts(0))).total_seconds() / 3600 for t in g["ts"].dropna())
+                 for request, g in mine.groupby("request")}
+        every = {"all": list(range(72)), "steps": [0, 24, 48], "day": [12, 24], "some": [1, 2], "none": []}
+        assert hours == (every if product != "R" else {"day": [12, 24]})
+        assert list(mine[mine["request"] == "none"]["status"]) == ["no_data"] * (product != "R")
+
+
+def test_listed_samples_leave_the_join_as_they_are(spark):
+    samples = spark.createDataFrame(sample_rows(), SAMPLE_SCHEMA).drop("storage_ts").where("pid = 2")
+    listed = E.listed_samples(windows(spark, [("cmp", 1, "compressed", None, [2], 0, 4)]), samples, 2)
+    assert [r.value for r in listed.orderBy("ts").collect()] == [2, 1, 5]
+    assert "partitioning(product_id" not in listed._jdf.queryExecution().executedPlan().toString()
