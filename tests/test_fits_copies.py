@@ -76,3 +76,15 @@ def test_image_lines_hold_every_kind_of_pixel(spark):
     got = sorted((r.path, r.hdu, r.y, str(r.pixels)) for r in image_lines(files).collect())
     first = [("a", 1, 0, "[0.0, None]"), ("a", 2, 0, "[1.0]"), ("a", 2, 1, "[nan]")]
     assert got == [*first, ("a", 3, 0, "[255.0, 0.0]"), *(("b", *r[1:]) for r in first)]
+
+
+def test_cards_count_listed_samples_without_storing_them(spark):
+    from astrolabe.operators.cards import header_cards, one_row_each
+    # Made-up results: a listed series, a correlation at three lags, and one at a single lag.
+    rows = [("P", "tab", 1, "table", "sample", None, float(v), "ok") for v in range(100)]
+    rows += [("P", "lags", 2, "corr", "corr", k, float(k), "ok") for k in range(3)] + [("P", "lag", 3, "corr", "corr", 0, 7.0, "ok")]
+    results = spark.createDataFrame(rows, "product_id string, request string, ordinal int, mode string, item string, lag int, "
+                                          "value double, status string")
+    assert one_row_each(results).count() == 4
+    assert {(r.keyword, r.text_value, r.num_value) for r in header_cards(results).collect()} == {
+        ("HMS01", "tab", None), ("HMS02", "lags", None), ("HMS03", "lag", None), ("HMS03VAL", None, 7.0)}
