@@ -71,3 +71,16 @@ def test_lines_wait_for_their_header_over_batches(spark, tmp_path):
     assert add((name, 3, "P, 2031-122T00:00:00.000, 6")) == []
     assert add((name, 1, "Parameter, Time, Value")) == [(5, name), (6, name)]
     assert add((name, 4, "P, 2031-121T00:00:00.000, 8")) == [(6, name), (8, name)]
+
+
+def test_enrichment_of_products_listed_once_is_read_without_a_shuffle(spark, tmp_path):
+    from astrolabe.streaming import flows
+    # Made-up results of three batches; the last one has product "a" again.
+    for batch, products in enumerate((["a", "b"], ["c"], ["a"])):
+        rows = spark.createDataFrame([(p, batch) for p in products], "product_id string, value int")
+        rows.write.parquet(f"{tmp_path}/rows/batch_id={batch}")
+        rows.select("product_id").write.parquet(f"{tmp_path}/products/batch_id={batch}")
+        got = flows.latest_enrichment(spark, str(tmp_path), "product_id string, value int")
+        assert {tuple(r) for r in got.collect()} == [{("a", 0), ("b", 0)}, {("a", 0), ("b", 0), ("c", 1)},
+                                                     {("b", 0), ("c", 1), ("a", 2)}][batch]
+        assert batch == 2 or "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
