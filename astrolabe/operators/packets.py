Keep empty frame lines out of storage in raw_to_frames

Symptom: raw_to_frames spent 23,259 CPU seconds per GB of raw files, nearly all of it in the JVM.
Evidence: A CCD has 4,172 lines however few packets arrive. The stage that stored the frames took 95 s of JVM CPU to write lines of zeros, the file export took 25 s to read and drop them, and the last stage read them once more.
Fix: assemble_frames can leave lines without packets null; raw_to_frames stores them so and fills in the zeros only in the lines it returns. Lines with packets are stored as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4285 -> 1927 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.46 GB, longest task 181 -> 150 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 23085 -> 9783 s, shuffle 2.11 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.74 GB, longest task 952 -> 820 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 4256 -> 1974 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.46 GB, longest task 178 -> 156 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -235,13 +235,19 @@ def packet_accounting(raw: DataFrame, packets: DataFrame) -> DataFrame:
 FRAME_ROWS, FRAME_COLS, HALF = 4172, 4256, 2128
 
 
-def assemble_frames(sci: DataFrame, rows: int = FRAME_ROWS, half: int = HALF) -> DataFrame:
+def fill_lines(frames: DataFrame, half: int = HALF) -> DataFrame:
+    """Frames whose empty lines, kept as nulls, are lines of zeros."""
+    return frames.withColumn("pixels", F.coalesce("pixels", F.array_repeat(F.lit(0), 2 * half)))
+
+
+def assemble_frames(sci: DataFrame, rows: int = FRAME_ROWS, half: int = HALF, fill: bool = True) -> DataFrame:
     """Place uncompressed half rows into CCD frames: the left half as is, the right half reversed.
 
     Of several packets for one half row the greatest offset wins. Missing
     halves and rows are zeros; every CCD with at least one placed packet gets
     all its rows. Work is grouped per output line, never per frame. Few packets make many lines, so lines are
     dealt to a fixed number of tasks instead of one that follows from the size of the packets.
+    Without ``fill``, lines that got no packet have null pixels, which cost little to store; ``fill_lines`` completes them.
     """
     placed = sci.where((F.col("compressed") == F.lit(False)) & (F.col("row") < rows)
                        & (F.size("pixels") == half)).select(
@@ -256,8 +262,10 @@ def assemble_frames(sci: DataFrame, rows: int = FRAME_ROWS, half: int = HALF) ->
     tasks = int(sci.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     grid, halves = grid.repartition(tasks, *key), halves.repartition(tasks, *key)
     zeros = F.array_repeat(F.lit(0), half)
-    j = grid.join(halves, key, "left")
-    return j.select(*key, F.concat(F.coalesce("_l", zeros), F.coalesce(F.reverse("_r"), zeros)).alias("pixels"))
+    line = F.concat(F.coalesce("_l", zeros), F.coalesce(F.reverse("_r"), zeros))
+    frames = grid.join(halves, key, "left").select(
+        *key, F.when(F.col("_l").isNotNull() | F.col("_r").isNotNull(), line).alias("pixels"))
+    return fill_lines(frames, half) if fill else frames
 
 
 def focal_plane_layout(packets: DataFrame, sci: DataFrame, half_rows: int = FRAME_ROWS // 2, half: int = HALF) -> DataFrame:

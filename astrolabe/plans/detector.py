@@ -58,7 +58,8 @@ def raw_to_frames(spark: SparkSession, root: str, out_dir: str | None = None, la
     """Raw packet files to readout quadrants; writes the FITS files, compressed-packet flags and framing errors.
 
     Frames are checkpointed once and feed both the returned quadrant lines and
-    the file writer.
+    the file writer. Most of their lines are empty; they are stored as nulls and
+    become zeros only in the returned lines.
     """
     import uuid
 
@@ -66,13 +67,13 @@ def raw_to_frames(spark: SparkSession, root: str, out_dir: str | None = None, la
     from astrolabe.session import checkpoint_root, materialize
     out = out_dir or f"{checkpoint_root(spark)}/raw_to_frames/{uuid.uuid4().hex}"
     sci = materialize(science_packets_typed(spark, root))
-    frames = materialize(PK.assemble_frames(sci))
+    frames = materialize(PK.assemble_frames(sci, fill=False))
     ext, rows, cols = X.frame_extensions(frames, layout)
     X.export_frames(ext, f"{out}/files", rows, cols).write.mode("overwrite").parquet(f"{out}/written")
     sci.where(F.col("compressed")).select("file_name", "offset", "ccd", "col", "row", "length").write.mode(
         "overwrite").parquet(f"{out}/not_decoded")
     packet_accounting(spark, root).write.mode("overwrite").parquet(f"{out}/framing")
-    return PK.frames_to_readout(frames)
+    return PK.frames_to_readout(PK.fill_lines(frames))
 
 
 def _rows(spark, root):

@@ -29,6 +29,10 @@ def science_bytes(position, pixels):
             + struct.pack(">H", len(payload)) + b"\x00\x01" + payload + b"\x00\x02" + b"\xee\xee\xee\xee")
 
 
+def half_row(ccd, col, row, pixels):
+    return science_bytes(ccd << 26 | col << 13 | row, pixels)
+
+
 def raw_df(spark, files):
     return spark.createDataFrame(files, "file_name string, layout string, content binary")
 
@@ -264,6 +268,29 @@ def test_frames_of_few_packets_are_the_work_of_many_tasks(spark):
     assert len({r.task for r in lines}) > 1
 
 
+def test_empty_lines_are_stored_as_nulls_and_returned_as_zeros(spark, tmp_path):
+    import glob
+
+    from astrolabe.plans import detector
+    from astrolabe.session import checkpoint_root
+    # Made-up packet file for the test: a left half row twice, a right half row, and a half row of zeros.
+    ramp = list(range(PK.HALF))
+    content = (header_bytes(comp=0) + half_row(5, 0, 7, [9] * PK.HALF) + half_row(5, 0, 7, ramp) + half_row(5, PK.HALF, 4000, ramp)
+               + half_row(5, 0, 8, [0] * PK.HALF))
+    raw_df(spark, [("a.raw", "current", bytearray(content)), ("empty.raw", "current", bytearray())]).write.parquet(
+        f"{tmp_path}/raw_files.parquet")
+    earlier = set(glob.glob(f"{checkpoint_root(spark)}/tables/*"))
+    lines = detector.raw_to_frames(spark, str(tmp_path), out_dir=f"{tmp_path}/out").collect()
+    assert len(lines) == 2 * PK.FRAME_ROWS
+    assert {(r.quadrant, r.y): list(r.pixels) for r in lines if any(r.pixels)} == {("E", 7): ramp, ("G", 171): ramp}
+    assert all(len(r.pixels) == PK.HALF for r in lines)
+    stored = [spark.read.parquet(t) for t in set(glob.glob(f"{checkpoint_root(spark)}/tables/*")) - earlier]
+    frames, = (t for t in stored if t.columns == ["file_name", "exposure", "ccd", "y", "pixels"])
+    assert {r.y for r in frames.where("pixels IS NOT NULL").collect()} == {7, 8, 4000} and frames.count() == PK.FRAME_ROWS
+    sums = {r.ext: r.pixel_sum for r in spark.read.parquet(f"{tmp_path}/out/written").collect()}
+    assert len(sums) == 4 and sorted(sums.values()) == [0, 0, sum(ramp), sum(ramp)]
+
+
 def test_exported_frames_are_small_and_read_back(spark, tmp_path):
     import os
 
