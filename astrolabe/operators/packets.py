@@ -247,10 +247,11 @@ def assemble_frames(sci: DataFrame, rows: int = FRAME_ROWS, half: int = HALF, fi
     halves and rows are zeros; every CCD with at least one placed packet gets
     all its rows. Work is grouped per output line, never per frame. Few packets make many lines, so lines are
     dealt to a fixed number of tasks instead of one that follows from the size of the packets.
+    Pixels are counted by the packet's ``length`` in bytes, where there is one, as their own size would need them decoded first.
     Without ``fill``, lines that got no packet have null pixels, which cost little to store; ``fill_lines`` completes them.
     """
-    placed = sci.where((F.col("compressed") == F.lit(False)) & (F.col("row") < rows)
-                       & (F.size("pixels") == half)).select(
+    n_pixels = F.expr("length div 2") if "length" in sci.columns else F.size("pixels")
+    placed = sci.where((F.col("compressed") == F.lit(False)) & (F.col("row") < rows) & (n_pixels == half)).select(
         "file_name", F.col("header_no").alias("exposure"), "ccd", F.col("row").alias("y"), "offset",
         (F.col("col") >= half).alias("_right"), "pixels")
     key = ["file_name", "exposure", "ccd", "y"]

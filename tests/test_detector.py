@@ -268,6 +268,21 @@ def test_frames_of_few_packets_are_the_work_of_many_tasks(spark):
     assert len({r.task for r in lines}) > 1
 
 
+def test_assembly_decodes_pixels_once(spark):
+    # Made-up packet files for the test: half rows of the right size, with a byte too many, and of one pixel less and more.
+    ramp = list(range(PK.HALF))
+    odd = bytearray(half_row(0, 0, 2, [*ramp, 0]))
+    odd[12:14] = struct.pack(">H", 2 * PK.HALF + 1)
+    del odd[16 + 2 * PK.HALF]
+    content = (header_bytes(comp=0) + half_row(0, 0, 1, ramp) + bytes(odd) + half_row(0, 0, 3, ramp[1:]) + half_row(1, 0, 4, [*ramp, 0])
+               + header_bytes(comp=0x1000) + half_row(2, 0, 5, ramp))
+    raw = raw_df(spark, [("a.raw", "current", bytearray(half_row(3, 0, 6, ramp) + content))])
+    frames = PK.assemble_frames(PK.science_packets(PK.scan_packets(raw)))
+    assert {(r.exposure, r.ccd, r.y) for r in frames.collect() if list(r.pixels[:PK.HALF]) == ramp} == {(1, 0, 1), (1, 0, 2)}
+    assert frames.count() == PK.FRAME_ROWS
+    assert frames._jdf.queryExecution().sparkPlan().toString().count("le_u16(") == 1
+
+
 def test_empty_lines_are_stored_as_nulls_and_returned_as_zeros(spark, tmp_path):
     import glob
 
